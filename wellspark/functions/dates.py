@@ -11,8 +11,13 @@ from wellspark.functions.text import null_if_missing, strip
 _TIME_SUFFIX = r"(?:[ T]+[0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?(?:\s*[AaPp][Mm])?)?"
 
 # Month texts of the rate files: short or long English month name and year,
-# month-first numeric dates and ISO dates.
-MONTH_FORMATS = ("MMM yyyy", "MMMM yyyy", "M/d/yyyy", "yyyy-MM-dd")
+# month-first numeric dates and ISO dates; each gated by a shape.
+MONTH_FORMATS = (
+    (r"^\p{L}+ [0-9]{4}$", "MMM yyyy"),
+    (r"^\p{L}+ [0-9]{4}$", "MMMM yyyy"),
+    (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "M/d/yyyy"),
+    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
+)
 
 # Registry dates: month-first numeric, ISO and compact ISO; each gated by a
 # shape so a format cannot read another format's text.
@@ -31,10 +36,10 @@ def _without_time(s: Column) -> Column:
     return F.regexp_extract(s, r"^(.*?)" + _TIME_SUFFIX + "$", 1)
 
 
-def month_start(c: Column | str, formats: tuple[str, ...] = MONTH_FORMATS) -> Column:
+def month_start(c: Column | str, formats: tuple[tuple[str, str], ...] = MONTH_FORMATS) -> Column:
     """First day of the month of a month text; NULL when no format reads it."""
     s = _without_time(strip(_col(c)))
-    parsed = F.coalesce(*[F.try_to_date(s, fmt) for fmt in formats])
+    parsed = F.coalesce(*[F.when(s.rlike(shape), F.try_to_date(s, fmt)) for shape, fmt in formats])
     return F.trunc(parsed, "month")
 
 
