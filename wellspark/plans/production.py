@@ -58,60 +58,70 @@ def _rate_cell(c: Column) -> tuple[Column, Column]:
     return value, bad
 
 
-def load_series(sheets: DataFrame, headers: DataFrame, product: str, include_states=None, layout: SheetLayout | None = None) -> SeriesLoad:
-    """Load one product's landed sheets into long monthly volumes, failing bad files whole."""
+def sheet_cells(sheets: DataFrame, headers: DataFrame, product: str, include_states=None, layout: SheetLayout | None = None) -> DataFrame:
+    """One row per landed line and kept area: the line's ids, its Month text, the area label and the cell text.
+
+    Only the kept area columns (aggregates dropped, allow-list applied) are
+    read from the sheets, so other columns' junk is never touched.
+    """
     spec = PRODUCTS[product]
     layout = layout or sheet_layout(headers, product)
     require_month(layout, spec["table"])
     kept = layout.kept_areas(include_states)
-    measure, rate = spec["measure"], spec["rate"]
+    base = sheets.select(*_LINE_COLUMNS, F.col(layout.month_column).alias("Month"), *[a.column_name for a in kept])
+    if not kept:
+        return base.select(*_LINE_COLUMNS, "Month", F.lit(None).cast("string").alias("state_name"),
+                           F.lit(None).cast("string").alias("cell")).where(F.lit(False))
+    label_of = F.create_map(*[x for a in kept for x in (F.lit(a.column_name), F.lit(a.state_name))])
+    long = base.unpivot([*_LINE_COLUMNS, "Month"], [a.column_name for a in kept], "_ws_column", "cell")
+    return long.select(*_LINE_COLUMNS, "Month", label_of[F.col("_ws_column")].alias("state_name"), "cell")
 
-    month_text = F.col(layout.month_column)
-    period = month_start(month_text)
-    parsed = {}
-    reasons = [
-        F.when(period.isNull(), F.concat(F.lit("unparseable Month: "), F.coalesce(month_text, F.lit("NULL"))))
-    ]
-    for area in kept:
-        value, bad = _rate_cell(F.col(area.column_name))
-        parsed[area.column_name] = value
-        reasons.append(
-            F.when(bad, F.concat(F.lit(f"non-numeric rate for {area.state_name}: "), F.col(area.column_name)))
-        )
 
-    lines = sheets.select(
+def load_cells(cells: DataFrame, product: str) -> SeriesLoad:
+    """Parse long cells into monthly volumes; a file with any bad Month or kept cell fails whole.
+
+    The failure check is a per-file aggregate (a partial aggregate, so a large
+    file is combined before the shuffle); good rows are the cells of files
+    without a failure.
+    """
+    spec = PRODUCTS[product]
+    measure, rate = spec["measure"], spec["rate"]
+    period = month_start("Month")
+    value, bad = _rate_cell(F.col("cell"))
+    parsed = cells.select(
         *_LINE_COLUMNS,
         period.alias("period_month"),
-        F.coalesce(*reasons).alias("_ws_reason") if kept else F.lit(None).cast("string").alias("_ws_reason"),
-        *[parsed[a.column_name].alias(a.column_name) for a in kept],
+        "state_name",
+        value.alias(rate),
+        F.coalesce(
+            F.when(period.isNull(), F.concat(F.lit("unparseable Month: "), F.coalesce(F.col("Month"), F.lit("NULL")))),
+            F.when(bad, F.concat(F.lit("non-numeric rate for "), F.col("state_name"), F.lit(": "), F.col("cell"))),
+        ).alias("_ws_reason"),
     )
-    if not kept:
-        lines = lines.where(F.lit(False))
-
     first_failure = F.min(F.when(F.col("_ws_reason").isNotNull(), F.struct("line_no", "_ws_reason")))
-    file_status = lines.groupBy("release_id", "source_file").agg(first_failure.alias("_ws_fail"))
+    file_status = parsed.groupBy("release_id", "source_file").agg(first_failure.alias("_ws_fail"))
     failed_files = file_status.where(F.col("_ws_fail").isNotNull()).select(
         "release_id",
         "source_file",
         F.col("_ws_fail.line_no").alias("line_no"),
         F.col("_ws_fail._ws_reason").alias("reason"),
     )
-
-    good = lines.join(failed_files.select("source_file"), "source_file", "left_anti")
-    label_of = F.create_map(*[x for a in kept for x in (F.lit(a.column_name), F.lit(a.state_name))])
-    long = good.unpivot(
-        [*_LINE_COLUMNS, "period_month"], [a.column_name for a in kept], "_ws_column", rate
-    ) if kept else good.select(*_LINE_COLUMNS, "period_month", F.lit(None).cast("string").alias("_ws_column"), F.lit(None).cast("double").alias(rate))
-    rows = long.select(
+    good = parsed.join(failed_files.select("source_file"), "source_file", "left_anti")
+    rows = good.select(
         *_LINE_COLUMNS,
         "period_month",
-        label_of[F.col("_ws_column")].alias("state_name"),
-        F.col(rate),
+        "state_name",
+        rate,
         rate_to_monthly_volume(F.col(rate), F.col("period_month")).alias(measure),
     )
     return SeriesLoad(rows=rows, failed_files=failed_files, measure=measure, rate=rate)
 
 
+def load_series(sheets: DataFrame, headers: DataFrame, product: str, include_states=None, layout: SheetLayout | None = None) -> SeriesLoad:
+    """Load one product's landed sheets into long monthly volumes, failing bad files whole."""
+    return load_cells(sheet_cells(sheets, headers, product, include_states, layout), product)
+
+
 def load_crude_oil(sheets: DataFrame, headers: DataFrame, include_states=None) -> SeriesLoad:
     """Crude oil files to monthly barrels per area (``oil_bbl``)."""
     return load_series(sheets, headers, "crude_oil", include_states)
@@ -168,6 +178,11 @@ def load_production(oil_sheets: DataFrame, gas_sheets: DataFrame, headers: DataF
     """Per release: oil and gas volumes merged, or the release rejected with its reason."""
     oil = load_crude_oil(oil_sheets, headers, include_states)
     gas = load_natural_gas(gas_sheets, headers, include_states)
+    return merge_releases(oil, gas)
+
+
+def merge_releases(oil: SeriesLoad, gas: SeriesLoad) -> ProductionLoad:
+    """Reject releases with a failed file or a repeated (month, area); merge the rest."""
     repeated = repeated_keys(oil, gas)
     by_file = oil.failed_files.select("release_id", F.concat(F.lit("failed file "), F.col("source_file"), F.lit(": "), F.col("reason")).alias("reason")).unionByName(
         gas.failed_files.select("release_id", F.concat(F.lit("failed file "), F.col("source_file"), F.lit(": "), F.col("reason")).alias("reason"))

@@ -49,7 +49,11 @@ def clean_registry(registry: DataFrame, registry_state: str = DEFAULT_REGISTRY_S
     later steps use for first-appearance rules. ``missing_text="nan"`` turns
     missing text into ``nan`` the way some loaders do; the default keeps NULL.
     """
-    lines = distinct_lines(registry)
+    return clean_lines(distinct_lines(registry), registry_state, missing_text)
+
+
+def clean_lines(lines: DataFrame, registry_state: str = DEFAULT_REGISTRY_STATE, missing_text: str | None = None) -> DataFrame:
+    """Row-by-row cleaning of registry lines (no deduplication), usable on streams."""
     lat = lenient_double("Surface_latitude")
     lon = lenient_double("Surface_Longitude")
     cleaned = lines.select(
