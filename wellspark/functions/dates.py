@@ -36,16 +36,33 @@ def _without_time(s: Column) -> Column:
     return F.regexp_extract(s, r"^(.*?)" + _TIME_SUFFIX + "$", 1)
 
 
-def month_start(c: Column | str, formats: tuple[tuple[str, str], ...] = MONTH_FORMATS) -> Column:
-    """First day of the month of a month text; NULL when no format reads it."""
-    s = _without_time(strip(_col(c)))
+def prepare_month(c: Column | str) -> Column:
+    """Month text stripped and without a trailing time: the input ``month_start`` parses."""
+    return _without_time(strip(_col(c)))
+
+
+def prepare_date(c: Column | str) -> Column:
+    """Date text with missing tokens nulled, stripped and without a time: the input ``lenient_date`` parses."""
+    return _without_time(strip(null_if_missing(_col(c))))
+
+
+def month_start(c: Column | str, formats: tuple[tuple[str, str], ...] = MONTH_FORMATS, prepared: bool = False) -> Column:
+    """First day of the month of a month text; NULL when no format reads it.
+
+    With ``prepared=True`` the input is already ``prepare_month`` text, which
+    lets a pipeline compute the normalisation once in an earlier projection.
+    """
+    s = _col(c) if prepared else prepare_month(c)
     parsed = F.coalesce(*[F.when(s.rlike(shape), F.try_to_date(s, fmt)) for shape, fmt in formats])
     return F.trunc(parsed, "month")
 
 
-def lenient_date(c: Column | str, formats: tuple[tuple[str, str], ...] = DATE_FORMATS) -> Column:
-    """Text to date, dropping any time; impossible, blank or malformed text gives NULL."""
-    s = _without_time(strip(null_if_missing(_col(c))))
+def lenient_date(c: Column | str, formats: tuple[tuple[str, str], ...] = DATE_FORMATS, prepared: bool = False) -> Column:
+    """Text to date, dropping any time; impossible, blank or malformed text gives NULL.
+
+    With ``prepared=True`` the input is already ``prepare_date`` text.
+    """
+    s = _col(c) if prepared else prepare_date(c)
     return F.coalesce(*[F.when(s.rlike(shape), F.try_to_date(s, fmt)) for shape, fmt in formats])
 
 

@@ -17,13 +17,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def lenient_double(c: Column | str) -> Column:
+def prepare_number(c: Column | str) -> Column:
+    """Number text with missing tokens nulled and stripped: the input ``lenient_double`` parses."""
+    return strip(null_if_missing(_col(c)))
+
+
+def lenient_double(c: Column | str, prepared: bool = False) -> Column:
     """Text to double; anything that is not a plain decimal number gives NULL.
 
     Infinities are kept (they fail range checks later). NaN, comma decimals,
-    ``1_000``, ``1d``, hexadecimal and words give NULL.
+    ``1_000``, ``1d``, hexadecimal and words give NULL. With
+    ``prepared=True`` the input is already ``prepare_number`` text.
     """
-    s = strip(null_if_missing(_col(c)))
+    s = _col(c) if prepared else prepare_number(c)
     negative = s.startswith("-")
     return (
         F.when(s.rlike(DECIMAL_PATTERN), s.cast("double"))

@@ -48,7 +48,7 @@ def title_case_runs(c: Column | str) -> Column:
     """
     runs = F.regexp_extract_all(_col(c), F.lit(_LETTER_OR_OTHER_RUN), 1)
     cased = F.transform(runs, lambda run: F.when(run.rlike(r"^\p{L}"), F.initcap(run)).otherwise(run))
-    return F.when(_col(c).isNotNull(), F.array_join(cased, ""))
+    return F.array_join(cased, "")
 
 
 def clean_county(c: Column | str, missing_text: str | None = None) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellspark.functions.text import nonblank
-from wellspark.operators.keys import assign_surrogate_keys, first_per_key, max_key
+from wellspark.operators.keys import assign_surrogate_keys, first_per_key, start_after
 
 
 def distinct_members(lines: DataFrame, value: str, order: str | list) -> DataFrame:
@@ -39,8 +39,7 @@ def extend_dimension(
     ``order_column`` (ties broken by the key), so ids stay dense and unique.
     """
     new = members.join(existing.select(*key_columns), key_columns, "left_anti")
-    start = max_key(existing, id_column)
-    keyed = assign_surrogate_keys(new, [order_column, *key_columns], id_column, start)
+    keyed = assign_surrogate_keys(new, [order_column, *key_columns], id_column, start_after(existing, id_column))
     return existing.unionByName(keyed.select(*existing.columns))
 
 
@@ -68,8 +67,7 @@ def merge_fact(existing: DataFrame, batch: DataFrame, load_ts: Column, source: s
     )
     kept = merged.where(F.col("prod_id").isNotNull()).drop("insert_order")
     new = merged.where(F.col("prod_id").isNull()).drop("prod_id")
-    start = max_key(existing, "prod_id")
-    new_keyed = assign_surrogate_keys(new, ["insert_order"], "prod_id", start).drop("insert_order")
+    new_keyed = assign_surrogate_keys(new, ["insert_order"], "prod_id", start_after(existing, "prod_id")).drop("insert_order")
     columns = ["prod_id", "state_id", "period_month", "oil_bbl", "gas_mcf", "source", "load_ts"]
     return kept.select(*columns).unionByName(new_keyed.select(*columns))
 
@@ -83,6 +81,5 @@ def insert_first_wins(existing: DataFrame, candidates: DataFrame, key: str, orde
     order_cols = [order] if isinstance(order, str) else list(order)
     fresh = candidates.where(F.col(key).isNotNull()).join(existing.select(key), key, "left_anti")
     winners = first_per_key(fresh.withColumn("_ws_order", F.struct(*order_cols)), key, ["_ws_order"], [*columns, "_ws_order"])
-    start = max_key(existing, id_column)
-    keyed = assign_surrogate_keys(winners, ["_ws_order"], id_column, start).drop("_ws_order")
+    keyed = assign_surrogate_keys(winners, ["_ws_order"], id_column, start_after(existing, id_column)).drop("_ws_order")
     return existing.unionByName(keyed.select(*existing.columns))

@@ -26,12 +26,19 @@ def max_key(df: DataFrame, key: str) -> int:
     return int(value) if value is not None else 0
 
 
-def assign_surrogate_keys(df: DataFrame, order_by, key: str, start: int = 0) -> DataFrame:
+def start_after(existing: DataFrame, key: str) -> DataFrame:
+    """A one-row frame holding the largest ``key`` of ``existing`` (0 when empty), as ``_ws_start``."""
+    return existing.agg(F.coalesce(F.max(key), F.lit(0)).cast("long").alias("_ws_start"))
+
+
+def assign_surrogate_keys(df: DataFrame, order_by, key: str, start: int | DataFrame = 0) -> DataFrame:
     """Add ``key`` = start + 1, start + 2, ... in the order of ``order_by``.
 
     ``order_by`` must be a total order over the rows (ties would make the
     numbering depend on the partitioning). The keys are dense and the same on
-    every run over the same rows.
+    every run over the same rows. ``start`` is a number or a one-row frame
+    from ``start_after``, which keeps the lookup of the existing maximum
+    inside the same plan.
     """
     order = _cols(order_by)
     ordered = (
@@ -51,9 +58,13 @@ def assign_surrogate_keys(df: DataFrame, order_by, key: str, start: int = 0) ->
             F.lit(0),
         ).alias("_ws_offset"),
     )
+    if isinstance(start, DataFrame):
+        offsets = offsets.crossJoin(start)
+    else:
+        offsets = offsets.withColumn("_ws_start", F.lit(start).cast("long"))
     keyed = ordered.join(F.broadcast(offsets), part == F.col("_ws_part"))
-    return keyed.withColumn(key, (F.lit(start) + F.col("_ws_offset") + index + 1).cast("long")).drop(
-        "_ws_pos", "_ws_part", "_ws_offset"
+    return keyed.withColumn(key, (F.col("_ws_start") + F.col("_ws_offset") + index + 1).cast("long")).drop(
+        "_ws_pos", "_ws_part", "_ws_offset", "_ws_start"
     )
 
 

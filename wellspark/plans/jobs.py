@@ -34,7 +34,7 @@ from wellspark.schemas import (
     create_star_schema,
     empty_table,
 )
-from wellspark.session import scratch_path
+from wellspark.session import reliable_checkpoint, scratch_path
 from wellspark.sources import sinks
 from wellspark.sources.rate_sheets import header_table, scan_wide_cells, sheet_layout, unpivot_series
 from wellspark.sources.registry import missing_registry_fields, scan_registry
@@ -80,13 +80,18 @@ def _cleaned(spark: SparkSession, root: str, registry_state: str = DEFAULT_REGIS
     return wl.clean_registry(read_table(spark, root, "well_registry"), registry_state)
 
 
+def _cleaned_once(spark: SparkSession, root: str, registry_state: str = DEFAULT_REGISTRY_STATE) -> DataFrame:
+    """Cleaned registry lines, materialised once because several dimensions read them."""
+    return reliable_checkpoint(_cleaned(spark, root, registry_state))
+
+
 def _registry_state_id(spark: SparkSession, root: str, registry_state: str = DEFAULT_REGISTRY_STATE) -> int:
     return wl.require_state(_dim_state(spark, root), registry_state)
 
 
 def _dimensions(spark: SparkSession, root: str, registry_state: str = DEFAULT_REGISTRY_STATE) -> dict[str, DataFrame]:
     """Registry dimensions and wells built from empty tables (not written)."""
-    cleaned = _cleaned(spark, root, registry_state)
+    cleaned = _cleaned_once(spark, root, registry_state)
     state_id = _registry_state_id(spark, root, registry_state)
     tables = create_star_schema(spark)
     dim_operator = wl.extend_operator_dim(tables["dim_operator"], cleaned)

@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellspark.functions.dates import month_start, rate_to_monthly_volume
+from wellspark.functions.dates import month_start, prepare_month, rate_to_monthly_volume
 from wellspark.functions.numbers import is_decimal_text
 from wellspark.functions.text import null_if_missing, strip
 from wellspark.operators.dimensions import merge_fact
@@ -49,9 +49,8 @@ class SeriesLoad:
         return self.rows.select("release_id", "source_file", "line_no", "period_month", "state_name", self.measure)
 
 
-def _rate_cell(c: Column) -> tuple[Column, Column]:
-    """(value, is_bad) for one rate cell: missing tokens give NULL, other non-numbers are bad."""
-    text = strip(c)
+def _rate_cell(text: Column) -> tuple[Column, Column]:
+    """(value, is_bad) for one stripped rate cell: missing tokens give NULL, other non-numbers are bad."""
     missing = null_if_missing(text).isNull()
     value = F.when(~missing & is_decimal_text(text), text.cast("double"))
     bad = ~missing & ~is_decimal_text(text)
@@ -86,9 +85,13 @@ def load_cells(cells: DataFrame, product: str) -> SeriesLoad:
     """
     spec = PRODUCTS[product]
     measure, rate = spec["measure"], spec["rate"]
-    period = month_start("Month")
-    value, bad = _rate_cell(F.col("cell"))
-    parsed = cells.select(
+    prepared = cells.select(
+        *_LINE_COLUMNS, "Month", "state_name", "cell",
+        prepare_month("Month").alias("_ws_month"), strip("cell").alias("_ws_cell"),
+    )
+    period = month_start("_ws_month", prepared=True)
+    value, bad = _rate_cell(F.col("_ws_cell"))
+    parsed = prepared.select(
         *_LINE_COLUMNS,
         period.alias("period_month"),
         "state_name",

@@ -23,6 +23,7 @@ from wellspark.plans import production as prod
 from wellspark.plans import wells as wl
 from wellspark.schemas import DEFAULT_REGISTRY_STATE, WAREHOUSE_TABLES, WELLS_SNAPSHOT_COLUMNS, create_star_schema
 from wellspark.sources.sinks import write_geojson_features, write_parquet, write_sorted_csv
+from wellspark.session import reliable_checkpoint
 from wellspark.sources.store import TableStore, count_rows
 from wellspark.sources.tables import LandedInputs
 
@@ -118,6 +119,8 @@ def load_warehouse(
 
     dim_state = step("dim_state", lambda: seed_states(previous["dim_state"], inputs.state_seed))
     production = prod.load_production(inputs.oil_rate_sheets, inputs.gas_rate_sheets, inputs.rate_sheet_headers)
+    # The merged production feeds the fact, the snapshot and the label warning: materialise it once.
+    production.rows = reliable_checkpoint(production.rows)
     labels = prod.warn_unmapped(prod.unmapped_labels(production.rows, dim_state))
     fact = step(
         "fact_state_production_monthly",
@@ -126,7 +129,8 @@ def load_warehouse(
     step("production_snapshot", lambda: prod.production_snapshot(fact, production.rows, dim_state))
 
     state_id = wl.require_state(dim_state, registry_state)
-    cleaned = wl.clean_registry(inputs.well_registry, registry_state)
+    # Cleaned lines feed three dimensions, the wells and the snapshot: materialise them once.
+    cleaned = reliable_checkpoint(wl.clean_registry(inputs.well_registry, registry_state))
     dim_operator = step("dim_operator", lambda: wl.extend_operator_dim(previous["dim_operator"], cleaned))
     dim_status = step("dim_well_status", lambda: wl.extend_status_dim(previous["dim_well_status"], cleaned))
     dim_county = step("dim_county", lambda: wl.extend_county_dim(previous["dim_county"], cleaned, state_id))

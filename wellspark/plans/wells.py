@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellspark.functions.dates import lenient_date
+from wellspark.functions.dates import lenient_date, prepare_date
 from wellspark.functions.geo import valid_coordinates
-from wellspark.functions.numbers import lenient_double
-from wellspark.functions.text import clean_county, clean_text, nonblank
+from wellspark.functions.numbers import lenient_double, prepare_number
+from wellspark.functions.text import clean_text, nonblank, title_case_runs
 from wellspark.operators.dimensions import distinct_members, extend_dimension, insert_first_wins
 from wellspark.schemas import DEFAULT_REGISTRY_STATE, WELL_COLUMNS, WELLS_SNAPSHOT_COLUMNS
 from wellspark.sources.registry import LINE_KEY, distinct_lines, line_order
@@ -53,24 +53,40 @@ def clean_registry(registry: DataFrame, registry_state: str = DEFAULT_REGISTRY_S
 
 
 def clean_lines(lines: DataFrame, registry_state: str = DEFAULT_REGISTRY_STATE, missing_text: str | None = None) -> DataFrame:
-    """Row-by-row cleaning of registry lines (no deduplication), usable on streams."""
-    lat = lenient_double("Surface_latitude")
-    lon = lenient_double("Surface_Longitude")
-    cleaned = lines.select(
+    """Row-by-row cleaning of registry lines (no deduplication), usable on streams.
+
+    Normalised text is computed in one projection and parsed in the next, so
+    each regular expression runs once per value.
+    """
+    prepared = lines.select(
         *LINE_KEY,
         line_order().alias("line_order"),
         clean_text("API_WellNo", missing_text).alias("source_well_id"),
         clean_text("Well_Name", missing_text).alias("well_name"),
         F.lit(registry_state).alias("state_code"),
-        clean_county("County", missing_text).alias("county_name"),
+        clean_text("County", missing_text).alias("_ws_county"),
         clean_text("Company_name", missing_text).alias("operator_name"),
         clean_text("GeneralWellStatus", missing_text).alias("status_desc"),
-        lat.alias("latitude"),
-        lon.alias("longitude"),
-        lenient_date("Date_Spudded").alias("spud_date"),
-        lenient_date("Dt_Mod").alias("last_updated"),
+        prepare_number("Surface_latitude").alias("_ws_lat"),
+        prepare_number("Surface_Longitude").alias("_ws_lon"),
+        prepare_date("Date_Spudded").alias("_ws_spud"),
+        prepare_date("Dt_Mod").alias("_ws_mod"),
+    )
+    parsed = prepared.select(
+        *LINE_KEY,
+        "line_order",
+        "source_well_id",
+        "well_name",
+        "state_code",
+        title_case_runs("_ws_county").alias("county_name"),
+        "operator_name",
+        "status_desc",
+        lenient_double("_ws_lat", prepared=True).alias("latitude"),
+        lenient_double("_ws_lon", prepared=True).alias("longitude"),
+        lenient_date("_ws_spud", prepared=True).alias("spud_date"),
+        lenient_date("_ws_mod", prepared=True).alias("last_updated"),
     )
-    return cleaned.withColumn("coord_valid", valid_coordinates("latitude", "longitude"))
+    return parsed.withColumn("coord_valid", valid_coordinates("latitude", "longitude"))
 
 
 def load_wells(registry: DataFrame, registry_state: str = DEFAULT_REGISTRY_STATE, missing_text: str | None = None) -> DataFrame:

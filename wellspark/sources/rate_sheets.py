@@ -88,8 +88,21 @@ class SheetLayout:
 
 
 def sheet_layout(headers: DataFrame, product: str) -> SheetLayout:
-    """Read one product's header rows (one per column) into a layout for plan building."""
-    rows = header_table(headers, product).orderBy("position").collect()
+    """Read one product's header rows (one per column) into a layout for plan building.
+
+    The header table has one row per delivered column, so it is read on the
+    driver as it is; copies of a row are dropped there.
+    """
+    labelled = headers.where(F.col("product") == product).select(
+        "column_name",
+        "position",
+        "header",
+        strip("header").alias("clean_header"),
+        state_label("header").alias("state_name"),
+        is_aggregate_label(state_label("header")).alias("excluded"),
+    )
+    unique = {r.column_name: r for r in labelled.collect()}
+    rows = sorted(unique.values(), key=lambda r: r.position)
     month = [r.column_name for r in rows if r.clean_header == "Month"]
     areas = tuple(
         AreaColumn(r.column_name, r.header, r.state_name, bool(r.excluded))
