@@ -114,6 +114,11 @@ def _snapshot(spark: SparkSession, root: str) -> DataFrame:
     return wl.wells_snapshot(_dimensions(spark, root)["resolved"])
 
 
+def _keyed(spark: SparkSession, root: str) -> DataFrame:
+    """Keyed cleaned lines: the wells snapshot's rows without the dimension ids."""
+    return wl.filter_natural_key(_cleaned(spark, root))
+
+
 def _loaded_store(spark: SparkSession, root: str, load_ts: str = DEFAULT_LOAD_TS) -> tuple[TableStore, wh.LoadResult]:
     store = TableStore(spark, scratch_path(spark, "warehouse"))
     result = wh.load_warehouse(spark, _inputs(spark, root), store, load_ts, source_key=root)
@@ -179,7 +184,7 @@ def sink_wells_parquet_job(spark: SparkSession, root: str) -> DataFrame:
 def sink_county_csv_job(spark: SparkSession, root: str) -> DataFrame:
     """The county counts written as one sorted CSV file; returns its numbered lines."""
     path = scratch_path(spark, "wells-by-county")
-    wh.county_csv_writer(wl.wells_by_county(_snapshot(spark, root)), path)
+    wh.county_csv_writer(wl.wells_by_county(_keyed(spark, root)), path)
     return sinks.read_lines(spark, path)
 
 
@@ -316,12 +321,12 @@ def flag_coordinates_job(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_valid_coordinates_job(spark: SparkSession, root: str) -> DataFrame:
     """Wells snapshot rows with valid coordinates, repeats kept."""
-    return _snapshot(spark, root).where("coord_valid").select("source_well_id", "latitude", "longitude")
+    return _keyed(spark, root).where("coord_valid").select("source_well_id", "latitude", "longitude")
 
 
 def point_features_job(spark: SparkSession, root: str) -> DataFrame:
     """WGS84 point geometries, longitude first, for snapshot rows with valid coordinates."""
-    return _snapshot(spark, root).where("coord_valid").select("source_well_id", point().alias("geometry"))
+    return _keyed(spark, root).where("coord_valid").select("source_well_id", point().alias("geometry"))
 
 
 def check_constraints_job(spark: SparkSession, root: str) -> DataFrame:
@@ -523,12 +528,12 @@ def safe_ratio_job(spark: SparkSession, root: str) -> DataFrame:
 
 def wells_by_county_job(spark: SparkSession, root: str) -> DataFrame:
     """Wells-snapshot rows with valid coordinates per county, most first."""
-    return wl.sort_by_count(wl.wells_by_county(_snapshot(spark, root)))
+    return wl.sort_by_count(wl.wells_by_county(_keyed(spark, root)))
 
 
 def sort_by_count_job(spark: SparkSession, root: str) -> DataFrame:
     """County counts numbered by count descending, then county name."""
-    counts = wl.wells_by_county(_snapshot(spark, root))
+    counts = wl.wells_by_county(_keyed(spark, root))
     numbered = rep.positions(counts, [F.col("well_count").desc(), F.col("county_name").asc()])
     return numbered.select("position", "county_name", "well_count")
 

@@ -174,10 +174,10 @@ def read_rate_csv(spark: SparkSession, path: str, product: str, release_id: int,
         [(product, n, i + 1, delivered[i] or "") for i, n in enumerate(names)],
         "product string, column_name string, position int, header string",
     )
-    lines = (
-        raw.toDF(*names)
-        .withColumn("_ws_file", F.col("_metadata.file_name"))
-        .withColumn("_ws_order", F.monotonically_increasing_id())
+    lines = raw.select(
+        *[F.col(c).alias(n) for c, n in zip(raw.columns, names)],
+        F.col("_metadata.file_name").alias("_ws_file"),
+        F.monotonically_increasing_id().alias("_ws_order"),
     )
     numbered = assign_surrogate_keys(lines, ["_ws_order"], "_ws_line")
     sheets = numbered.where(F.col("_ws_line") > 1).select(
