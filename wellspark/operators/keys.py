@@ -20,12 +20,6 @@ def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def max_key(df: DataFrame, key: str) -> int:
-    """The largest key in ``df``, or 0 for an empty table."""
-    value = df.agg(F.max(key)).first()[0]
-    return int(value) if value is not None else 0
-
-
 def start_after(existing: DataFrame, key: str) -> DataFrame:
     """A one-row frame holding the largest ``key`` of ``existing`` (0 when empty), as ``_ws_start``."""
     return existing.agg(F.coalesce(F.max(key), F.lit(0)).cast("long").alias("_ws_start"))

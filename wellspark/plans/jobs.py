@@ -18,7 +18,6 @@ from wellspark.functions.geo import point
 from wellspark.functions.numbers import lenient_double
 from wellspark.functions.text import clean_county, clean_text, null_if_missing
 from wellspark.operators import integrity
-from wellspark.operators.dimensions import extend_dimension
 from wellspark.operators.keys import number_within_groups
 from wellspark.plans import production as prod
 from wellspark.plans import reports as rep
@@ -27,9 +26,7 @@ from wellspark.plans import wells as wl
 from wellspark.schemas import (
     DEFAULT_REGISTRY_STATE,
     PRODUCTS,
-    REGISTRY_FIELDS,
     UNIQUE_KEYS,
-    WELL_COLUMNS,
     WELLS_SNAPSHOT_COLUMNS,
     create_star_schema,
     empty_table,

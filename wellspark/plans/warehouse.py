@@ -18,11 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspark.functions.geo import feature_json, valid_coordinates
-from wellspark.operators.dimensions import extend_dimension
 from wellspark.plans import production as prod
 from wellspark.plans import wells as wl
 from wellspark.schemas import DEFAULT_REGISTRY_STATE, WAREHOUSE_TABLES, WELLS_SNAPSHOT_COLUMNS, create_star_schema
-from wellspark.sources.sinks import write_geojson_features, write_parquet, write_sorted_csv
+from wellspark.sources.sinks import write_geojson_features, write_sorted_csv
 from wellspark.session import reliable_checkpoint
 from wellspark.sources.store import TableStore, count_rows
 from wellspark.sources.tables import LandedInputs

@@ -125,15 +125,6 @@ def require_state(dim_state: DataFrame, state_code: str) -> int:
     return int(rows[0].state_id)
 
 
-def registry_members(cleaned: DataFrame) -> dict[str, DataFrame]:
-    """Distinct operators, statuses and counties of all cleaned lines, with first appearance."""
-    return {
-        "operator": distinct_members(cleaned, "operator_name", "line_order"),
-        "status": distinct_members(cleaned, "status_desc", "line_order"),
-        "county": distinct_members(cleaned, "county_name", "line_order"),
-    }
-
-
 def extend_operator_dim(existing: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Add operators not yet present (exact text), in order of first appearance."""
     members = distinct_members(cleaned, "operator_name", "line_order")

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from wellspark.functions.text import strip
 from wellspark.operators.keys import assign_surrogate_keys
-from wellspark.schemas import AGGREGATE_LABELS, RATE_SHEET_ID_COLUMNS
+from wellspark.schemas import AGGREGATE_LABELS
 
 
 class MissingColumnsError(ValueError):
@@ -189,8 +189,3 @@ def read_rate_csv(spark: SparkSession, path: str, product: str, release_id: int,
         *[F.col(n) for n in names],
     )
     return sheets, headers
-
-
-def area_columns_of(sheets: DataFrame) -> list[str]:
-    """The area columns of a landed sheet table (everything but the line ids and Month)."""
-    return [c for c in sheets.columns if c not in RATE_SHEET_ID_COLUMNS and c != "Month"]

@@ -110,19 +110,21 @@ class ReleaseStream:
         )
 
 
-def start(spark: SparkSession, folder: str, headers: DataFrame, dim_state: DataFrame, state: str, checkpoint: str,
-          available_now: bool = True) -> tuple[StreamingQuery, ReleaseStream]:
-    """Start the release stream over the landed sheet tables in ``folder``."""
+def start(spark: SparkSession, sources: dict[str, tuple[str, str | None]], headers: DataFrame, dim_state: DataFrame,
+          state: str, checkpoint: str, available_now: bool = True) -> tuple[StreamingQuery, ReleaseStream]:
+    """Start the release stream.
+
+    ``sources`` maps each product to (folder where its sheet files land,
+    optional file-name pattern within it).
+    """
     streams = []
-    for product, spec in PRODUCTS.items():
-        table = spec["table"]
-        schema = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").schema
-        lines = (
-            spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", 1)
-            .option("pathGlobFilter", f"{table}.parquet")
-            .parquet(folder)
-        )
+    for product in PRODUCTS:
+        folder, pattern = sources[product]
+        reader = spark.readStream.option("maxFilesPerTrigger", 1)
+        if pattern:
+            reader = reader.option("pathGlobFilter", pattern)
+        schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema if pattern else spark.read.parquet(folder).schema
+        lines = reader.schema(schema).parquet(folder)
         cells = prod.sheet_cells(lines, headers, product, layout=sheet_layout(headers, product))
         streams.append(cells.withColumn("product", F.lit(product)))
     cells = streams[0].unionByName(streams[1])
@@ -137,6 +139,7 @@ def stream_rate_releases_job(spark: SparkSession, root: str) -> DataFrame:
     headers = read_table(spark, root, "rate_sheet_headers")
     dim_state = prod.seed_dimension(read_table(spark, root, "state_seed"))
     base = scratch_path(spark, "release-stream")
-    query, sink = start(spark, root, headers, dim_state, f"{base}/state", f"{base}/checkpoint")
+    sources = {product: (root, f"{spec['table']}.parquet") for product, spec in PRODUCTS.items()}
+    query, sink = start(spark, sources, headers, dim_state, f"{base}/state", f"{base}/checkpoint")
     query.awaitTermination()
     return sink.fact().select("state_id", "period_month", "oil_bbl", "gas_mcf", "source")

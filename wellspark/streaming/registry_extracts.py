@@ -71,6 +71,15 @@ def current_wells(spark: SparkSession, output: str) -> DataFrame:
     """The well dimension as of the latest batch: each well's most recent change."""
     changes = spark.read.parquet(output)
     latest = changes.groupBy("source_well_id").agg(F.max(F.struct("batch_id", "_ws_best")).alias("_ws_latest"))
+    return _named(latest)
+
+
+def current_wells_of(best: DataFrame) -> DataFrame:
+    """The same columns from a batch run of ``first_valid_lines``."""
+    return _named(best.select("source_well_id", F.struct(F.lit(0).alias("batch_id"), "_ws_best").alias("_ws_latest")))
+
+
+def _named(latest: DataFrame) -> DataFrame:
     values = []
     for c in WELL_VALUES:
         v = F.col(f"_ws_latest._ws_best.v.{c}")
