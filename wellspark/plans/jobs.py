@@ -138,9 +138,11 @@ def scan_registry_csv_job(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_workbooks_job(spark: SparkSession, root: str) -> DataFrame:
     """First sheet of every rate workbook as long cells (month, header, value, text)."""
-    from wellspark.sources.workbooks import scan_workbooks
+    from wellspark.sources.workbooks import report_unreadable, scan_workbooks
 
-    return scan_workbooks(read_table(spark, root, "rate_workbooks")).cells
+    scan = scan_workbooks(read_table(spark, root, "rate_workbooks"))
+    report_unreadable(scan)
+    return scan.cells
 
 
 def scan_parquet_job(spark: SparkSession, root: str) -> DataFrame:
@@ -393,8 +395,17 @@ def unmapped_labels_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_fact_job(spark: SparkSession, root: str) -> DataFrame:
-    """The monthly state production fact after applying every accepted release in order."""
-    return _fact(spark, root)
+    """The monthly state production fact after applying every accepted release in order.
+
+    The fact is written to a fresh folder and published by a commit record,
+    so an earlier fact stays readable until the new one is complete; the
+    published table is read back.
+    """
+    store = TableStore(spark, scratch_path(spark, "fact"))
+    run_key = wh.run_key_for(root, DEFAULT_LOAD_TS, DEFAULT_REGISTRY_STATE, None)
+    path = store.write(run_key, "fact_state_production_monthly", _fact(spark, root))
+    store.commit(run_key, {"fact_state_production_monthly": (path, "parquet")})
+    return store.read("fact_state_production_monthly")
 
 
 # -- reports -------------------------------------------------------------------------

@@ -151,6 +151,20 @@ def current_tables(store: TableStore) -> dict[str, DataFrame]:
     return {name: store.read_path(path, fmt) for name, (path, fmt) in version["tables"].items()}
 
 
+def register_views(store: TableStore) -> list[str]:
+    """Register the committed tables as temporary views, plus the wells-per-county view."""
+    from wellspark.plans.reports import vw_wells_by_county
+
+    tables = current_tables(store)
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    if {"dim_well", "dim_county", "dim_state"} <= set(tables):
+        vw_wells_by_county(tables["dim_well"], tables["dim_county"], tables["dim_state"]).createOrReplaceTempView(
+            "vw_wells_by_county"
+        )
+    return sorted(tables) + ["vw_wells_by_county"]
+
+
 def geojson_features(snapshot: DataFrame) -> DataFrame:
     """Snapshot rows with valid coordinates as GeoJSON features, repeats kept.
 
@@ -191,6 +205,7 @@ def run_etl(
     if not apply_schema and store.current() is None:
         raise RuntimeError("the warehouse has no tables; run with apply_schema=True first")
     result = load_warehouse(spark, inputs, store, load_ts, source_key, registry_state)
+    register_views(store)
     report = result.report(spark)
     if make_geojson:
         path, _ = export_geojson(store, result.run_key)

@@ -10,6 +10,7 @@ of parallelism, and one that cannot be opened is reported, not fatal.
 from __future__ import annotations
 
 import io
+import logging
 import re
 import zipfile
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from wellspark.functions.dates import month_start
 from wellspark.functions.text import strip
 
+log = logging.getLogger(__name__)
+
 _NS = {
     "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
     "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -142,3 +145,11 @@ def scan_workbooks(workbooks: DataFrame) -> WorkbookScan:
         )
     )
     return WorkbookScan(cells=out, unreadable=unreadable)
+
+
+def report_unreadable(scan: WorkbookScan, limit: int = 50) -> list[str]:
+    """Log the workbooks that could not be opened (names of the first ``limit``) and return them."""
+    bad = [f"{r.file_name}: {r.error}" for r in scan.unreadable.limit(limit).collect()]
+    if bad:
+        log.warning("rate workbooks that cannot be opened: %s", bad)
+    return bad
