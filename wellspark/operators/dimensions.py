@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wellspark.functions.text import nonblank
 from wellspark.operators.keys import assign_surrogate_keys, first_per_key, start_after
+from wellspark.session import reliable_checkpoint
 
 
 def distinct_members(lines: DataFrame, value: str, order: str | list) -> DataFrame:
@@ -65,6 +66,8 @@ def merge_fact(existing: DataFrame, batch: DataFrame, load_ts: Column, source: s
         F.when(in_batch, load_ts).otherwise(F.col("_ws_ts")).alias("load_ts"),
         "insert_order",
     )
+    # Kept and new rows both come from the outer join: materialise it once instead of joining twice.
+    merged = reliable_checkpoint(merged)
     kept = merged.where(F.col("prod_id").isNotNull()).drop("insert_order")
     new = merged.where(F.col("prod_id").isNull()).drop("prod_id")
     new_keyed = assign_surrogate_keys(new, ["insert_order"], "prod_id", start_after(existing, "prod_id")).drop("insert_order")

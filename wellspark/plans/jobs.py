@@ -339,22 +339,22 @@ def check_constraints_job(spark: SparkSession, root: str) -> DataFrame:
 
 def load_crude_oil_job(spark: SparkSession, root: str) -> DataFrame:
     """Monthly oil volumes per area from every crude oil file that can be read."""
-    return _series(spark, root, "crude_oil").contract_rows()
+    return _series(spark, root, "crude_oil").output_rows()
 
 
 def load_natural_gas_job(spark: SparkSession, root: str) -> DataFrame:
     """Monthly gas volumes per area from every natural gas file that can be read."""
-    return _series(spark, root, "natural_gas").contract_rows()
+    return _series(spark, root, "natural_gas").output_rows()
 
 
 def filter_include_states_job(spark: SparkSession, root: str) -> DataFrame:
     """Oil volumes for an allow-list of areas (West Virginia, Texas and the U.S. total)."""
-    return _series(spark, root, "crude_oil", ["West Virginia", "Texas", "U.S."]).contract_rows()
+    return _series(spark, root, "crude_oil", ["West Virginia", "Texas", "U.S."]).output_rows()
 
 
 def load_production_job(spark: SparkSession, root: str) -> DataFrame:
     """Each accepted release's oil and gas volumes merged per month and area."""
-    return _production(spark, root).contract_rows()
+    return _production(spark, root).output_rows()
 
 
 def join_outer_series_job(spark: SparkSession, root: str) -> DataFrame:
@@ -371,14 +371,14 @@ def validate_one_to_one_job(spark: SparkSession, root: str) -> DataFrame:
 
 def sort_series_job(spark: SparkSession, root: str) -> DataFrame:
     """Each release's merged production numbered by state name, then month."""
-    rows = _production(spark, root).contract_rows()
+    rows = _production(spark, root).output_rows()
     numbered = number_within_groups(rows, ["release_id"], ["state_name", "period_month"])
     return numbered.select("release_id", "position", "state_name", "period_month", "oil_bbl", "gas_mcf")
 
 
 def stamp_constants_job(spark: SparkSession, root: str) -> DataFrame:
     """Merged production rows with the source name and the batch's load time."""
-    return prod.stamp_constants(_production(spark, root).contract_rows(), prod.load_ts_literal(DEFAULT_LOAD_TS))
+    return prod.stamp_constants(_production(spark, root).output_rows(), prod.load_ts_literal(DEFAULT_LOAD_TS))
 
 
 def lookup_state_job(spark: SparkSession, root: str) -> DataFrame:

@@ -45,7 +45,7 @@ class SeriesLoad:
     measure: str
     rate: str
 
-    def contract_rows(self) -> DataFrame:
+    def output_rows(self) -> DataFrame:
         return self.rows.select("release_id", "source_file", "line_no", "period_month", "state_name", self.measure)
 
 
@@ -159,7 +159,7 @@ class ProductionLoad:
     oil: SeriesLoad
     gas: SeriesLoad
 
-    def contract_rows(self) -> DataFrame:
+    def output_rows(self) -> DataFrame:
         return self.rows.select("release_id", "period_month", "state_name", "oil_bbl", "gas_mcf")
 
 
