@@ -8,6 +8,7 @@ required, since a machine-local folder is not visible to other executors.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -30,6 +31,10 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name:
     for key, value in _LOCAL_SETTINGS.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    # Python workers import this package too, also when it runs from a source folder.
+    source = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    path = os.pathsep.join(p for p in (source, os.environ.get("PYTHONPATH")) if p)
+    builder = builder.config("spark.executorEnv.PYTHONPATH", path)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
