@@ -35,7 +35,7 @@ from wellspark.llm.common import map_text, read_table
 from wellspark.llm.ngram_trie import ARRAYS, EliasFano, Level, Shard, build_shard
 from wellspark.session import scratch_path
 
-ORDER = 2
+ORDER = 3
 LEAST_COUNT = 2
 DISCOUNT = 0.75
 _SLICE_BYTES = 4_000_000
