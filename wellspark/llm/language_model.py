@@ -64,27 +64,37 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 # -- files ----------------------------------------------------------------------------------------
 
+Files = tuple[str, ...]
+
+
 @dataclass(frozen=True)
 class Model:
     """Names of the model's files on the executors, and the corpus totals."""
 
-    vocabulary: str
-    levels: tuple[str, ...]
+    vocabulary: Files
+    levels: tuple[Files, ...]
     n_words: int
     n_tokens: int
 
 
-def _share_files(df: DataFrame, name: str) -> str:
+def _share(df: DataFrame, name: str) -> tuple[DataFrame, Files]:
     """Write ``df`` to the shared folder and have Spark hand its files to every executor."""
     path = scratch_path(df.sparkSession, name)
     df.write.option("compression", "none").parquet(path)
-    df.sparkSession.sparkContext.addFile(path, recursive=True)
-    return path.rsplit("/", 1)[1]
+    shared = df.sparkSession.read.schema(df.schema).parquet(path)
+    files = sorted(shared.inputFiles())
+    for file in files:
+        df.sparkSession.sparkContext.addFile(file)
+    return shared, tuple(file.rsplit("/", 1)[1] for file in files)
+
+
+def _received(files: Files) -> pa.Table:
+    return pa.concat_tables([pq.read_table(SparkFiles.get(file)) for file in files])
 
 
-def _mapped(name: str, array: str, blobs: list[bytes], dtype) -> list[np.ndarray]:
+def _mapped(files: Files, array: str, blobs: list[bytes], dtype) -> list[np.ndarray]:
     """The arrays as read-only maps of one file, which the first worker of an executor writes."""
-    path = f"{SparkFiles.get(name)}-{array}"
+    path = f"{SparkFiles.get(files[0])}-{array}"
     if not os.path.exists(path):
         own = f"{path}-{uuid.uuid4().hex}"
         with open(own, "wb") as out:
@@ -95,20 +105,20 @@ def _mapped(name: str, array: str, blobs: list[bytes], dtype) -> list[np.ndarray
 
 
 @lru_cache(maxsize=1)
-def _vocabulary(name: str) -> tuple[np.ndarray, np.ndarray]:
+def _vocabulary(files: Files) -> tuple[np.ndarray, np.ndarray]:
     """Sorted word hashes and their counts."""
-    table = pq.read_table(SparkFiles.get(name)).sort_by("shard")
+    table = _received(files).sort_by("shard")
     return tuple(
-        _mapped(name, column, [b"".join(table[column].to_pylist())], kind)[0]
+        _mapped(files, column, [b"".join(table[column].to_pylist())], kind)[0]
         for column, kind in (("hashes", np.uint64), ("counts", np.int64))
     )
 
 
 @lru_cache(maxsize=ORDER)
-def _level(name: str, n_words: int) -> Level:
-    table = pq.read_table(SparkFiles.get(name)).sort_by("first")
+def _level(files: Files, n_words: int) -> Level:
+    table = _received(files).sort_by("first")
     rows = table.drop_columns(list(ARRAYS)).to_pylist()
-    data = {a: _mapped(name, a, table[a].to_pylist(), kind) if rows else [] for a, kind in ARRAYS.items()}
+    data = {a: _mapped(files, a, table[a].to_pylist(), kind) if rows else [] for a, kind in ARRAYS.items()}
     shards, base = [], 0
     for i, r in enumerate(rows):
         pointers = EliasFano(r["contexts"] + 1, r["pointer_bits"], data["pointer_high"][i], data["pointer_low"][i])
@@ -166,8 +176,8 @@ def _walk(model: Model, ids: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np
     """Per level: each token's context (-1: none), and what the level says about it once it exists."""
     ends = np.cumsum(sizes) - 1
     context = np.concatenate([ids[ends[-1:]], ids[:-1]])
-    for name in model.levels:
-        found = _level(name, model.n_words).find(context, ids)
+    for files in model.levels:
+        found = _level(files, model.n_words).find(context, ids)
         yield context, found
         entry = found[0].copy()
         entry[ends] = -1  # an n-gram never reaches over the end of a text
@@ -223,14 +233,14 @@ def train(
     Words are all kept; longer n-grams are kept when seen at least ``least``
     times, and the share of the others goes to the shorter context.
     """
-    vocabulary = _share_files(_pack_words(_count_words(docs, text)), "lm-words")
-    path = os.path.join(scratch_path(docs.sparkSession, "x").rsplit("/", 1)[0], vocabulary)
-    totals = docs.sparkSession.read.parquet(path).selectExpr("length(hashes) div 8 AS v", "counts")
+    words, vocabulary = _share(_pack_words(_count_words(docs, text)), "lm-words")
+    totals = words.selectExpr("length(hashes) div 8 AS v", "counts")
     n_words, n_tokens = totals.mapInArrow(_sum_counts, "v long, n long").agg(F.sum("v"), F.sum("n")).first()
     model = Model(vocabulary, (), n_words or 0, n_tokens or 0)
     for k in range(2, order + 1):
         level = _pack_level(_count_successors(docs, text, model), model, least, discount)
-        model = Model(vocabulary, (*model.levels, _share_files(level, f"lm-level-{k}")), model.n_words, model.n_tokens)
+        _, files = _share(level, f"lm-level-{k}")
+        model = Model(vocabulary, (*model.levels, files), model.n_words, model.n_tokens)
     return model
 
 
