@@ -1,8 +1,8 @@
 """Scores of whole texts under an n-gram language model trained on the corpus.
 
-Spark counts the words, then level by level the n-grams whose beginning was
-kept in the level before, so no pass looks at n-grams that cannot be frequent
-enough. Each level is written as shards of a compact trie (``ngram_trie``) to
+Spark counts the words, then level by level the n-grams of which both shorter
+parts were kept in the level before, so no pass gathers n-grams that cannot be
+frequent enough. Each level is written as shards of a compact trie (``ngram_trie``) to
 the shared folder; Spark hands the files to the executors, whose workers map
 them into memory. A text is scored in one pass without a shuffle.
 
@@ -17,7 +17,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 from itertools import chain
 
@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspark.llm.common import map_text, read_table
-from wellspark.llm.ngram_trie import ARRAYS, EliasFano, Level, Shard, build_shard
+from wellspark.llm.ngram_trie import ARRAYS, EliasFano, Level, Shard, build_shard, count_of, share_of
 from wellspark.session import scratch_path
 
 ORDER = 3
@@ -75,6 +75,7 @@ class Model:
     levels: tuple[Files, ...]
     n_words: int
     n_tokens: int
+    discount: float
 
 
 def _share(df: DataFrame, name: str) -> tuple[DataFrame, Files]:
@@ -172,57 +173,63 @@ def _encoded(model: Model, part: pa.Array) -> tuple[np.ndarray, np.ndarray, np.n
     return ids[stream], seen[stream], sizes
 
 
-def _walk(model: Model, ids: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, tuple | None]]:
-    """Per level: each token's context (-1: none), and what the level says about it once it exists."""
+@dataclass
+class Step:
+    """One order of n-grams over a run of tokens."""
+
+    context: np.ndarray  #: entry of the n-gram before each token, or -1
+    total: np.ndarray  #: count of that n-gram
+    likely: np.ndarray  #: whether the n-gram without its first word was kept
+    found: tuple[np.ndarray, np.ndarray, np.ndarray] | None  #: what the level says, once it exists
+
+
+def _walk(model: Model, ids: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> Iterator[Step]:
+    """The orders from two to one more than the model has; an n-gram never reaches over a text's end."""
     ends = np.cumsum(sizes) - 1
-    context = np.concatenate([ids[ends[-1:]], ids[:-1]])
+    entry, total = ids, counts
+    context, before = np.roll(ids, 1), np.roll(counts, 1)  # the last token is an end token
     for files in model.levels:
         found = _level(files, model.n_words).find(context, ids)
-        yield context, found
-        entry = found[0].copy()
-        entry[ends] = -1  # an n-gram never reaches over the end of a text
-        context = np.concatenate([[-1], entry[:-1]])
-    yield context, None
+        yield Step(context, before, entry >= 0, found)
+        entry, total = found[0], count_of(found[1], before, model.discount)
+        context, before = np.roll(entry, 1), np.roll(total, 1)
+        context[np.append(0, ends[:-1] + 1)] = -1
+    yield Step(context, before, entry >= 0, None)
 
 
 def _count_successors(docs: DataFrame, text: str, model: Model) -> DataFrame:
-    """(context, word, n) of the next level; word 0 is a context's total, word w + 1 stands for word w."""
+    """(context, word, n, total) of the next level, without n-grams of which a part was seen too rarely."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        span = model.n_words + 1
         for batch in batches:
             for part in slices(batch.column(0).cast(pa.binary())):
-                ids, _, sizes = _encoded(model, part)
-                *_, (context, _) = _walk(model, ids, sizes)
-                ids, context = ids[context >= 0], context[context >= 0]
-                keys, n = np.unique(context * span + ids + 1, return_counts=True)
-                heads, total = np.unique(context, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([keys, heads * span])), pa.array(np.concatenate([n, total]))], names=["gram", "n"]
-                )
+                ids, counts, sizes = _encoded(model, part)
+                *_, step = _walk(model, ids, counts, sizes)
+                ok = (step.context >= 0) & step.likely
+                grams, first, n = np.unique(step.context[ok] * model.n_words + ids[ok], return_index=True, return_counts=True)
+                total = step.total[ok][first].astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n), pa.array(total)], names=["gram", "n", "total"])
 
-    counted = docs.select(docs[text].cast("string")).mapInArrow(run, "gram long, n long")
-    total = counted.groupBy("gram").agg(F.sum("n").alias("n"))
-    span = model.n_words + 1
-    return total.select(F.expr(f"gram div {span}").alias("context"), F.expr(f"gram % {span}").alias("word"), "n")
+    counted = docs.select(docs[text].cast("string")).mapInArrow(run, "gram long, n long, total long")
+    merged = counted.groupBy("gram").agg(F.sum("n").alias("n"), F.max("total").alias("total"))
+    words = max(1, model.n_words)
+    return merged.select(F.expr(f"gram div {words}").alias("context"), F.expr(f"gram % {words}").alias("word"), "n", "total")
 
 
-def _pack_level(counts: DataFrame, model: Model, least: int, discount: float) -> DataFrame:
+def _pack_level(counts: DataFrame, model: Model) -> DataFrame:
     """Trie shards by ranges of contexts; a context is never divided."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches)) if (batches := list(batches)) else None  # one range of contexts
-        if table is not None and len(table):
-            context, word, n = (table[c].to_numpy() for c in ("context", "word", "n"))
-            shard = build_shard(context, word, n, model.n_words, discount)
-            yield pa.RecordBatch.from_pylist([shard], schema)
+        rows = [b for b in batches if len(b)]  # one range of contexts
+        if rows:
+            columns = [c.to_numpy() for c in pa.Table.from_batches(rows).select(["context", "word", "n", "total"]).columns]
+            yield pa.RecordBatch.from_pylist([build_shard(*columns, model.n_words, model.discount)], schema)
 
     schema = pa.schema(
         [(c, pa.int64()) for c in ("first", "contexts", "entries", "pointer_bits", "word_bits")] + [(a, pa.binary()) for a in ARRAYS]
     )
     ddl = ", ".join(f"{f.name} {'binary' if f.name in ARRAYS else 'long'}" for f in schema)
-    kept = counts.where((F.col("n") >= least) | (F.col("word") == 0))
-    return kept.repartitionByRange("context").sortWithinPartitions("context", "word").mapInArrow(run, ddl)
+    return counts.repartitionByRange("context").sortWithinPartitions("context", "word").mapInArrow(run, ddl)
 
 
 def train(
@@ -236,11 +243,11 @@ def train(
     words, vocabulary = _share(_pack_words(_count_words(docs, text)), "lm-words")
     totals = words.selectExpr("length(hashes) div 8 AS v", "counts")
     n_words, n_tokens = totals.mapInArrow(_sum_counts, "v long, n long").agg(F.sum("v"), F.sum("n")).first()
-    model = Model(vocabulary, (), n_words or 0, n_tokens or 0)
+    model = Model(vocabulary, (), n_words or 0, n_tokens or 0, discount)
     for k in range(2, order + 1):
-        level = _pack_level(_count_successors(docs, text, model), model, least, discount)
-        _, files = _share(level, f"lm-level-{k}")
-        model = Model(vocabulary, (*model.levels, files), model.n_words, model.n_tokens)
+        counts = _count_successors(docs, text, model).where(F.col("n") >= least)
+        _, files = _share(_pack_level(counts, model), f"lm-level-{k}")
+        model = replace(model, levels=(*model.levels, files))
     return model
 
 
@@ -266,9 +273,10 @@ def score(docs: DataFrame, model: Model, keep: list[str], text: str = "text") ->
             ids, counts, sizes = _encoded(model, part)
             base = (counts + 1) / (model.n_tokens + model.n_words + 1)
             chance = base
-            for _, found in _walk(model, ids, sizes):
-                if found is not None:
-                    chance = found[1] + found[2] * chance
+            for step in _walk(model, ids, counts, sizes):
+                if step.found is not None:
+                    entry, code, rest = step.found
+                    chance = np.where(entry >= 0, share_of(code), 0) + rest * chance
             owner = np.repeat(np.arange(len(sizes)), sizes)
             total = lambda values: np.bincount(owner, values, len(sizes))
             parts.append((sizes, total(counts > 0).astype(np.int64), total(np.log10(base)), total(np.log10(chance))))

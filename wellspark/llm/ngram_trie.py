@@ -121,21 +121,24 @@ ARRAYS = {
 }
 
 
-def build_shard(context: np.ndarray, word: np.ndarray, n: np.ndarray, n_words: int, discount: float) -> dict:
-    """One shard of a level from rows sorted by (context, word).
+def count_of(code: np.ndarray, total: np.ndarray, discount: float) -> np.ndarray:
+    """The count behind a share: exact while counts are small, never too low."""
+    return np.minimum(np.floor(share_of(code.astype(int) - 1) * total + discount), total)
 
-    Word 0 is a context's total, word w + 1 the count of word w. A successor's
-    share is its count less the discount over the total; what the shares leave
-    of one goes to the shorter context.
+
+def build_shard(
+    context: np.ndarray, word: np.ndarray, n: np.ndarray, total: np.ndarray, n_words: int, discount: float
+) -> dict:
+    """One shard of a level from rows sorted by (context, word); ``total`` is the context's own count.
+
+    A successor's share is its count less the discount over the total; what
+    the shares leave of one goes to the shorter context.
     """
     first = int(context[0])
-    total = np.zeros(int(context[-1]) - first + 1)
-    heads = word == 0
-    total[context[heads] - first] = n[heads]
-    owner, word = context[~heads] - first, word[~heads] - 1
-    pointers = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(total)))]).astype(np.int64)
-    codes = quantise_share((n[~heads] - discount) / total[owner])
-    rest = 1 - np.bincount(owner, share_of(codes), len(total))
+    owner, contexts = context - first, int(context[-1]) - first + 1
+    pointers = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=contexts))]).astype(np.int64)
+    codes = quantise_share((n - discount) / total)
+    rest = 1 - np.bincount(owner, share_of(codes), contexts)
     span = pointers[owner + 1] - pointers[owner]
     pointer_bits, pointer_high, pointer_low = EliasFano.encode(pointers)
     word_bits, word_high, word_low = EliasFano.encode(pointers[owner] * n_words + word * span)
@@ -144,7 +147,7 @@ def build_shard(context: np.ndarray, word: np.ndarray, n: np.ndarray, n_words: i
         "shares": codes, "rest": np.clip(np.floor(rest * 65535), 1, 65535).astype(np.uint16),
     }
     return {
-        "first": first, "contexts": len(total), "entries": len(word), "pointer_bits": pointer_bits,
+        "first": first, "contexts": contexts, "entries": len(word), "pointer_bits": pointer_bits,
         "word_bits": word_bits, **{k: v.tobytes() for k, v in arrays.items()},
     }
 
@@ -168,13 +171,13 @@ class Level:
         self.firsts = np.array([s.first for s in shards], np.int64)
 
     def find(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per (context, word): the entry's number or -1, its share, and what the context leaves to a shorter one."""
+        """Per (context, word): the entry's number or -1, its share's code, and what the context leaves to a shorter one."""
         asked, which = np.unique((context + 1) * (self.n_words + 1) + word + 1, return_inverse=True)
         found = self._find(asked // (self.n_words + 1) - 1, asked % (self.n_words + 1) - 1)
         return tuple(values[which] for values in found)
 
     def _find(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        entry, share, rest = np.full(len(context), -1), np.zeros(len(context)), np.ones(len(context))
+        entry, code, rest = np.full(len(context), -1), np.zeros(len(context), np.uint8), np.ones(len(context))
         shard_of = np.searchsorted(self.firsts, context, side="right") - 1
         shard_of[context < 0] = -1
         for i, shard in enumerate(self.shards):
@@ -189,5 +192,5 @@ class Level:
             at = shard.words.find(start * self.n_words + word[rows] * span)
             hit = at >= 0
             entry[rows[hit]] = at[hit] + shard.base
-            share[rows[hit]] = share_of(shard.shares[at[hit]])
-        return entry, share, rest
+            code[rows[hit]] = shard.shares[at[hit]]
+        return entry, code, rest
