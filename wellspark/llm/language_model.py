@@ -38,7 +38,7 @@ from wellspark.session import scratch_path
 ORDER = 3
 LEAST_COUNT = 2
 DISCOUNT = 0.75
-_SLICE_BYTES = 4_000_000
+_SLICE_BYTES = 2_000_000
 
 
 # -- tokens ---------------------------------------------------------------------------------------
@@ -89,37 +89,37 @@ def _share(df: DataFrame, name: str) -> tuple[DataFrame, Files]:
     return shared, tuple(file.rsplit("/", 1)[1] for file in files)
 
 
-def _received(files: Files) -> pa.Table:
-    return pa.concat_tables([pq.read_table(SparkFiles.get(file)) for file in files])
+def _mapped(files: Files, array: str, dtype) -> tuple[np.ndarray, np.ndarray]:
+    """One column's arrays end to end, in file order, and where each but the first starts.
 
-
-def _mapped(files: Files, array: str, blobs: list[bytes], dtype) -> list[np.ndarray]:
-    """The arrays as read-only maps of one file, which the first worker of an executor writes."""
+    They are a read-only map of a file that an executor's first worker writes.
+    """
     path = f"{SparkFiles.get(files[0])}-{array}"
-    if not os.path.exists(path):
-        own = f"{path}-{uuid.uuid4().hex}"
-        with open(own, "wb") as out:
-            out.writelines(blobs)
+    own = None if os.path.exists(path) else f"{path}-{uuid.uuid4().hex}"
+    sizes: list[int] = []
+    with open(own or os.devnull, "wb") as out:
+        for file in files:  # one at a time, which bounds the memory
+            column = pq.read_table(SparkFiles.get(file), columns=[array])[array]
+            sizes += pc.binary_length(column).to_pylist()
+            if own:
+                out.writelines(value.as_buffer() for value in column)
+    if own:
         os.replace(own, path)
-    whole = np.memmap(path, dtype, "r") if sum(map(len, blobs)) else np.zeros(0, dtype)
-    return np.split(whole, np.cumsum([len(b) // np.dtype(dtype).itemsize for b in blobs])[:-1])
+    whole = np.memmap(path, dtype, "r") if sum(sizes) else np.zeros(0, dtype)
+    return whole, np.cumsum(sizes, dtype=np.int64)[:-1] // np.dtype(dtype).itemsize
 
 
 @lru_cache(maxsize=1)
 def _vocabulary(files: Files) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted word hashes and their counts."""
-    table = _received(files).sort_by("shard")
-    return tuple(
-        _mapped(files, column, [b"".join(table[column].to_pylist())], kind)[0]
-        for column, kind in (("hashes", np.uint64), ("counts", np.int64))
-    )
+    """Sorted word hashes and their counts; the files are in the order of their words."""
+    return _mapped(files, "hashes", np.uint64)[0], _mapped(files, "counts", np.int64)[0]
 
 
 @lru_cache(maxsize=ORDER)
 def _level(files: Files, n_words: int) -> Level:
-    table = _received(files).sort_by("first")
-    rows = table.drop_columns(list(ARRAYS)).to_pylist()
-    data = {a: _mapped(files, a, table[a].to_pylist(), kind) if rows else [] for a, kind in ARRAYS.items()}
+    numbers = ["first", "contexts", "entries", "pointer_bits", "word_bits"]
+    rows = [r for file in files for r in pq.read_table(SparkFiles.get(file), columns=numbers).to_pylist()]
+    data = {a: np.split(*_mapped(files, a, kind)) for a, kind in ARRAYS.items()}
     shards, base = [], 0
     for i, r in enumerate(rows):
         pointers = EliasFano(r["contexts"] + 1, r["pointer_bits"], data["pointer_high"][i], data["pointer_low"][i])
