@@ -10,6 +10,8 @@ from pyspark.sql import types as T
 
 from wellspark.session import scratch_path
 
+_ROWS = 1000
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -49,9 +51,11 @@ def map_text(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
         for batch in batches:
-            results = compute(batch.column(len(kept)).cast(pa.binary()))
-            columns = [r if isinstance(r, pa.Array) else pa.array(r, t) for r, t in zip(results, arrow, strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *columns], names=schema.names)
+            for at in range(0, len(batch), _ROWS):  # texts are long: a few at a time
+                part = batch.slice(at, _ROWS)
+                results = compute(part.column(len(kept)).cast(pa.binary()))
+                columns = [r if isinstance(r, pa.Array) else pa.array(r, t) for r, t in zip(results, arrow, strict=True)]
+                yield pa.RecordBatch.from_arrays([*part.columns[: len(kept)], *columns], names=schema.names)
 
     return source.mapInArrow(run, schema)
 

@@ -44,7 +44,7 @@ class TokenBytes(dict):
 
     _UNIT = re.compile(r"\s*[^\W\d_]+(?!\w)|\s*\S+|\s+")
     _SEPARATORS = re.compile("[\x1c-\x1f]")  # white space for Python's patterns, not for the tokenizer's
-    _MOST_UNITS = 800_000
+    _MOST_UNITS = 250_000
 
     def __init__(self, rank_file: str):
         with open(rank_file, "rb") as lines:

@@ -29,7 +29,7 @@ from wellspark.llm.common import map_text, read_table
 
 SPACE = "▁"
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
-_MOST_CACHED = 800_000
+_MOST_CACHED = 300_000
 
 codecs.register_error("wellspark-each-byte", lambda e: ("�", e.start + 1))
 

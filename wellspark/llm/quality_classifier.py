@@ -24,7 +24,7 @@ WIDTH = 8
 STRIDE = 2
 EMBED = 4
 FILTERS = 24
-_GROUP = 1024  # chunks per matrix product, which bounds memory for texts of any length
+_GROUP = 256  # chunks per matrix product, which bounds memory for texts of any length
 
 
 def chunks_of(text: bytes | None) -> np.ndarray:
