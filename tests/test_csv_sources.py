@@ -9,6 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from sheets import OIL_HEADERS
+from wellspark.schemas import REGISTRY_FIELDS
 from wellspark.plans import production as prod
 from wellspark.plans import wells as wl
 from wellspark.sources.rate_sheets import read_rate_csv
@@ -51,3 +52,15 @@ def test_registry_csv_keeps_padding_and_quotes(spark):
     assert cleaned[2].source_well_id == "001" and cleaned[2].county_name == "O'Kell" and cleaned[2].operator_name == "Acme LLC"
     assert cleaned[3].county_name is None and cleaned[3].latitude is None and cleaned[3].coord_valid is False
     assert raw.where(F.col("line_no") == 3).count() == 1
+
+
+def test_registry_columns_follow_each_header(spark, tmp_path):
+    # Made-up extracts whose columns are ordered differently; one field holds a line break.
+    for name, order in (("a", 1), ("b", -1)):
+        fields = list(REGISTRY_FIELDS)[::order]
+        record = ",".join(f'"{f}\nof {name}"' for f in fields)
+        (tmp_path / f"{name}.csv").write_text(",".join(fields) + "\n" + record + "\n")
+    rows = read_registry_csv(spark, str(tmp_path), multi_line=True).collect()
+    assert sorted(r.extract_file for r in rows) == ["a.csv", "b.csv"]
+    for r in rows:
+        assert r.line_no == 2 and all(r[f] == f"{f}\nof {r.extract_file[0]}" for f in REGISTRY_FIELDS)

@@ -108,3 +108,9 @@ def test_coordinates_and_features(spark):
     assert [r[1] for r in rows] == [True, False, False, True, True]
     assert list(rows[0][2]) == ["Point", [-78.0, 42.0]]
     assert '"latitude":null' in rows[2][3]
+
+
+def test_impossible_clock_times_are_no_dates(spark):
+    texts = ["1/2/2020 12:00:00 AM", "1/2/2020 23:59", "1/2/2020 99:99", "1/2/2020 25:61:61", "1/2/2020 13:00 PM"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", lenient_date("t").alias("d")).collect()
+    assert [r.d is not None for r in rows] == [True, True, False, False, False]

@@ -18,10 +18,8 @@ MAY, JUN, APR = dt.date(2025, 5, 1), dt.date(2025, 6, 1), dt.date(2025, 4, 1)
 def test_oil_volumes_and_failed_files(spark):
     oil, _, headers, _ = frames(spark)
     load = prod.load_crude_oil(oil, headers)
-    failed = {r.source_file: r.reason for r in load.failed_files.collect()}
-    assert set(failed) == {"oil_r4.csv", "oil_r5.csv"}
-    assert "West Virginia" in failed["oil_r4.csv"]
-    assert failed["oil_r5.csv"].startswith("unparseable Month")
+    failed = {r.source_file: (r.reason, r.state_name) for r in load.failed_files.collect()}
+    assert failed == {"oil_r4.csv": ("bad_rate", "West Virginia"), "oil_r5.csv": ("bad_month", None)}
     rows = {(r.source_file, r.line_no, r.state_name): r.oil_bbl for r in load.rows.collect()}
     assert rows[("oil_r1.csv", 2, "West Virginia")] == 41 * 1000.0 * 31
     assert rows[("oil_r1.csv", 3, "West Virginia")] == 38 * 1000.0 * 30
@@ -48,6 +46,15 @@ def test_gas_bad_cell_in_aggregate_is_ignored(spark):
     assert {r.state_name for r in load.rows.collect()} == {"West Virginia"}
 
 
+def test_only_three_texts_are_missing_rates(spark):
+    cells = ["", "NULL", "NA", " 5 ", "N/A", "nan", "None", "#N/A", "W"]
+    texts = spark.createDataFrame([(c,) for c in cells], "cell string").select("cell", F.trim("cell").alias("t"))
+    value, bad = prod._rate_cell(F.col("t"))
+    got = {r.cell: (r.v, r.b) for r in texts.select("cell", value.alias("v"), bad.alias("b")).collect()}
+    assert [got[c] for c in cells[:4]] == [(None, False)] * 3 + [(5.0, False)]
+    assert all(got[c] == (None, True) for c in cells[4:])
+
+
 def test_missing_month_column_raises(spark):
     oil, _, headers, _ = frames(spark)
     without_month = headers.where(F.col("column_name") != "Month")
@@ -58,9 +65,9 @@ def test_missing_month_column_raises(spark):
 def test_release_rejection_and_merge(spark):
     oil, gas, headers, _ = frames(spark)
     load = prod.load_production(oil, gas, headers)
-    rejected = {r.release_id: r.reason for r in load.rejected_releases.collect()}
-    assert set(rejected) == {4, 5, 6}
-    assert "repeated" in rejected[6]
+    rejected = [(r.release_id, r.side, r.reason, r.source_file) for r in load.rejected_releases.collect()]
+    assert {r[0] for r in rejected} == {4, 5, 6} and (4, "oil", "failed_file", "oil_r4.csv") in rejected
+    assert sum(r[0] == 6 for r in rejected) == load.repeated.where("release_id = 6").count() > 0
     assert {(r.release_id, r.side, r.occurrences) for r in load.repeated.collect()} >= {(6, "oil", 2)}
     rows = {(r.release_id, r.period_month, r.state_name): (r.oil_bbl, r.gas_mcf) for r in load.rows.collect()}
     assert rows[(1, MAY, "West Virginia")] == (1271000.0, 309473000.0)

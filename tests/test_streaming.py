@@ -52,3 +52,12 @@ def test_release_stream_matches_the_batch_fact(spark):
     ids = [r.prod_id for r in sink.fact().collect()]
     assert len(ids) == len(set(ids))
     assert {r.release_id for r in sink.rejected_releases().collect()} == {4, 5, 6}
+
+
+def test_streams_read_folder_tables(spark, tiny):
+    folder = tempfile.mkdtemp(prefix="wellspark-folders-")
+    for name in ("oil_rate_sheets", "gas_rate_sheets", "rate_sheet_headers", "state_seed", "well_registry"):
+        spark.read.parquet(f"{tiny}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for job in (rate_releases.stream_rate_releases_job, registry_extracts.stream_registry_extracts_job):
+        one, many = ({tuple(r) for r in job(spark, root).collect()} for root in (tiny, folder))
+        assert one == many and one

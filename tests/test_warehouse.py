@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import tempfile
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,3 +120,43 @@ def test_csv_quotes_and_empty_names(spark):
     wh.county_csv_writer(df, out)
     lines = [r.line for r in sinks.read_lines(spark, out).orderBy("line_no").collect()]
     assert lines == ["county_name,well_count", '"a,""b""",3', ",2", "plain,1"]
+
+
+def test_changed_input_is_not_resumed(spark, tiny, tmp_path):
+    base = LandedInputs.from_folder(spark, tiny)
+    folder = str(tmp_path / "registry")
+    base.well_registry.where("line_no < 200").write.parquet(folder)
+    inputs = replace(base, well_registry=spark.read.parquet(folder))
+    store = fresh_store(spark)
+    with pytest.raises(wh.LoadInterrupted):
+        wh.load_warehouse(spark, inputs, store, LOAD_TS, "delivery", stop_after="dim_county")
+    base.well_registry.where("line_no >= 200").write.mode("append").parquet(folder)
+    changed = replace(base, well_registry=spark.read.parquet(folder))
+    wh.load_warehouse(spark, changed, store, LOAD_TS, "delivery")
+    fresh = fresh_store(spark)
+    wh.load_warehouse(spark, changed, fresh, LOAD_TS, "delivery")
+    for name in ("dim_operator", "dim_well"):
+        assert sorted_rows(store.read(name)) == sorted_rows(fresh.read(name)), name
+
+
+def test_load_keeps_what_it_refused(loaded):
+    store, _ = loaded
+    tables = wh.current_tables(store)
+    failed = tables["failed_rate_files"]
+    assert failed.columns == ["product", "release_id", "source_file", "line_no", "reason", "state_name", "value"]
+    named = tables["rejected_releases"].where("reason = 'failed_file'").select("source_file")
+    assert sorted_rows(named) == sorted_rows(failed.select("source_file"))
+    assert "rejected_wells" in tables
+
+
+def test_missing_values_are_found(spark):
+    states = spark.createDataFrame([(1, None, "A"), (2, "BB", None)], "state_id long, state_code string, state_name string")
+    found = integrity.missing_values({"dim_state": states}, {"dim_state": ["state_code", "state_name"]})
+    assert sorted_rows(found) == [("dim_state", "state_code", "1"), ("dim_state", "state_name", "2")]
+
+
+def test_every_refused_key_is_named(spark):
+    keys = spark.range(1500).withColumnRenamed("id", "state_id")
+    with pytest.raises(integrity.ReferencedRowError) as refused:
+        integrity.delete_restrict_or_raise(keys, keys, [(keys, "state_id")], "state_id", "dim_state")
+    assert len(refused.value.keys) == 1500

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from wellspark.functions.text import null_if_missing, strip
 
-# A trailing clock time, with or without seconds and AM/PM, that date parsing drops.
-_TIME_SUFFIX = r"(?:[ T]+[0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?(?:\s*[AaPp][Mm])?)?"
+# A trailing clock time that date parsing drops: 24 hours, or 12 hours with AM or PM; seconds are optional.
+_MINUTES = r":[0-5][0-9](?::[0-5][0-9](?:\.[0-9]+)?)?"
+_TIME_SUFFIX = rf"(?:[ T]+(?:(?:[01]?[0-9]|2[0-3]){_MINUTES}|(?:0?[1-9]|1[0-2]){_MINUTES}\s*[AaPp][Mm]))?"
 
 # Month texts of the rate files: short or long English month name and year,
 # month-first numeric dates and ISO dates; each gated by a shape.

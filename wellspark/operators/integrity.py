@@ -93,12 +93,31 @@ def delete_restrict(parent: DataFrame, requested: DataFrame, references: list[tu
 def delete_restrict_or_raise(parent: DataFrame, requested: DataFrame, references: list[tuple[DataFrame, str]], key: str, table: str) -> DataFrame:
     """As ``delete_restrict``, but any refused request raises ``ReferencedRowError`` and nothing is deleted."""
     blocked = referenced_keys(requested.select(key).distinct(), references, key)
-    refused = [r[key] for r in blocked.limit(1000).collect()]
+    refused = [r[key] for r in blocked.collect()]
     if refused:
         raise ReferencedRowError(table, refused)
     return parent.join(requested.select(key), key, "left_anti")
 
 
+def raise_refused(table: str, key_value) -> None:
+    """The error of one refused delete request."""
+    raise ReferencedRowError(table, [key_value])
+
+
+def missing_values(tables: dict[str, DataFrame], required: dict[str, list[str]]) -> DataFrame:
+    """Rows without a required value: table_name, column_name, key_value (the row's primary key)."""
+    parts = [
+        df.where(F.col(column).isNull()).select(
+            F.lit(name).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.col(PRIMARY_KEYS[name]).cast("string").alias("key_value"),
+        )
+        for name, df in tables.items()
+        for column in required[name]
+    ]
+    return _union(parts)
+
+
 def delete_set_null(parent: DataFrame, deleted: DataFrame, child: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Delete parent rows and set the children's reference to NULL; no child row is removed.
 

@@ -8,6 +8,7 @@ shared checkpoint folder and read their output back.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ from wellspark.schemas import (
     DEFAULT_REGISTRY_STATE,
     PRODUCTS,
     UNIQUE_KEYS,
+    WAREHOUSE_TABLES,
     WELLS_SNAPSHOT_COLUMNS,
     create_star_schema,
     empty_table,
@@ -38,6 +40,8 @@ from wellspark.sources.registry import missing_registry_fields, scan_registry
 from wellspark.sources.store import TableStore
 from wellspark.sources.tables import LandedInputs, read_table
 
+log = logging.getLogger(__name__)
+
 # The load time stamped on fact rows by jobs that do not take one.
 DEFAULT_LOAD_TS = "2026-02-01 00:00:00"
 
@@ -145,6 +149,31 @@ def scan_workbooks_job(spark: SparkSession, root: str) -> DataFrame:
     return scan.cells
 
 
+def unreadable_workbooks_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every rate workbook that cannot be opened, with the error."""
+    from wellspark.sources.workbooks import unreadable_workbooks
+
+    return unreadable_workbooks(read_table(spark, root, "rate_workbooks"))
+
+
+def _load_report(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
+    """A report written as a table of its own and read back."""
+    path = scratch_path(spark, name)
+    sinks.write_parquet(report, path)
+    return spark.read.parquet(path)
+
+
+def failed_rate_files_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every rate file that failed to load, with its first failing line and the reason."""
+    oil, gas = (_series(spark, root, product).failed_files for product in ("crude_oil", "natural_gas"))
+    return _load_report(spark, oil.unionByName(gas), "failed-rate-files")
+
+
+def rejected_releases_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every reason for which a production load rejects a release."""
+    return _load_report(spark, _production(spark, root).rejected_releases, "rejected-releases")
+
+
 def scan_parquet_job(spark: SparkSession, root: str) -> DataFrame:
     """The wells snapshot written as Parquet and read back."""
     path = scratch_path(spark, "wells-snapshot")
@@ -689,21 +718,11 @@ def warehouse_integrity_audit_job(spark: SparkSession, root: str) -> DataFrame:
     )
     _, bad_wells = wl.check_constraints(tables["dim_well"])
     ranges = bad_wells.select(F.lit("dim_well").alias("table_name"), F.col("reason").alias("rule"), F.col("source_well_id").alias("key_value"))
-    required = []
-    for name, df in tables.items():
-        for field in df.schema.fields:
-            if not field.nullable:
-                required.append(
-                    df.where(F.col(field.name).isNull()).select(
-                        F.lit(name).alias("table_name"),
-                        F.lit(f"required {field.name}").alias("rule"),
-                        F.col(integrity.PRIMARY_KEYS[name]).cast("string").alias("key_value"),
-                    )
-                )
-    out = unique.unionByName(foreign).unionByName(ranges)
-    for part in required:
-        out = out.unionByName(part)
-    return out.distinct()
+    declared = {name: [f.name for f in WAREHOUSE_TABLES[name].fields if not f.nullable] for name in tables}
+    required = integrity.missing_values(tables, declared).select(
+        "table_name", F.concat(F.lit("required "), F.col("column_name")).alias("rule"), "key_value"
+    )
+    return unique.unionByName(foreign).unionByName(ranges).unionByName(required).distinct()
 
 
 def delete_restrict_job(spark: SparkSession, root: str) -> DataFrame:
@@ -711,6 +730,12 @@ def delete_restrict_job(spark: SparkSession, root: str) -> DataFrame:
     t = _warehouse_and_snapshot(spark, root)
     refs = [(t["dim_county"], "state_id"), (t["dim_well"], "state_id"), (t["fact_state_production_monthly"], "state_id")]
     _, outcome = integrity.delete_restrict(t["dim_state"], t["dim_state"].select("state_id"), refs, "state_id")
+    outcome = reliable_checkpoint(outcome)
+    for row in outcome.where("NOT deleted").collect():  # at most one request per state
+        try:
+            integrity.raise_refused("dim_state", row.state_id)
+        except integrity.ReferencedRowError as error:
+            log.warning("%s", error)
     return outcome.join(t["dim_state"].select("state_id", "state_code"), "state_id").select("state_code", "deleted")
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from wellspark.functions.dates import month_start, prepare_month, rate_to_monthly_volume
 from wellspark.functions.numbers import is_decimal_text
-from wellspark.functions.text import null_if_missing, strip
+from wellspark.functions.text import strip
 from wellspark.operators.dimensions import merge_fact
 from wellspark.schemas import PRODUCTS, SOURCE_NAME
 from wellspark.sources.rate_sheets import SheetLayout, require_month, sheet_layout
@@ -41,7 +41,7 @@ class SeriesLoad:
     """The result of loading one product: long rows of good files and the failed files."""
 
     rows: DataFrame  # release_id, source_file, line_no, row_id, published_at, period_month, state_name, <rate>, <measure>
-    failed_files: DataFrame  # release_id, source_file, line_no, reason
+    failed_files: DataFrame  # product, release_id, source_file, line_no, reason, state_name, value
     measure: str
     rate: str
 
@@ -49,9 +49,13 @@ class SeriesLoad:
         return self.rows.select("release_id", "source_file", "line_no", "period_month", "state_name", self.measure)
 
 
+#: What a rate cell may hold instead of a number, once stripped.
+MISSING_RATES = ("", "NULL", "NA")
+
+
 def _rate_cell(text: Column) -> tuple[Column, Column]:
-    """(value, is_bad) for one stripped rate cell: missing tokens give NULL, other non-numbers are bad."""
-    missing = null_if_missing(text).isNull()
+    """(value, is_bad) for one stripped rate cell: a missing one gives NULL, other non-numbers are bad."""
+    missing = text.isNull() | text.isin(*MISSING_RATES)
     value = F.when(~missing & is_decimal_text(text), text.cast("double"))
     bad = ~missing & ~is_decimal_text(text)
     return value, bad
@@ -69,11 +73,16 @@ def sheet_cells(sheets: DataFrame, headers: DataFrame, product: str, include_sta
     kept = layout.kept_areas(include_states)
     base = sheets.select(*_LINE_COLUMNS, F.col(layout.month_column).alias("Month"), *[a.column_name for a in kept])
     if not kept:
-        return base.select(*_LINE_COLUMNS, "Month", F.lit(None).cast("string").alias("state_name"),
-                           F.lit(None).cast("string").alias("cell")).where(F.lit(False))
+        return base.select(*_LINE_COLUMNS, "Month", F.lit(None).cast("string").alias("area"),
+                           F.lit(None).cast("string").alias("state_name"), F.lit(None).cast("string").alias("cell")).where(F.lit(False))
     label_of = F.create_map(*[x for a in kept for x in (F.lit(a.column_name), F.lit(a.state_name))])
     long = base.unpivot([*_LINE_COLUMNS, "Month"], [a.column_name for a in kept], "_ws_column", "cell")
-    return long.select(*_LINE_COLUMNS, "Month", label_of[F.col("_ws_column")].alias("state_name"), "cell")
+    return long.select(*_LINE_COLUMNS, "Month", F.col("_ws_column").alias("area"),
+                       label_of[F.col("_ws_column")].alias("state_name"), "cell")
+
+
+def _fault(reason: str, state_name: Column, value: Column) -> Column:
+    return F.struct(F.lit(reason).alias("reason"), state_name.alias("state_name"), value.alias("value"))
 
 
 def load_cells(cells: DataFrame, product: str) -> SeriesLoad:
@@ -86,7 +95,7 @@ def load_cells(cells: DataFrame, product: str) -> SeriesLoad:
     spec = PRODUCTS[product]
     measure, rate = spec["measure"], spec["rate"]
     prepared = cells.select(
-        *_LINE_COLUMNS, "Month", "state_name", "cell",
+        *_LINE_COLUMNS, "Month", "area", "state_name", "cell",
         prepare_month("Month").alias("_ws_month"), strip("cell").alias("_ws_cell"),
     )
     period = month_start("_ws_month", prepared=True)
@@ -96,18 +105,19 @@ def load_cells(cells: DataFrame, product: str) -> SeriesLoad:
         period.alias("period_month"),
         "state_name",
         value.alias(rate),
-        F.coalesce(
-            F.when(period.isNull(), F.concat(F.lit("unparseable Month: "), F.coalesce(F.col("Month"), F.lit("NULL")))),
-            F.when(bad, F.concat(F.lit("non-numeric rate for "), F.col("state_name"), F.lit(": "), F.col("cell"))),
-        ).alias("_ws_reason"),
+        F.when(period.isNull(), _fault("bad_month", F.lit(None).cast("string"), F.col("Month")))
+        .when(bad, _fault("bad_rate", F.col("state_name"), F.col("cell")))
+        .alias("_ws_fault"),
+        "area",
     )
-    first_failure = F.min(F.when(F.col("_ws_reason").isNotNull(), F.struct("line_no", "_ws_reason")))
+    first_failure = F.min(F.when(F.col("_ws_fault").isNotNull(), F.struct("line_no", "row_id", "area", "_ws_fault")))
     file_status = parsed.groupBy("release_id", "source_file").agg(first_failure.alias("_ws_fail"))
     failed_files = file_status.where(F.col("_ws_fail").isNotNull()).select(
+        F.lit(product).alias("product"),
         "release_id",
         "source_file",
         F.col("_ws_fail.line_no").alias("line_no"),
-        F.col("_ws_fail._ws_reason").alias("reason"),
+        "_ws_fail._ws_fault.*",
     )
     good = parsed.join(failed_files.select("source_file"), "source_file", "left_anti")
     rows = good.select(
@@ -154,7 +164,7 @@ class ProductionLoad:
     """Merged production of accepted releases, with what was rejected and why."""
 
     rows: DataFrame  # release_id, published_at, period_month, state_name, oil_bbl, gas_mcf
-    rejected_releases: DataFrame  # release_id, reason
+    rejected_releases: DataFrame  # one row per reason: release_id, side, reason, source_file, period_month, state_name, occurrences
     repeated: DataFrame
     oil: SeriesLoad
     gas: SeriesLoad
@@ -185,21 +195,32 @@ def load_production(oil_sheets: DataFrame, gas_sheets: DataFrame, headers: DataF
 
 
 def merge_releases(oil: SeriesLoad, gas: SeriesLoad) -> ProductionLoad:
-    """Reject releases with a failed file or a repeated (month, area); merge the rest."""
-    repeated = repeated_keys(oil, gas)
-    by_file = oil.failed_files.select("release_id", F.concat(F.lit("failed file "), F.col("source_file"), F.lit(": "), F.col("reason")).alias("reason")).unionByName(
-        gas.failed_files.select("release_id", F.concat(F.lit("failed file "), F.col("source_file"), F.lit(": "), F.col("reason")).alias("reason"))
+    """Reject releases with a failed file or a repeated (month, area); merge the rest.
+
+    Both sides are stacked and grouped once. The groups hold the merged
+    values, and their counts show which keys a side repeats.
+    """
+    keys = ["release_id", "period_month", "state_name"]
+    none = F.lit(None).cast("double")
+    sides = oil.rows.select(*keys, "published_at", "oil_bbl", none.alias("gas_mcf"), F.lit(1).alias("oil"), F.lit(0).alias("gas"))
+    sides = sides.unionByName(
+        gas.rows.select(*keys, "published_at", none.alias("oil_bbl"), "gas_mcf", F.lit(0).alias("oil"), F.lit(1).alias("gas"))
     )
-    by_key = repeated.select(
-        "release_id",
-        F.concat(
-            F.lit("repeated "), F.col("side"), F.lit(" key "), F.col("period_month").cast("string"), F.lit(" "), F.col("state_name")
-        ).alias("reason"),
+    merged = sides.groupBy(*keys).agg(
+        *[F.max(c).alias(c) for c in ("published_at", "oil_bbl", "gas_mcf")], *[F.sum(c).alias(c) for c in ("oil", "gas")]
+    )
+    repeated = (
+        merged.where("oil > 1 OR gas > 1")
+        .select("*", F.expr("stack(2, 'oil', oil, 'gas', gas) AS (side, occurrences)"))
+        .where("occurrences > 1")
+        .select("release_id", "side", "period_month", "state_name", "occurrences")
+    )
+    failed = oil.failed_files.withColumn("side", F.lit("oil")).unionByName(gas.failed_files.withColumn("side", F.lit("gas")))
+    rejected = failed.select("release_id", "side", F.lit("failed_file").alias("reason"), "source_file").unionByName(
+        repeated.withColumn("reason", F.lit("repeated_key")), allowMissingColumns=True
     )
-    rejected = by_file.unionByName(by_key).groupBy("release_id").agg(F.min("reason").alias("reason"))
-    accepted_oil = oil.rows.join(rejected.select("release_id"), "release_id", "left_anti")
-    accepted_gas = gas.rows.join(rejected.select("release_id"), "release_id", "left_anti")
-    rows = merge_series(accepted_oil, accepted_gas)
+    accepted = merged.join(rejected.select("release_id").distinct(), "release_id", "left_anti")
+    rows = accepted.select("release_id", "published_at", "period_month", "state_name", "oil_bbl", "gas_mcf")
     return ProductionLoad(rows=rows, rejected_releases=rejected, repeated=repeated, oil=oil, gas=gas)
 
 

@@ -78,7 +78,7 @@ class LoadResult:
 
 
 def run_key_for(source_key: str, load_ts: str, registry_state: str, previous_seq: int | None) -> str:
-    """A repeatable identity of one load: same input, time and starting version give the same key."""
+    """A repeatable identity of one load: same input files, time and starting version give the same key."""
     text = f"{source_key}|{load_ts}|{registry_state}|{previous_seq}"
     return hashlib.sha256(text.encode()).hexdigest()[:20]
 
@@ -101,7 +101,7 @@ def load_warehouse(
                 path, fmt = current["tables"][name]
                 previous[name] = store.read_path(path, fmt)
     previous = create_star_schema(spark, previous)
-    run_key = run_key_for(source_key, load_ts, registry_state, current["seq"] if current else None)
+    run_key = run_key_for(f"{source_key}|{inputs.fingerprint()}", load_ts, registry_state, current["seq"] if current else None)
     finished = store.finished(run_key)
     written: dict[str, tuple[str, str]] = {}
 
@@ -118,6 +118,8 @@ def load_warehouse(
 
     dim_state = step("dim_state", lambda: seed_states(previous["dim_state"], inputs.state_seed))
     production = prod.load_production(inputs.oil_rate_sheets, inputs.gas_rate_sheets, inputs.rate_sheet_headers)
+    step("failed_rate_files", lambda: production.oil.failed_files.unionByName(production.gas.failed_files))
+    step("rejected_releases", lambda: production.rejected_releases)
     # The merged production feeds the fact, the snapshot and the label warning: materialise it once.
     production.rows = reliable_checkpoint(production.rows)
     labels = prod.warn_unmapped(prod.unmapped_labels(production.rows, dim_state))
@@ -134,6 +136,7 @@ def load_warehouse(
     dim_status = step("dim_well_status", lambda: wl.extend_status_dim(previous["dim_well_status"], cleaned))
     dim_county = step("dim_county", lambda: wl.extend_county_dim(previous["dim_county"], cleaned, state_id))
     resolved = wl.resolve_foreign_keys(cleaned, dim_operator, dim_status, dim_county, state_id)
+    step("rejected_wells", lambda: wl.check_constraints(wl.filter_natural_key(cleaned))[1])
     step("dim_well", lambda: wl.insert_wells_first_wins(previous["dim_well"], resolved))
     snapshot = step("wells_snapshot", lambda: wl.wells_snapshot(resolved))
     step("wells_by_county", lambda: wells_county_counts(snapshot), fmt="csv", writer=county_csv_writer)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,24 +53,46 @@ def scan_registry(registry: DataFrame) -> DataFrame:
     return ordered.select("row_ord", *LINE_KEY, *REGISTRY_FIELDS)
 
 
-def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
+def _headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The header lines of the files under ``path``, each with the files that start with it."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"), "value"
+    )
+    first = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    files: dict[str, list[str]] = {}
+    for row in first.collect():  # one short row per file
+        files.setdefault(row.header, []).append(row.file)
+    return files
+
+
+def read_registry_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read delivered registry CSV extracts into the landed layout, every field as text.
 
-    Padding is kept (the cleaner strips it), doubled quotes are read as one
-    quote, and each file's lines are numbered from 2 (the header is line 1).
-    The extract time is the file's modification time.
+    Columns are matched by name, so files may order them differently. Padding
+    is kept (the cleaner strips it), doubled quotes are read as one quote, and
+    each file's records are numbered from 2 (the header is line 1). With
+    ``multi_line`` quoted fields may hold line breaks; such files cannot be
+    split among tasks. The extract time is the file's modification time.
     """
-    raw = (
+    reader = (
         spark.read.option("header", "true")
         .option("escape", '"')
+        .option("multiLine", str(multi_line).lower())
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("inferSchema", "false")
-        .csv(path)
     )
-    require_registry_fields(raw, path)
+    parts = []
+    for files in _headers(spark, path).values():
+        part = reader.csv(files)
+        require_registry_fields(part, path)
+        parts.append(part.select("*", "_metadata"))
+    if not parts:
+        raise MissingColumnsError(path, list(REGISTRY_FIELDS))
+    raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    names = [c for c in raw.columns if c != "_metadata"]
     tagged = raw.select(
-        "*",
+        *names,
         F.col("_metadata.file_name").alias("extract_file"),
         F.col("_metadata.file_modification_time").alias("extracted_at"),
         F.monotonically_increasing_id().alias("_ws_order"),
@@ -79,5 +103,5 @@ def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
         "extract_file",
         "extracted_at",
         (F.col("_ws_seq") - F.col("_ws_first") + 2).alias("line_no"),
-        *[c for c in raw.columns],
+        *names,
     )

@@ -147,9 +147,15 @@ def scan_workbooks(workbooks: DataFrame) -> WorkbookScan:
     return WorkbookScan(cells=out, unreadable=unreadable)
 
 
-def report_unreadable(scan: WorkbookScan, limit: int = 50) -> list[str]:
-    """Log the workbooks that could not be opened (names of the first ``limit``) and return them."""
-    bad = [f"{r.file_name}: {r.error}" for r in scan.unreadable.limit(limit).collect()]
+def unreadable_workbooks(workbooks: DataFrame) -> DataFrame:
+    """Every workbook that cannot be opened: file_name, product, published_at and the error."""
+    bad = scan_workbooks(workbooks).unreadable.select("file_name", "error")
+    return workbooks.join(bad, "file_name").select("file_name", "product", "published_at", "error")
+
+
+def report_unreadable(scan: WorkbookScan) -> int:
+    """Log how many workbooks could not be opened and return the number; ``scan.unreadable`` lists them."""
+    bad = scan.unreadable.count()
     if bad:
-        log.warning("rate workbooks that cannot be opened: %s", bad)
+        log.warning("%d rate workbooks cannot be opened", bad)
     return bad

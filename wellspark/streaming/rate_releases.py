@@ -29,7 +29,7 @@ from wellspark.plans import production as prod
 from wellspark.schemas import PRODUCTS, SOURCE_NAME
 from wellspark.session import scratch_path
 from wellspark.sources.rate_sheets import sheet_layout
-from wellspark.sources.tables import read_table
+from wellspark.sources.tables import landing_place, read_table
 
 _CELL_KEY = ["product", "row_id", "state_name"]
 
@@ -71,7 +71,7 @@ class ReleaseStream:
         keyed.select("release_id", "published_at", "state_id", "state_name", "period_month", "oil_bbl", "gas_mcf", tag) \
             .write.mode("append").parquet(self.path("releases"))
         affected.select("release_id", tag).write.mode("append").parquet(self.path("release_versions"))
-        production.rejected_releases.select("release_id", "reason", tag).write.mode("append").parquet(self.path("rejected"))
+        production.rejected_releases.select("*", tag).write.mode("append").parquet(self.path("rejected"))
         self._extend_ids(keyed, batch_id)
 
     def _extend_ids(self, keyed: DataFrame, batch_id: int) -> None:
@@ -94,12 +94,12 @@ class ReleaseStream:
         return rows.join(versions, ["release_id", "batch_id"])
 
     def rejected_releases(self) -> DataFrame:
-        """Releases whose latest evaluation rejected them, with the reason."""
+        """Releases whose latest evaluation rejected them, one row per reason."""
         versions = self.spark.read.parquet(self.path("release_versions")).groupBy("release_id").agg(
             F.max("batch_id").alias("batch_id")
         )
-        rejected = self.spark.read.parquet(self.path("rejected")).dropDuplicates(["release_id", "batch_id"])
-        return rejected.join(versions, ["release_id", "batch_id"]).select("release_id", "reason")
+        rejected = self.spark.read.parquet(self.path("rejected")).distinct()
+        return rejected.join(versions, ["release_id", "batch_id"]).drop("batch_id")
 
     def fact(self) -> DataFrame:
         """The current fact: last accepted release per (state, month), with its stable id."""
@@ -111,16 +111,19 @@ class ReleaseStream:
 
 
 def start(spark: SparkSession, sources: dict[str, tuple[str, str | None]], headers: DataFrame, dim_state: DataFrame,
-          state: str, checkpoint: str, available_now: bool = True) -> tuple[StreamingQuery, ReleaseStream]:
+          state: str, checkpoint: str, available_now: bool = True, files_per_batch: int | None = None) -> tuple[StreamingQuery, ReleaseStream]:
     """Start the release stream.
 
     ``sources`` maps each product to (folder where its sheet files land,
-    optional file-name pattern within it).
+    optional file-name pattern within it). ``files_per_batch`` limits the new
+    files of one table that a batch takes; by default it takes all there are.
     """
     streams = []
     for product in PRODUCTS:
         folder, pattern = sources[product]
-        reader = spark.readStream.option("maxFilesPerTrigger", 1)
+        reader = spark.readStream
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if pattern:
             reader = reader.option("pathGlobFilter", pattern)
         schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema if pattern else spark.read.parquet(folder).schema
@@ -139,7 +142,7 @@ def stream_rate_releases_job(spark: SparkSession, root: str) -> DataFrame:
     headers = read_table(spark, root, "rate_sheet_headers")
     dim_state = prod.seed_dimension(read_table(spark, root, "state_seed"))
     base = scratch_path(spark, "release-stream")
-    sources = {product: (root, f"{spec['table']}.parquet") for product, spec in PRODUCTS.items()}
+    sources = {product: landing_place(spark, root, spec["table"]) for product, spec in PRODUCTS.items()}
     query, sink = start(spark, sources, headers, dim_state, f"{base}/state", f"{base}/checkpoint")
     query.awaitTermination()
     return sink.fact().select("state_id", "period_month", "oil_bbl", "gas_mcf", "source")

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wellspark.plans import wells as wl
 from wellspark.schemas import DEFAULT_REGISTRY_STATE
 from wellspark.session import scratch_path
+from wellspark.sources.tables import landing_place
 
 WELL_VALUES = [
     "well_name",
@@ -47,12 +48,15 @@ def first_valid_lines(lines: DataFrame, registry_state: str = DEFAULT_REGISTRY_S
 
 def start(spark: SparkSession, source: str, schema, output: str, checkpoint: str,
           registry_state: str = DEFAULT_REGISTRY_STATE, available_now: bool = True,
-          file_pattern: str | None = None) -> StreamingQuery:
+          file_pattern: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
     """Start the stream over the Parquet files landing in the folder ``source``.
 
-    ``file_pattern`` restricts the stream to matching file names.
+    ``file_pattern`` restricts the stream to matching file names;
+    ``files_per_batch`` limits the new files that a batch takes (default: all).
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     lines = reader.parquet(source)
@@ -92,6 +96,7 @@ def stream_registry_extracts_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream the registry table through the well-dimension stream and return the result."""
     schema = spark.read.parquet(f"{root.rstrip('/')}/well_registry.parquet").schema
     base = scratch_path(spark, "registry-stream")
-    query = start(spark, root, schema, f"{base}/wells", f"{base}/checkpoint", file_pattern="well_registry.parquet")
+    folder, pattern = landing_place(spark, root, "well_registry")
+    query = start(spark, folder, schema, f"{base}/wells", f"{base}/checkpoint", file_pattern=pattern)
     query.awaitTermination()
     return current_wells(spark, f"{base}/wells")
