@@ -90,8 +90,15 @@ def _registry_state_id(spark: SparkSession, root: str, registry_state: str = DEF
     return wl.require_state(_dim_state(spark, root), registry_state)
 
 
-def _dimensions(spark: SparkSession, root: str, registry_state: str = DEFAULT_REGISTRY_STATE) -> dict[str, DataFrame]:
-    """Registry dimensions and wells built from empty tables (not written)."""
+def _dim_county(spark: SparkSession, root: str, state_id: int) -> DataFrame:
+    """The county dimension alone, built from an empty table."""
+    return wl.extend_county_dim(empty_table(spark, "dim_county"), _cleaned(spark, root), state_id)
+
+
+def _dimensions(
+    spark: SparkSession, root: str, registry_state: str = DEFAULT_REGISTRY_STATE, wells: bool = True
+) -> dict[str, DataFrame]:
+    """Registry dimensions built from empty tables (not written), and the well dimension if ``wells``."""
     cleaned = _cleaned_once(spark, root, registry_state)
     state_id = _registry_state_id(spark, root, registry_state)
     tables = create_star_schema(spark)
@@ -99,7 +106,7 @@ def _dimensions(spark: SparkSession, root: str, registry_state: str = DEFAULT_RE
     dim_status = wl.extend_status_dim(tables["dim_well_status"], cleaned)
     dim_county = wl.extend_county_dim(tables["dim_county"], cleaned, state_id)
     resolved = wl.resolve_foreign_keys(cleaned, dim_operator, dim_status, dim_county, state_id)
-    dim_well = wl.insert_wells_first_wins(tables["dim_well"], resolved)
+    dim_well = wl.insert_wells_first_wins(tables["dim_well"], resolved) if wells else None
     return {
         "cleaned": cleaned,
         "resolved": resolved,
@@ -112,7 +119,7 @@ def _dimensions(spark: SparkSession, root: str, registry_state: str = DEFAULT_RE
 
 
 def _snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return wl.wells_snapshot(_dimensions(spark, root)["resolved"])
+    return wl.wells_snapshot(_dimensions(spark, root, wells=False)["resolved"])
 
 
 def _keyed(spark: SparkSession, root: str) -> DataFrame:
@@ -183,8 +190,8 @@ def scan_parquet_job(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_table_job(spark: SparkSession, root: str) -> DataFrame:
     """County names and ids of the registry state's counties in the county dimension."""
-    d = _dimensions(spark, root)
-    return d["dim_county"].where(F.col("state_id") == F.lit(d["state_id"])).select("county_name", "county_id")
+    state_id = _registry_state_id(spark, root)
+    return _dim_county(spark, root, state_id).where(F.col("state_id") == state_id).select("county_name", "county_id")
 
 
 def seed_states_job(spark: SparkSession, root: str) -> DataFrame:
@@ -616,7 +623,7 @@ def extend_status_dim_job(spark: SparkSession, root: str) -> DataFrame:
 
 def extend_county_dim_job(spark: SparkSession, root: str) -> DataFrame:
     """The county dimension of the registry state built from the registry."""
-    return _dimensions(spark, root)["dim_county"]
+    return _dim_county(spark, root, _registry_state_id(spark, root))
 
 
 def assign_surrogate_keys_job(spark: SparkSession, root: str) -> DataFrame:
@@ -630,7 +637,7 @@ def assign_surrogate_keys_job(spark: SparkSession, root: str) -> DataFrame:
 
 def resolve_foreign_keys_job(spark: SparkSession, root: str) -> DataFrame:
     """Operator, status and county ids of every cleaned registry line."""
-    return _dimensions(spark, root)["resolved"].select("extract_file", "line_no", "operator_id", "status_id", "county_id")
+    return _dimensions(spark, root, wells=False)["resolved"].select("extract_file", "line_no", "operator_id", "status_id", "county_id")
 
 
 def insert_wells_first_wins_job(spark: SparkSession, root: str) -> DataFrame:
