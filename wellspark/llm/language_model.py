@@ -75,6 +75,7 @@ class Model:
     levels: tuple[Files, ...]
     n_words: int
     n_tokens: int
+    least: int
     discount: float
 
 
@@ -112,7 +113,8 @@ def _mapped(files: Files, array: str, dtype) -> tuple[np.ndarray, np.ndarray]:
 @lru_cache(maxsize=1)
 def _vocabulary(files: Files) -> tuple[np.ndarray, np.ndarray]:
     """Sorted word hashes and their counts; the files are in the order of their words."""
-    return _mapped(files, "hashes", np.uint64)[0], _mapped(files, "counts", np.int64)[0]
+    table = pa.concat_tables([pq.read_table(SparkFiles.get(file)) for file in files])
+    return table["word"].to_numpy().view(np.uint64), table["n"].to_numpy()
 
 
 @lru_cache(maxsize=ORDER)
@@ -144,24 +146,6 @@ def _count_words(docs: DataFrame, text: str) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _pack_words(counts: DataFrame) -> DataFrame:
-    """Word hashes in unsigned order, packed by range: (shard, hashes, counts)."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                words = batch.column("word").to_numpy().view(np.uint64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([int(words[0] >> np.uint64(1))]), pa.array([words.tobytes()], pa.binary()),
-                     pa.array([batch.column("n").to_numpy().tobytes()], pa.binary())],
-                    names=["shard", "hashes", "counts"],
-                )
-
-    order = F.shiftrightunsigned("word", 1), F.col("word")
-    ranged = counts.repartitionByRange(*order).sortWithinPartitions(*order).select("word", "n")
-    return ranged.mapInArrow(run, "shard long, hashes binary, counts binary")
-
-
 def _encoded(model: Model, part: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(word ids or -1, their counts, tokens per text) of some texts."""
     known, counts = _vocabulary(model.vocabulary)
@@ -179,22 +163,23 @@ class Step:
 
     context: np.ndarray  #: entry of the n-gram before each token, or -1
     total: np.ndarray  #: count of that n-gram
-    likely: np.ndarray  #: whether the n-gram without its first word was kept
+    likely: np.ndarray  #: whether what the n-gram is made of was seen often enough
     found: tuple[np.ndarray, np.ndarray, np.ndarray] | None  #: what the level says, once it exists
 
 
 def _walk(model: Model, ids: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> Iterator[Step]:
     """The orders from two to one more than the model has; an n-gram never reaches over a text's end."""
     ends = np.cumsum(sizes) - 1
-    entry, total = ids, counts
     context, before = np.roll(ids, 1), np.roll(counts, 1)  # the last token is an end token
+    likely = (counts >= model.least) & (before >= model.least)
     for files in model.levels:
         found = _level(files, model.n_words).find(context, ids)
-        yield Step(context, before, entry >= 0, found)
+        yield Step(context, before, likely, found)
         entry, total = found[0], count_of(found[1], before, model.discount)
         context, before = np.roll(entry, 1), np.roll(total, 1)
         context[np.append(0, ends[:-1] + 1)] = -1
-    yield Step(context, before, entry >= 0, None)
+        likely = entry >= 0
+    yield Step(context, before, likely, None)
 
 
 def _count_successors(docs: DataFrame, text: str, model: Model) -> DataFrame:
@@ -240,10 +225,11 @@ def train(
     Words are all kept; longer n-grams are kept when seen at least ``least``
     times, and the share of the others goes to the shorter context.
     """
-    words, vocabulary = _share(_pack_words(_count_words(docs, text)), "lm-words")
-    totals = words.selectExpr("length(hashes) div 8 AS v", "counts")
-    n_words, n_tokens = totals.mapInArrow(_sum_counts, "v long, n long").agg(F.sum("v"), F.sum("n")).first()
-    model = Model(vocabulary, (), n_words or 0, n_tokens or 0, discount)
+    order_by = F.shiftrightunsigned("word", 1), F.col("word")  # hashes are unsigned
+    counts = _count_words(docs, text).repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    words, vocabulary = _share(counts, "lm-words")
+    n_words, n_tokens = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    model = Model(vocabulary, (), n_words, n_tokens, least, discount)
     for k in range(2, order + 1):
         counts = _count_successors(docs, text, model).where(F.col("n") >= least)
         _, files = _share(_pack_level(counts, model), f"lm-level-{k}")
@@ -251,12 +237,6 @@ def train(
     return model
 
 
-def _sum_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        n = [int(np.frombuffer(c, np.int64).sum()) for c in batch.column("counts").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("v"), pa.array(n, pa.int64())], names=["v", "n"])
-
-
 # -- scoring --------------------------------------------------------------------------------------
 
 def score(docs: DataFrame, model: Model, keep: list[str], text: str = "text") -> DataFrame:
