@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import math
 import string
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspark.llm.common import read_table, written
@@ -44,17 +45,24 @@ def directory(slots: DataFrame, capacity: int = CAPACITY) -> tuple[DataFrame, in
     """Local depth of each directory entry, and the number of bits that address one.
 
     ``slots`` has one row per distinct hash. The directory starts with enough
-    entries for an even load; where a bucket holds more than ``capacity``
-    slots, its depth grows by one bit at a time, up to the directory's own.
+    entries for an even load. While a bucket holds more than ``capacity``
+    slots, its part of the directory doubles, up to ``_DOUBLINGS`` times;
+    hashes are spread evenly, so few buckets need more than one.
     """
     first = max(1, math.ceil(math.log2(max(1, slots.count()) / capacity)))
     last = min(62, first + _DOUBLINGS)
-    entries = slots.groupBy(_leading(last).alias("entry")).agg(F.count(F.lit(1)).alias("load"))
-    depth = F.lit(last)
-    for bits in range(last - 1, first - 1, -1):  # the smallest depth that fits wins
-        bucket = Window.partitionBy(F.shiftrightunsigned("entry", last - first), F.shiftrightunsigned("entry", last - bits))
-        depth = F.when(F.sum("load").over(bucket) <= capacity, F.lit(bits)).otherwise(depth)
-    return entries.select("entry", depth.alias("depth")), last
+    left = written(slots.groupBy(_leading(last).alias("entry")).agg(F.count(F.lit(1)).alias("load")), "directory")
+    done = []
+    for bits in range(first, last + 1):
+        bucket = F.shiftrightunsigned("entry", last - bits).alias("bucket")
+        full = left.groupBy(bucket).agg(F.sum("load").alias("load")).where(F.col("load") > capacity).select("bucket")
+        split = written(left.select("*", bucket).join(full, "bucket", "left_semi").select("entry", "load"), "directory")
+        if bits == last or split.isEmpty():
+            done.append(left.select("entry", F.lit(bits).alias("depth")))
+            break
+        done.append(left.join(split, "entry", "left_anti").select("entry", F.lit(bits).alias("depth")))
+        left = split
+    return reduce(DataFrame.unionByName, done), last
 
 
 def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY) -> DataFrame:
