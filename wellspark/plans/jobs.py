@@ -20,6 +20,7 @@ from wellspark.functions.numbers import lenient_double
 from wellspark.functions.text import clean_county, clean_text, null_if_missing
 from wellspark.operators import integrity
 from wellspark.operators.keys import number_within_groups
+from wellspark.plans import deliveries, history
 from wellspark.plans import production as prod
 from wellspark.plans import reports as rep
 from wellspark.plans import warehouse as wh
@@ -34,7 +35,7 @@ from wellspark.schemas import (
     empty_table,
 )
 from wellspark.session import reliable_checkpoint, scratch_path
-from wellspark.sources import sinks
+from wellspark.sources import sinks, workbooks
 from wellspark.sources.rate_sheets import header_table, scan_wide_cells, sheet_layout, unpivot_series
 from wellspark.sources.registry import missing_registry_fields, scan_registry
 from wellspark.sources.store import TableStore
@@ -149,43 +150,49 @@ def scan_registry_csv_job(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_workbooks_job(spark: SparkSession, root: str) -> DataFrame:
     """First sheet of every rate workbook as long cells (month, header, value, text)."""
-    from wellspark.sources.workbooks import report_unreadable, scan_workbooks
-
-    scan = scan_workbooks(read_table(spark, root, "rate_workbooks"))
-    report_unreadable(scan)
+    scan = workbooks.scan_workbooks(read_table(spark, root, "rate_workbooks"))
+    workbooks.report_unreadable(scan)
     return scan.cells
 
 
 def unreadable_workbooks_job(spark: SparkSession, root: str) -> DataFrame:
     """Every rate workbook that cannot be opened, with the error."""
-    from wellspark.sources.workbooks import unreadable_workbooks
+    return workbooks.unreadable_workbooks(read_table(spark, root, "rate_workbooks"))
+
 
-    return unreadable_workbooks(read_table(spark, root, "rate_workbooks"))
+def load_workbook_series_job(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly volumes per area from every rate workbook; failed workbooks are written as a table."""
+    load = deliveries.load_volumes(workbooks.scan_workbooks(read_table(spark, root, "rate_workbooks")))
+    failed = sinks.written(load.failed_files, "failed-workbooks").count()
+    if failed:
+        log.warning("%d rate workbooks failed to load", failed)
+    return load.rows
 
 
-def _load_report(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
-    """A report written as a table of its own and read back."""
-    path = scratch_path(spark, name)
-    sinks.write_parquet(report, path)
-    return spark.read.parquet(path)
+def compare_rate_deliveries_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every difference in monthly volumes between each release's workbook and its CSV file."""
+    books, documents = read_table(spark, root, "rate_workbooks"), read_table(spark, root, "rate_workbook_csvs")
+    return deliveries.compare_deliveries(
+        books, deliveries.load_volumes(workbooks.scan_workbooks(books)),
+        documents, deliveries.load_volumes(workbooks.scan_csv_documents(documents)),
+    )
 
 
 def failed_rate_files_job(spark: SparkSession, root: str) -> DataFrame:
     """Every rate file that failed to load, with its first failing line and the reason."""
     oil, gas = (_series(spark, root, product).failed_files for product in ("crude_oil", "natural_gas"))
-    return _load_report(spark, oil.unionByName(gas), "failed-rate-files")
+    return sinks.written(oil.unionByName(gas), "failed-rate-files")
 
 
 def rejected_releases_job(spark: SparkSession, root: str) -> DataFrame:
     """Every reason for which a production load rejects a release."""
-    return _load_report(spark, _production(spark, root).rejected_releases, "rejected-releases")
+    return sinks.written(_production(spark, root).rejected_releases, "rejected-releases")
 
 
 def scan_parquet_job(spark: SparkSession, root: str) -> DataFrame:
     """The wells snapshot written as Parquet and read back."""
-    path = scratch_path(spark, "wells-snapshot")
-    sinks.write_parquet(_snapshot(spark, root), path)
-    return spark.read.parquet(path).select(*WELLS_SNAPSHOT_COLUMNS)
+    store = TableStore(spark, scratch_path(spark, "snapshots"))
+    return store.publish("wells_snapshot", _snapshot(spark, root)).select(*WELLS_SNAPSHOT_COLUMNS)
 
 
 def scan_table_job(spark: SparkSession, root: str) -> DataFrame:
@@ -206,9 +213,8 @@ def sink_production_parquet_job(spark: SparkSession, root: str) -> DataFrame:
     production = _production(spark, root)
     dim_state = _dim_state(spark, root)
     fact = prod.upsert_fact(empty_table(spark, "fact_state_production_monthly"), production.rows, dim_state, DEFAULT_LOAD_TS)
-    path = scratch_path(spark, "production-snapshot")
-    sinks.write_parquet(prod.production_snapshot(fact, production.rows, dim_state), path)
-    return spark.read.parquet(path)
+    store = TableStore(spark, scratch_path(spark, "snapshots"))
+    return store.publish("production_snapshot", prod.production_snapshot(fact, production.rows, dim_state))
 
 
 def sink_wells_parquet_job(spark: SparkSession, root: str) -> DataFrame:
@@ -231,6 +237,14 @@ def sink_geojson_job(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_geojson_features(spark, path)
 
 
+def wells_geojson_document_job(spark: SparkSession, root: str) -> DataFrame:
+    """All wells with valid coordinates published as one GeoJSON document; returns its numbered lines."""
+    store = TableStore(spark, scratch_path(spark, "wells-document"))
+    store.publish("wells_geojson", wh.geojson_features(_snapshot(spark, root)), "text", sinks.write_geojson_document)
+    path, _ = store.current()["tables"]["wells_geojson"]
+    return sinks.read_lines(spark, path).select(F.col("line_no").cast("long").alias("line_no"), "line")
+
+
 # -- reshaping and cleaning -------------------------------------------------------
 
 
@@ -444,6 +458,23 @@ def upsert_fact_job(spark: SparkSession, root: str) -> DataFrame:
     return store.read("fact_state_production_monthly")
 
 
+def production_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every published version of the monthly production fact with its validity period."""
+    return history.production_history(_production(spark, root).rows, _dim_state(spark, root))
+
+
+def well_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each well's details over time, the current one without an end."""
+    return history.well_history(_cleaned(spark, root))
+
+
+def registry_load_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every delivered registry line, per extract file; refused lines are written as a table."""
+    outcomes = sinks.written(wl.line_outcomes(_cleaned(spark, root)), "registry-lines")
+    sinks.write_parquet(outcomes.where("reason IS NOT NULL").drop("line_order"), scratch_path(spark, "refused-registry-lines"))
+    return wl.registry_load_report(read_table(spark, root, "well_registry"), outcomes)
+
+
 # -- reports -------------------------------------------------------------------------
 
 

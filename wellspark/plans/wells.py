@@ -188,6 +188,34 @@ def insert_wells_first_wins(existing: DataFrame, resolved: DataFrame) -> DataFra
     return insert_first_wins(existing, accepted, "source_well_id", "line_order", "well_id", _DIM_WELL_VALUES)
 
 
+def line_outcomes(cleaned: DataFrame) -> DataFrame:
+    """Each cleaned line's key, order and well number, and the ``reason`` for which it is refused, if any."""
+    reason = F.when(~F.coalesce(nonblank("source_well_id"), F.lit(False)), F.lit("no_well_number")).otherwise(coordinate_violation())
+    return cleaned.select(*LINE_KEY, "line_order", "source_well_id", reason.alias("reason"))
+
+
+def registry_load_report(registry: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per extract file, what became of its delivered lines; every line counts in one column.
+
+    A well is loaded from its first accepted line. Only those first lines are
+    looked up per well, so wells with very many lines cost a partial minimum.
+    """
+    delivered = registry.groupBy("extract_file").agg(F.count(F.lit(1)).alias("delivered"))
+    lines = outcomes.groupBy("extract_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("reason") == "no_well_number").alias("no_well_number"),
+        F.count_if(F.col("reason") != "no_well_number").alias("out_of_range"),
+        F.count_if(F.col("reason").isNull()).alias("accepted"),
+    )
+    first = outcomes.where("reason IS NULL").groupBy("source_well_id").agg(F.min("line_order").alias("first"))
+    loaded = first.groupBy(F.col("first.extract_file").alias("extract_file")).agg(F.count(F.lit(1)).alias("loaded"))
+    new = F.coalesce("loaded", F.lit(0))
+    return delivered.join(lines, "extract_file").join(loaded, "extract_file", "left").select(
+        "extract_file", "delivered", (F.col("delivered") - F.col("lines")).alias("repeated"), "no_well_number", "out_of_range",
+        (F.col("accepted") - new).alias("known_well"), new.alias("loaded"),
+    )
+
+
 def wells_by_county(snapshot: DataFrame) -> DataFrame:
     """Snapshot rows with valid coordinates counted per county name (repeats counted).
 

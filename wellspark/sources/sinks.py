@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspark.operators.keys import assign_surrogate_keys
+from wellspark.session import scratch_path
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
@@ -13,6 +14,13 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared scratch folder and read back, so its plan is not evaluated again."""
+    path = scratch_path(df.sparkSession, name)
+    write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_sorted_csv(df: DataFrame, path: str, order_by) -> None:
     """Write one CSV file with a header, rows in ``order_by`` order.
 
@@ -49,6 +57,23 @@ def write_geojson_features(features: DataFrame, path: str, column: str = "featur
     features.select(F.col(column).alias("value")).write.mode("errorifexists").text(path)
 
 
+def write_geojson_document(features: DataFrame, path: str, column: str = "feature") -> None:
+    """Write all features as one FeatureCollection in a single text file, one feature per line.
+
+    One file has one writer: Spark makes the features in parallel and a
+    single task streams their text out, spilling what does not fit in memory.
+    """
+    spark = features.sparkSession
+    frame = spark.createDataFrame(
+        [(0, '{"type":"FeatureCollection","features":['), (2, "]}")], "place int, value string"
+    )
+    lines = features.select(F.lit(1).alias("place"), F.col(column).alias("value")).unionByName(frame)
+    at = F.monotonically_increasing_id()  # 0, 1, ... in the one partition; the first feature is at 1
+    numbered = lines.repartition(1).sortWithinPartitions("place").select("place", "value", at.alias("at"))
+    comma = F.when((F.col("place") == 1) & (F.col("at") > 1), F.lit(",")).otherwise(F.lit(""))
+    numbered.select(F.concat(comma, "value").alias("value")).write.mode("errorifexists").text(path)
+
+
 def read_geojson_features(spark: SparkSession, path: str) -> DataFrame:
     """Parse written features back: well number, coordinates, geometry type and property count."""
     text = spark.read.text(path)

@@ -30,7 +30,9 @@ class TableStore:
     def _records(self, folder: str, schema: str) -> list:
         try:
             return self.spark.read.schema(schema).json(f"{self.root}/{folder}/*").collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
 
     def current(self) -> dict | None:
@@ -91,6 +93,13 @@ class TableStore:
         self._record("_commits", {"seq": seq, "run_key": run_key, "tables": json.dumps(tables)}, _COMMIT_SCHEMA)
         return seq
 
+    def publish(self, name: str, df: DataFrame, fmt: str = "parquet", writer=None) -> DataFrame:
+        """Replace one table by ``df`` for all readers, keep the others, and read it back."""
+        run_key = uuid.uuid4().hex
+        path = self.write(run_key, name, df, fmt, writer)
+        self.commit(run_key, {**(self.current() or {"tables": {}})["tables"], name: (path, fmt)})
+        return self.read_path(path, fmt)
+
 
 def count_rows(df: DataFrame) -> int:
     return df.agg(F.count(F.lit(1))).first()[0]

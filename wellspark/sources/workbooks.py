@@ -1,19 +1,23 @@
-"""Spreadsheet releases of the rate files: the first sheet of each ``.xlsx`` as long cells.
+"""Rate files delivered whole, as ``.xlsx`` workbooks or CSV documents, as long cells.
 
 Spark has no spreadsheet source, so decoding is the one step that runs Python
-on the executors: ``mapInPandas`` opens each workbook (a zip of XML parts)
-and emits its cells; everything after that (headers, the month of each row,
-the full row x header grid) is ordinary Spark joins. Workbooks are the unit
-of parallelism, and one that cannot be opened is reported, not fatal.
+on the executors: ``mapInPandas`` opens each file once and emits one finished
+row per line and headed column. The rows are written before anything reads
+them, so no file is decoded again. Files are the unit of parallelism, and one
+that cannot be opened is reported, not fatal.
 """
 
 from __future__ import annotations
 
+import csv
 import io
 import logging
+import math
 import re
 import zipfile
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from datetime import date, timedelta
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -21,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellspark.functions.dates import month_start
-from wellspark.functions.text import strip
+from wellspark.sources.sinks import written
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +36,13 @@ _NS = {
 }
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 
-CELL_SCHEMA = "file_name string, product string, sheet_row int, sheet_col int, number double, text string, error string"
+CELL_SCHEMA = (
+    "file_name string, product string, sheet_row int, month_text string, header string, number double, text string, "
+    "opened boolean, error string"
+)
+NO_MONTH = "no Month column"
+
+Cell = tuple[int, int, float | None, str | None]
 
 
 def _column_number(letters: str) -> int:
@@ -86,65 +96,95 @@ def workbook_cells(content: bytes):
             yield row, col, float(value.text), None
 
 
-def _decode(batches):
-    for pdf in batches:
-        out = []
-        for file_name, product, content in zip(pdf["file_name"], pdf["product"], pdf["content"]):
-            try:
-                cells = list(workbook_cells(bytes(content)))
-            except Exception as exc:  # any unreadable upload is reported with its error
-                out.append((file_name, product, None, None, None, None, f"{type(exc).__name__}: {exc}"))
-                continue
-            out.extend((file_name, product, r, c, n, t, None) for r, c, n, t in cells)
-        yield pd.DataFrame(out, columns=["file_name", "product", "sheet_row", "sheet_col", "number", "text", "error"])
+def csv_cells(content: bytes) -> Iterator[Cell]:
+    """Yield (row, column, number, text) for every cell of a UTF-8 CSV document."""
+    for row, fields in enumerate(csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""), strict=True), 1):
+        for col, text in enumerate(fields, 1):
+            yield row, col, None, text
+
+
+def _month_text(number: float | None, text: str | None) -> str | None:
+    """A Month cell as text; a serial number counts days after 1899-12-30."""
+    if text is not None or number is None:
+        return text
+    try:
+        return (date(1899, 12, 30) + timedelta(days=math.floor(number))).isoformat()
+    except (OverflowError, ValueError):
+        return str(number)
+
+
+def _lines(cells: Iterable[Cell]) -> tuple[list[tuple], bool]:
+    """One (row, month text, header, number, text) per line and headed column, and whether there is a Month column."""
+    rows: dict[int, dict[int, tuple]] = {}
+    empty = (None, None)
+    for row, col, number, text in cells:
+        rows.setdefault(row, {})[col] = (number, text)
+    named = {col: str(number) if text is None else text for col, (number, text) in rows.pop(1, {}).items() if (number, text) != empty}
+    month = next((col for col, header in named.items() if header.strip() == "Month"), None)
+    areas = {col: header for col, header in named.items() if header and header.strip() != "Month"}
+    return [
+        (row, _month_text(*line.get(month, empty)), header, *line.get(col, empty))
+        for row, line in sorted(rows.items())
+        for col, header in areas.items()
+    ], month is not None
+
+
+def _decoder(read: Callable[[bytes], Iterable[Cell]]):
+    names = [field.split()[0] for field in CELL_SCHEMA.split(", ")]
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name, product, content in zip(batch["file_name"], batch["product"], batch["content"]):
+                try:
+                    lines, has_month = _lines(read(bytes(content)))
+                    out = [(name, product, *line, True, None if has_month else NO_MONTH) for line in lines]
+                    if not has_month:
+                        out.append((name, product, None, None, None, None, None, True, NO_MONTH))
+                except Exception as exc:  # any unreadable upload is reported with its error
+                    out = [(name, product, None, None, None, None, None, False, f"{type(exc).__name__}: {exc}")]
+                yield pd.DataFrame(out, columns=names)
+
+    return decode
 
 
 @dataclass
-class WorkbookScan:
-    cells: DataFrame  # file_name, product, sheet_row, month, header, value, text
-    unreadable: DataFrame  # file_name, product, error
-
-
-def scan_workbooks(workbooks: DataFrame) -> WorkbookScan:
-    """Long cells of each workbook's first sheet: one row per data row and non-empty header.
-
-    ``month`` comes from the row's Month cell: text read with the month
-    formats of the rate files, or a spreadsheet serial number (days after
-    1899-12-30); first day of the month either way. ``value`` is the cell's
-    number and ``text`` its text when it is a text cell; empty cells give
-    both NULL.
-    """
-    decoded = workbooks.select("file_name", "product", "content").repartition("file_name").mapInPandas(_decode, CELL_SCHEMA)
-    unreadable = decoded.where(F.col("error").isNotNull()).select("file_name", "product", "error")
-    cells = decoded.where(F.col("error").isNull()).drop("error")
-    headers = cells.where(F.col("sheet_row") == 1).select(
-        "file_name", "sheet_col", F.coalesce("text", F.col("number").cast("string")).alias("header")
-    )
-    month_cols = headers.where(strip("header") == "Month").select("file_name", F.col("sheet_col").alias("_ws_month_col"))
-    serial_day = F.date_add(F.lit("1899-12-30").cast("date"), F.floor("number").cast("int"))
-    months = cells.join(month_cols, "file_name").where(F.col("sheet_col") == F.col("_ws_month_col")).select(
-        "file_name",
-        "sheet_row",
-        F.when(F.col("text").isNotNull(), month_start("text")).otherwise(F.trunc(serial_day, "month")).alias("month"),
-    )
-    rows = cells.where(F.col("sheet_row") > 1).select("file_name", "product", "sheet_row").distinct()
-    area_headers = headers.where((F.length("header") > 0) & (strip("header") != "Month"))
-    grid = rows.join(area_headers, "file_name")
-    values = cells.select("file_name", "sheet_row", "sheet_col", "number", "text")
-    out = (
-        grid.join(values, ["file_name", "sheet_row", "sheet_col"], "left")
-        .join(months, ["file_name", "sheet_row"], "left")
-        .select(
-            "file_name",
-            "product",
-            F.col("sheet_row").cast("int").alias("sheet_row"),
-            "month",
-            "header",
-            F.col("number").alias("value"),
-            F.when(F.length("text") > 0, F.col("text")).alias("text"),
+class DeliveredFiles:
+    """Decoded rate files, written once. A row without a header states why its file is faulty."""
+
+    decoded: DataFrame
+
+    @property
+    def cells(self) -> DataFrame:
+        """file_name, product, sheet_row, month, header, value, text: one row per line and headed column."""
+        return self.decoded.where(F.col("header").isNotNull()).select(
+            "file_name", "product", "sheet_row", month_start("month_text").alias("month"), "header",
+            F.col("number").alias("value"), F.when(F.length("text") > 0, F.col("text")).alias("text"),
         )
-    )
-    return WorkbookScan(cells=out, unreadable=unreadable)
+
+    @property
+    def unreadable(self) -> DataFrame:
+        """file_name, product, error of files that cannot be opened."""
+        return self.decoded.where("NOT opened").select("file_name", "product", "error")
+
+    @property
+    def faulty(self) -> DataFrame:
+        """file_name, product, error of files that cannot be opened or have no Month column."""
+        return self.decoded.where(F.col("header").isNull()).select("file_name", "product", "error")
+
+
+def _scan(files: DataFrame, read: Callable[[bytes], Iterable[Cell]], name: str) -> DeliveredFiles:
+    content = files.select("file_name", "product", "content").repartition("file_name")
+    return DeliveredFiles(written(content.mapInPandas(_decoder(read), CELL_SCHEMA), name))
+
+
+def scan_workbooks(workbooks: DataFrame) -> DeliveredFiles:
+    """The first sheet of each workbook: row 1 holds the headers, later rows its lines."""
+    return _scan(workbooks, workbook_cells, "workbook-cells")
+
+
+def scan_csv_documents(documents: DataFrame) -> DeliveredFiles:
+    """CSV documents held in a ``content`` column, by the same layout rules as workbooks."""
+    return _scan(documents, csv_cells, "csv-cells")
 
 
 def unreadable_workbooks(workbooks: DataFrame) -> DataFrame:
@@ -153,7 +193,7 @@ def unreadable_workbooks(workbooks: DataFrame) -> DataFrame:
     return workbooks.join(bad, "file_name").select("file_name", "product", "published_at", "error")
 
 
-def report_unreadable(scan: WorkbookScan) -> int:
+def report_unreadable(scan: DeliveredFiles) -> int:
     """Log how many workbooks could not be opened and return the number; ``scan.unreadable`` lists them."""
     bad = scan.unreadable.count()
     if bad:
