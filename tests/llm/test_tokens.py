@@ -84,6 +84,17 @@ def test_monotone_sequences():
         assert (coded.find(asked) == expected).all()
 
 
+def test_rare_successors_of_a_very_frequent_context():
+    n = np.array([2, 1, 40, 10**8 - 10**6])
+    total, words = np.full(4, 10**8), np.arange(4)
+    shard = ngram_trie.build_shard(np.zeros(4, np.int64), words, n, total, 4, 0.75)
+    codes, rest = (np.frombuffer(shard[a], ngram_trie.ARRAYS[a]) for a in ("shares", "rest"))
+    shares = ngram_trie.share_of(codes)
+    assert np.allclose(shares, (n - 0.75) / total, rtol=1e-3)
+    assert shares.sum() + ngram_trie.share_of(rest)[0] <= 1 + 1e-12
+    assert ngram_trie.count_of(codes, total, 0.75)[:3].tolist() == [2, 1, 40]
+
+
 def test_language_model(spark):
     rows = [(i, "The cat sat on the mat") for i in range(6)] + [(10, None), (11, ""), (12, "the dog sat"), (13, "mat the on"), (14, "zebra")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

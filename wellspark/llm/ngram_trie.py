@@ -101,12 +101,12 @@ class EliasFano:
 
 # -- quantised probabilities ----------------------------------------------------------------------
 
-_STEP = 0.025  # of the decimal logarithm
+_STEP = 0.00025  # of the decimal logarithm; the codes reach down to 10^-16
 
 
 def quantise_share(share: np.ndarray) -> np.ndarray:
-    """One byte per probability, rounded down so that a context's shares never sum to over one."""
-    return np.minimum(np.ceil(-np.log10(share) / _STEP - 1e-9), 255).astype(np.uint8)
+    """Two bytes per probability, rounded down so that a context's shares never sum to over one."""
+    return np.clip(np.ceil(-np.log10(share) / _STEP - 1e-9), 0, 65535).astype(np.uint16)
 
 
 def share_of(code: np.ndarray) -> np.ndarray:
@@ -117,7 +117,7 @@ def share_of(code: np.ndarray) -> np.ndarray:
 
 ARRAYS = {
     "pointer_high": np.uint64, "pointer_low": np.uint64, "word_high": np.uint64, "word_low": np.uint64,
-    "shares": np.uint8, "rest": np.uint16,
+    "shares": np.uint16, "rest": np.uint16,
 }
 
 
@@ -144,7 +144,7 @@ def build_shard(
     word_bits, word_high, word_low = EliasFano.encode(pointers[owner] * n_words + word * span)
     arrays = {
         "pointer_high": pointer_high, "pointer_low": pointer_low, "word_high": word_high, "word_low": word_low,
-        "shares": codes, "rest": np.clip(np.floor(rest * 65535), 1, 65535).astype(np.uint16),
+        "shares": codes, "rest": quantise_share(np.maximum(rest, 1e-16)),
     }
     return {
         "first": first, "contexts": contexts, "entries": len(word), "pointer_bits": pointer_bits,
@@ -177,14 +177,14 @@ class Level:
         return tuple(values[which] for values in found)
 
     def _find(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        entry, code, rest = np.full(len(context), -1), np.zeros(len(context), np.uint8), np.ones(len(context))
+        entry, code, rest = np.full(len(context), -1), np.zeros(len(context), np.uint16), np.ones(len(context))
         shard_of = np.searchsorted(self.firsts, context, side="right") - 1
         shard_of[context < 0] = -1
         for i, shard in enumerate(self.shards):
             rows = np.flatnonzero(shard_of == i)
             rows = rows[context[rows] < shard.first + shard.contexts]
             local, which = np.unique(context[rows] - shard.first, return_inverse=True)
-            rest[rows] = (shard.rest[local] / 65535)[which]
+            rest[rows] = share_of(shard.rest[local])[which]
             start = shard.pointers[local]
             start, span = start[which], (shard.pointers[local + 1] - start)[which]
             ask = (span > 0) & (word[rows] >= 0)
