@@ -116,3 +116,19 @@ def test_language_model(spark):
     assert all(s < 0 for s in scores.values())
     empty = language_model.train(docs.limit(0))
     assert language_model.score(docs, empty, ["doc_id"]).count() == len(rows)
+
+
+def test_pairs_seen_once_count(spark):
+    bodies = ["the cat sat", "the dog sat", "a bird sang", "the cat ran"]
+    docs = spark.createDataFrame(list(enumerate(bodies)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in language_model.score(docs, language_model.train(docs, order=2), ["doc_id"]).collect()}
+    texts = [["", *b.split(), ""] for b in bodies]
+    count = Counter(w for t in texts for w in t[1:])
+    pairs = Counter(p for t in texts for p in zip(t, t[1:]))
+    for i, t in enumerate(texts):
+        expected = 0
+        for a, b in zip(t, t[1:]):
+            left = language_model.DISCOUNT * sum(p[0] == a for p in pairs) / count[a]
+            base = (count[b] + 1) / (sum(count.values()) + len(count) + 1)
+            expected += math.log10((pairs[a, b] - language_model.DISCOUNT) / count[a] + left * base)
+        assert abs(got[i] - expected) < 0.01

@@ -36,7 +36,7 @@ from wellspark.llm.ngram_trie import ARRAYS, EliasFano, Level, Shard, build_shar
 from wellspark.session import scratch_path
 
 ORDER = 3
-LEAST_COUNT = 2
+LEAST_COUNT = 1
 DISCOUNT = 0.75
 _SLICE_BYTES = 2_000_000
 
@@ -222,8 +222,9 @@ def train(
 ) -> Model:
     """Count all texts and build the model.
 
-    Words are all kept; longer n-grams are kept when seen at least ``least``
-    times, and the share of the others goes to the shorter context.
+    Words are all kept, and so are all longer n-grams unless ``least`` is
+    raised: then those seen less often are left out, and their share goes to
+    the shorter context.
     """
     order_by = F.shiftrightunsigned("word", 1), F.col("word")  # hashes are unsigned
     counts = _count_words(docs, text).repartitionByRange(*order_by).sortWithinPartitions(*order_by)
