@@ -60,10 +60,18 @@ def test_lines_repeated_by_one_site_only(spark):
     rows += [(20, None, None), (21, "a", "")]
     pages = spark.createDataFrame(rows, "id long, site string, text string")
     got = {r.id: (r.text, r.gone) for r in line_dedup.drop_boilerplate(pages, "site", dropped="gone").collect()}
-    assert got[0] == ("text 0\n", 2) and got[10] == ("menu\nother 10", 0)
+    assert got[0] == ("text 0\n", 2) and got[10] == ("other 10", 1)
     assert got[20] == (None, 0) and got[21] == ("", 0) and len(got) == len(rows)
 
 
+def test_small_sites_lose_repeated_lines_only(spark):
+    rows = [(i, "four", f"menu\ntext {i}") for i in range(4)] + [(10, "one", "menu\nonly page")]
+    rows += [(20 + i, "eighteen", f"legal\npage {i}" if i < 4 else f"page {i}") for i in range(18)]
+    pages = spark.createDataFrame(rows, "id long, site string, text string")
+    got = {r.id: r.text for r in line_dedup.drop_boilerplate(pages, "site").collect()}
+    assert got == {**{i: f"text {i}" for i in range(4)}, 10: "menu\nonly page", **{20 + i: f"page {i}" for i in range(18)}}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert quality_rules.measure_and_judge(docs).count() == 0

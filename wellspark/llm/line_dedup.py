@@ -2,9 +2,8 @@
 
 For each site, a line's share is the number of the site's pages that contain
 it divided by all pages of the site. Lines whose share exceeds a ratio are
-dropped from that site's pages and stay everywhere else. A line must also be
-on a few pages at least, so a small site does not lose the text of its only
-pages.
+dropped from that site's pages and stay everywhere else. A line on a single
+page is never repeated, however few pages the site has.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from wellspark.llm.common import map_text, read_table, written
 from wellspark.llm.html_text import page_text
 
 RATIO = 0.1
-LEAST_PAGES = 5
+LEAST_PAGES = 2
 
 
 def _lines(text: Column) -> Column:
