@@ -39,8 +39,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place all documents in training sequences; one row per piece of a document."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.RANK_FILE), keep_ids=False)
+    """Place all documents in training sequences; one row per piece of a document, with its token ids."""
+    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.RANK_FILE))
 
 
 STAGES = [
