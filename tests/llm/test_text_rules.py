@@ -27,6 +27,13 @@ def test_measures_and_verdicts(spark):
     assert [tuple(r) for r in kept.collect()] == [rows[0]]
 
 
+def test_capitals_of_every_script():
+    shouting = lambda text: quality_rules.shouting(quality_rules.TextStats(text.encode()))
+    for clean in ("Ракета NASA летит к Луне", "Ο πύραυλος της NASA πετά", "أطلقت وكالة NASA صاروخا", "NASA发射了一枚新的火箭", "Plain text of NASA"):
+        assert not shouting(clean)
+    assert shouting("РАКЕТА ЛЕТИТ к ЛУНЕ") and shouting("PLAIN TEXT") and not shouting("123")
+
+
 def test_repeated_words_match_brute_force():
     rng = np.random.default_rng(3)
     for _ in range(200):

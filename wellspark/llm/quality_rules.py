@@ -24,6 +24,7 @@ from wellspark.llm.common import map_text, read_table
 _SPACES = b" \t\n\x0b\x0c\r"
 _NOT_CHARACTER_STARTS = bytes(range(0x80, 0xC0))
 _SYMBOLS = b"#*$%&|<>"
+_ASCII = bytes(range(128))
 _UPPER = bytes(range(65, 91))
 _LOWER = bytes(range(97, 123))
 _PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -89,8 +90,10 @@ def many_symbols(s: TextStats) -> bool:
 
 
 def shouting(s: TextStats) -> bool:
-    """Capitals outnumber small letters."""
-    return s.count(_UPPER) > s.count(_LOWER)
+    """Capitals outnumber all other letters, of any script; letters without case are no capitals."""
+    beyond = [c for c in s.text.translate(None, _ASCII).decode("utf-8", "replace") if c.isalpha()]
+    capitals = sum(map(str.isupper, beyond))
+    return s.count(_UPPER) + capitals > s.count(_LOWER) + len(beyond) - capitals
 
 
 def many_duplicate_lines(s: TextStats) -> bool:
