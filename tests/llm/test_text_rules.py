@@ -62,6 +62,14 @@ def test_classifier_learns_and_covers_whole_texts(spark):
     assert bytes(quality_classifier.chunks_of(long)[-1]).rstrip(b"\0").endswith(b"end")
 
 
+def test_scores_are_chances_where_labels_are_uneven():
+    rng = np.random.default_rng(6)
+    texts = [bytes(rng.integers(97, 123, 60).astype(np.uint8)) for _ in range(400)]  # nothing tells the labels apart
+    examples = [([quality_classifier.chunks_of(t)[0].tobytes()], int(i % 10 > 0)) for i, t in enumerate(texts)]
+    net = quality_classifier.train(examples, epochs=1)
+    assert abs(net.probabilities(texts).mean() - 0.9) < 0.05
+
+
 def test_lines_repeated_by_one_site_only(spark):
     rows = [(i, "a", f"menu\ntext {i}\n\n menu ") for i in range(6)] + [(i, "b", f"menu\nother {i}") for i in range(10, 13)]
     rows += [(20, None, None), (21, "a", "")]

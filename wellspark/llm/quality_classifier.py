@@ -85,7 +85,11 @@ class ByteConvNet:
 
 
 def train(examples: list[tuple[list[bytes], int]], epochs: int = 12, batch: int = 32, seed: int = 5) -> ByteConvNet:
-    """Fit the network to (chunks of a text, label) pairs with Adam; both labels weigh the same in total."""
+    """Fit the network to (chunks of a text, label) pairs with Adam.
+
+    Both labels weigh the same in total while it learns; the offset then takes
+    up their real shares, so that a score is the chance of label 1.
+    """
     rng = np.random.default_rng(seed)
     net = ByteConvNet.fresh(rng)
     labels = np.array([y for _, y in examples], np.float32)
@@ -132,6 +136,7 @@ def train(examples: list[tuple[list[bytes], int]], epochs: int = 12, batch: int
                 m += 0.1 * (g - m)
                 v += 0.001 * (g * g - v)
                 p_ -= (rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)).astype(np.float32)
+    net.offset += np.log(labels.mean() / (1 - labels.mean()))
     return net
 
 
