@@ -4,10 +4,10 @@ Texts are equal when they are identical after lower-casing A-Z only; a NULL
 text counts as an empty one. Every document becomes an index entry under the
 64-bit hash of its text. Buckets are ranges of leading hash bits: a bucket
 with more than ``capacity`` slots is split by doubling its part of the
-directory. The index is written to shared files in which each task owns a
-range of buckets. Slots that hold several documents are chains; their texts
-are read again and compared byte by byte, so a hash collision never merges
-different texts.
+directory. The index is written to shared files in the order of its slots, so
+a bucket with many copies can span several files. Slots that hold several
+documents are chains; their texts are read again and grouped by hash and whole
+text, so a hash collision never merges different texts.
 """
 
 from __future__ import annotations
