@@ -33,15 +33,19 @@ def extend_dimension(
     key_columns: list[str],
     id_column: str,
     order_column: str = "first_seen",
+    only_new: bool = False,
 ) -> DataFrame:
     """Insert members whose natural key is absent; existing ids never change.
 
+    Returns the whole dimension or, with ``only_new``, the added rows alone.
+
     New members get ``max(existing id) + 1, + 2, ...`` in order of
     ``order_column`` (ties broken by the key), so ids stay dense and unique.
     """
     new = members.join(existing.select(*key_columns), key_columns, "left_anti")
     keyed = assign_surrogate_keys(new, [order_column, *key_columns], id_column, start_after(existing, id_column))
-    return existing.unionByName(keyed.select(*existing.columns))
+    added = keyed.select(*existing.columns)
+    return added if only_new else existing.unionByName(added)
 
 
 def merge_fact(existing: DataFrame, batch: DataFrame, load_ts: Column, source: str) -> DataFrame:
@@ -75,14 +79,19 @@ def merge_fact(existing: DataFrame, batch: DataFrame, load_ts: Column, source: s
     return kept.select(*columns).unionByName(new_keyed.select(*columns))
 
 
-def insert_first_wins(existing: DataFrame, candidates: DataFrame, key: str, order, id_column: str, columns: list[str]) -> DataFrame:
+def insert_first_wins(
+    existing: DataFrame, candidates: DataFrame, key: str, order, id_column: str, columns: list[str], only_new: bool = False
+) -> DataFrame:
     """Insert the first candidate row per natural key that is not yet present; never update.
 
+    Returns the whole table or, with ``only_new``, the added rows alone.
+
     ``columns`` are the table's columns other than the id. New rows get the
     next ids in order of their winning row's ``order``.
     """
     order_cols = [order] if isinstance(order, str) else list(order)
     fresh = candidates.where(F.col(key).isNotNull()).join(existing.select(key), key, "left_anti")
     winners = first_per_key(fresh.withColumn("_ws_order", F.struct(*order_cols)), key, ["_ws_order"], [*columns, "_ws_order"])
-    keyed = assign_surrogate_keys(winners, ["_ws_order"], id_column, start_after(existing, id_column)).drop("_ws_order")
-    return existing.unionByName(keyed.select(*existing.columns))
+    keyed = assign_surrogate_keys(winners, ["_ws_order"], id_column, start_after(existing, id_column))
+    added = keyed.select(*existing.columns)
+    return added if only_new else existing.unionByName(added)

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wellspark.functions.dates import month_start
 from wellspark.plans.production import load_cells
 from wellspark.schemas import PRODUCTS
 from wellspark.sources.rate_sheets import is_aggregate_label, state_label
@@ -32,6 +33,7 @@ def load_volumes(files: DeliveredFiles) -> DeliveredVolumes:
         F.lit(None).cast("timestamp").alias("published_at"),
         F.col("sheet_row").alias("line_no"),
         F.col("month_text").alias("Month"),
+        month_start("month_text").alias("period_month"),
         F.col("header").alias("area"),
         state_label("header").alias("state_name"),
         F.coalesce("text", F.col("number").cast("string")).alias("cell"),

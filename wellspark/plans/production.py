@@ -21,15 +21,16 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wellspark.functions.dates import month_start, prepare_month, rate_to_monthly_volume
+from wellspark.functions.dates import month_start, rate_to_monthly_volume
 from wellspark.functions.numbers import is_decimal_text
 from wellspark.functions.text import strip
 from wellspark.operators.dimensions import merge_fact
 from wellspark.schemas import PRODUCTS, SOURCE_NAME
 from wellspark.sources.rate_sheets import SheetLayout, require_month, sheet_layout
+from wellspark.sources.sinks import written
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +63,7 @@ def _rate_cell(text: Column) -> tuple[Column, Column]:
 
 
 def sheet_cells(sheets: DataFrame, headers: DataFrame, product: str, include_states=None, layout: SheetLayout | None = None) -> DataFrame:
-    """One row per landed line and kept area: the line's ids, its Month text, the area label and the cell text.
+    """One row per landed line and kept area: the line's ids, its Month as text and date, the area label and the cell text.
 
     Only the kept area columns (aggregates dropped, allow-list applied) are
     read from the sheets, so other columns' junk is never touched.
@@ -71,13 +72,15 @@ def sheet_cells(sheets: DataFrame, headers: DataFrame, product: str, include_sta
     layout = layout or sheet_layout(headers, product)
     require_month(layout, spec["table"])
     kept = layout.kept_areas(include_states)
-    base = sheets.select(*_LINE_COLUMNS, F.col(layout.month_column).alias("Month"), *[a.column_name for a in kept])
+    month = F.col(layout.month_column)
+    ids = [*_LINE_COLUMNS, "Month", "period_month"]  # the month is read once per line, not once per cell
+    base = sheets.select(*_LINE_COLUMNS, month.alias("Month"), month_start(month).alias("period_month"), *[a.column_name for a in kept])
     if not kept:
-        return base.select(*_LINE_COLUMNS, "Month", F.lit(None).cast("string").alias("area"),
+        return base.select(*ids, F.lit(None).cast("string").alias("area"),
                            F.lit(None).cast("string").alias("state_name"), F.lit(None).cast("string").alias("cell")).where(F.lit(False))
     label_of = F.create_map(*[x for a in kept for x in (F.lit(a.column_name), F.lit(a.state_name))])
-    long = base.unpivot([*_LINE_COLUMNS, "Month"], [a.column_name for a in kept], "_ws_column", "cell")
-    return long.select(*_LINE_COLUMNS, "Month", F.col("_ws_column").alias("area"),
+    long = base.unpivot(ids, [a.column_name for a in kept], "_ws_column", "cell")
+    return long.select(*ids, F.col("_ws_column").alias("area"),
                        label_of[F.col("_ws_column")].alias("state_name"), "cell")
 
 
@@ -88,43 +91,31 @@ def _fault(reason: str, state_name: Column, value: Column) -> Column:
 def load_cells(cells: DataFrame, product: str) -> SeriesLoad:
     """Parse long cells into monthly volumes; a file with any bad Month or kept cell fails whole.
 
-    The failure check is a per-file aggregate (a partial aggregate, so a large
-    file is combined before the shuffle); good rows are the cells of files
-    without a failure.
+    The parsed cells are written once, and bad ones are counted on the way.
+    Only if there are any are the files looked through for their first failure
+    (a partial aggregate, so a large file is combined before the shuffle).
     """
     spec = PRODUCTS[product]
     measure, rate = spec["measure"], spec["rate"]
-    prepared = cells.select(
-        *_LINE_COLUMNS, "Month", "area", "state_name", "cell",
-        prepare_month("Month").alias("_ws_month"), strip("cell").alias("_ws_cell"),
-    )
-    period = month_start("_ws_month", prepared=True)
     value, bad = _rate_cell(F.col("_ws_cell"))
-    parsed = prepared.select(
-        *_LINE_COLUMNS,
-        period.alias("period_month"),
-        "state_name",
-        value.alias(rate),
-        F.when(period.isNull(), _fault("bad_month", F.lit(None).cast("string"), F.col("Month")))
+    parsed = cells.select("*", strip("cell").alias("_ws_cell")).select(
+        *_LINE_COLUMNS, "period_month", "state_name", value.alias(rate),
+        F.when(F.col("period_month").isNull(), _fault("bad_month", F.lit(None).cast("string"), F.col("Month")))
         .when(bad, _fault("bad_rate", F.col("state_name"), F.col("cell")))
         .alias("_ws_fault"),
         "area",
     )
-    first_failure = F.min(F.when(F.col("_ws_fault").isNotNull(), F.struct("line_no", "row_id", "area", "_ws_fault")))
-    file_status = parsed.groupBy("release_id", "source_file").agg(first_failure.alias("_ws_fail"))
-    failed_files = file_status.where(F.col("_ws_fail").isNotNull()).select(
-        F.lit(product).alias("product"),
-        "release_id",
-        "source_file",
-        F.col("_ws_fail.line_no").alias("line_no"),
-        "_ws_fail._ws_fault.*",
+    seen = Observation()
+    parsed = written(parsed.observe(seen, F.count("_ws_fault").alias("faults")), f"{product}-cells")
+    first_failure = F.min(F.struct("line_no", "row_id", "area", "_ws_fault"))
+    failed_files = (
+        parsed.where(F.col("_ws_fault").isNotNull()).groupBy("release_id", "source_file").agg(first_failure.alias("_ws_fail"))
+        .select(F.lit(product).alias("product"), "release_id", "source_file", F.col("_ws_fail.line_no").alias("line_no"), "_ws_fail._ws_fault.*")
     )
-    good = parsed.join(failed_files.select("source_file"), "source_file", "left_anti")
+    faults = seen.get["faults"]
+    good = parsed.join(failed_files.select("source_file"), "source_file", "left_anti") if faults else parsed
     rows = good.select(
-        *_LINE_COLUMNS,
-        "period_month",
-        "state_name",
-        rate,
+        *_LINE_COLUMNS, "period_month", "state_name", rate,
         rate_to_monthly_volume(F.col(rate), F.col("period_month")).alias(measure),
     )
     return SeriesLoad(rows=rows, failed_files=failed_files, measure=measure, rate=rate)
@@ -278,6 +269,7 @@ def collapse_releases(keyed: DataFrame) -> DataFrame:
         F.col("_ws_last.v.oil_bbl").alias("oil_bbl"),
         F.col("_ws_last.v.gas_mcf").alias("gas_mcf"),
         F.col("_ws_first").alias("insert_order"),
+        "_ws_last.o.*",
     )
 
 
@@ -286,13 +278,33 @@ def load_ts_literal(load_ts: str) -> Column:
     return F.lit(load_ts).cast("timestamp_ntz")
 
 
-def upsert_fact(existing_fact: DataFrame, production: DataFrame, dim_state: DataFrame, load_ts: str) -> DataFrame:
-    """Apply accepted releases to the fact: matches are overwritten (even with NULL), ids kept."""
-    keyed = lookup_state(production, dim_state)
-    batch = collapse_releases(keyed)
+_FACT_KEY = ["state_id", "period_month"]
+
+
+def upsert_fact(
+    existing_fact: DataFrame, production: DataFrame, dim_state: DataFrame, load_ts: str, applied: DataFrame | None = None
+) -> DataFrame:
+    """Apply accepted releases to the fact: matches are overwritten (even with NULL), ids kept.
+
+    ``applied`` tells which release each row of the fact comes from (see
+    ``applied_releases``). With it, a release that arrives late fills gaps but
+    never replaces volumes of one published after it.
+    """
+    batch = collapse_releases(lookup_state(production, dim_state))
+    if applied is not None:
+        release = F.struct("published_at", "release_id")
+        held = applied.select(*_FACT_KEY, release.alias("_ws_held"))
+        batch = batch.join(held, _FACT_KEY, "left").where(F.col("_ws_held").isNull() | (release >= F.col("_ws_held")))
     return merge_fact(existing_fact, batch, load_ts_literal(load_ts), SOURCE_NAME)
 
 
+def applied_releases(applied: DataFrame | None, production: DataFrame, dim_state: DataFrame) -> DataFrame:
+    """Per (state_id, period_month), the last published release that holds it: published_at and release_id."""
+    rows = lookup_state(production, dim_state).select(*_FACT_KEY, "published_at", "release_id")
+    rows = rows if applied is None else rows.unionByName(applied)
+    return rows.groupBy(*_FACT_KEY).agg(F.max(F.struct("published_at", "release_id")).alias("last")).select(*_FACT_KEY, "last.*")
+
+
 def production_snapshot(fact: DataFrame, production: DataFrame, dim_state: DataFrame) -> DataFrame:
     """This run's (period_month, state_name) pairs with the fact's values, known states only."""
     pairs = lookup_state(production, dim_state).select("state_id", "period_month").distinct()

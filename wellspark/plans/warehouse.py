@@ -3,7 +3,8 @@
 ``load_warehouse`` reads the current version of a ``TableStore`` (or starts
 from empty tables), computes every output as a pure function of that version
 and the landed inputs, writes each output to a fresh folder and commits them
-together. Every step reads its inputs back from what was written, so a load
+together. States, counties, operators, statuses and wells only ever gain rows,
+so a load writes just the new ones and the table grows by a folder. Every step reads its inputs back from what was written, so a load
 that is stopped and started again with the same input and load time resumes
 after its last finished step and ends with exactly the same tables and ids.
 """
@@ -12,18 +13,28 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspark.functions.geo import feature_json, valid_coordinates
 from wellspark.plans import production as prod
 from wellspark.plans import wells as wl
-from wellspark.schemas import DEFAULT_REGISTRY_STATE, WAREHOUSE_TABLES, WELLS_SNAPSHOT_COLUMNS, create_star_schema
+from wellspark.schemas import (
+    DEFAULT_REGISTRY_STATE,
+    PRODUCTS,
+    REGISTRY_FIELDS,
+    WAREHOUSE_TABLES,
+    WELLS_SNAPSHOT_COLUMNS,
+    create_star_schema,
+    empty_table,
+)
+from wellspark.sources import sinks
+from wellspark.sources.rate_sheets import MissingColumnsError, sheet_layout
 from wellspark.sources.sinks import write_geojson_features, write_sorted_csv
-from wellspark.session import reliable_checkpoint
-from wellspark.sources.store import TableStore, count_rows
+from wellspark.sources.store import Place, TableStore, count_rows, parts_of
 from wellspark.sources.tables import LandedInputs
 
 log = logging.getLogger(__name__)
@@ -45,14 +56,16 @@ class LoadInterrupted(RuntimeError):
     """Raised by a load asked to stop after a given step (used to exercise restarts)."""
 
 
-def seed_states(existing: DataFrame, state_seed: DataFrame) -> DataFrame:
+def seed_states(existing: DataFrame, state_seed: DataFrame, only_new: bool = False) -> DataFrame:
     """Insert seeded states whose code is absent; existing rows never change.
 
-    The new state's id is its seed position.
+    The new state's id is its seed position. With ``only_new`` the added rows
+    alone are returned.
     """
     seeded = prod.seed_dimension(state_seed)
     new = seeded.join(existing.select("state_code"), "state_code", "left_anti")
-    return existing.unionByName(new.select(*existing.columns))
+    new = new.select(*existing.columns)
+    return new if only_new else existing.unionByName(new)
 
 
 def wells_county_counts(snapshot: DataFrame) -> DataFrame:
@@ -67,7 +80,7 @@ def county_csv_writer(df: DataFrame, path: str) -> None:
 class LoadResult:
     seq: int
     run_key: str
-    tables: dict[str, tuple[str, str]]
+    tables: dict[str, Place]
     counts: dict[str, int]
     unmapped_labels: list[str] = field(default_factory=list)
 
@@ -91,61 +104,118 @@ def load_warehouse(
     source_key: str,
     registry_state: str = DEFAULT_REGISTRY_STATE,
     stop_after: str | None = None,
+    states_of_lines: Column | None = None,
 ) -> LoadResult:
-    """Load facts, dimensions and wells into a new warehouse version and commit it."""
+    """Load facts, dimensions and wells into a new warehouse version and commit it.
+
+    ``registry_state`` is the state of all registry lines; ``states_of_lines``
+    may instead name the state of each line (a column expression on cleaned
+    lines), for several registries in one load. If another load commits
+    meanwhile, ``CommitConflict`` is raised and nothing is published; started
+    again, the load builds on the newer version.
+    """
     current = store.current()
-    previous = {}
-    if current is not None:
-        for name in WAREHOUSE_TABLES:
-            if name in current["tables"]:
-                path, fmt = current["tables"][name]
-                previous[name] = store.read_path(path, fmt)
-    previous = create_star_schema(spark, previous)
+    kept: dict[str, Place] = current["tables"] if current else {}
+    previous = create_star_schema(spark, {name: store.read_path(*kept[name]) for name in WAREHOUSE_TABLES if name in kept})
     run_key = run_key_for(f"{source_key}|{inputs.fingerprint()}", load_ts, registry_state, current["seq"] if current else None)
     finished = store.finished(run_key)
-    written: dict[str, tuple[str, str]] = {}
-
-    def step(name: str, build, fmt: str = "parquet", writer=None) -> DataFrame:
-        if name in finished:
-            written[name] = finished[name]
+    written: dict[str, Place] = {}
+
+    def step(name: str, build: Callable[[], DataFrame], fmt: str = "parquet", writer=None, grows: bool = False) -> DataFrame:
+        """Write a table, or only its new rows if it ``grows``, unless a stopped run has done so; the table read back."""
+        path = finished[name][0] if name in finished else store.write(run_key, name, build(), fmt, writer)
+        if grows and name in kept:
+            has_new = not store.read_path(path, fmt).isEmpty()
+            written[name] = (parts_of(kept[name]) + [path] * has_new, fmt)
         else:
-            path = store.write(run_key, name, build(), fmt, writer)
             written[name] = (path, fmt)
-        out = store.read_path(*written[name])
         if stop_after == name:
             raise LoadInterrupted(f"stopped after {name}")
-        return out
+        return store.read_path(*written[name])
 
-    dim_state = step("dim_state", lambda: seed_states(previous["dim_state"], inputs.state_seed))
+    require_inputs(inputs)
+    dim_state = step("dim_state", lambda: seed_states(previous["dim_state"], inputs.state_seed, only_new=True), grows=True)
     production = prod.load_production(inputs.oil_rate_sheets, inputs.gas_rate_sheets, inputs.rate_sheet_headers)
     step("failed_rate_files", lambda: production.oil.failed_files.unionByName(production.gas.failed_files))
     step("rejected_releases", lambda: production.rejected_releases)
-    # The merged production feeds the fact, the snapshot and the label warning: materialise it once.
-    production.rows = reliable_checkpoint(production.rows)
+    # The merged production feeds the fact, the snapshot and the label warning: write it once.
+    production.rows = sinks.written(production.rows, "merged-production")
     labels = prod.warn_unmapped(prod.unmapped_labels(production.rows, dim_state))
+    applied = store.read_path(*kept["applied_releases"]) if "applied_releases" in kept else None
     fact = step(
         "fact_state_production_monthly",
-        lambda: prod.upsert_fact(previous["fact_state_production_monthly"], production.rows, dim_state, load_ts),
+        lambda: prod.upsert_fact(previous["fact_state_production_monthly"], production.rows, dim_state, load_ts, applied),
     )
+    step("applied_releases", lambda: prod.applied_releases(applied, production.rows, dim_state))
     step("production_snapshot", lambda: prod.production_snapshot(fact, production.rows, dim_state))
 
-    state_id = wl.require_state(dim_state, registry_state)
-    # Cleaned lines feed three dimensions, the wells and the snapshot: materialise them once.
-    cleaned = reliable_checkpoint(wl.clean_registry(inputs.well_registry, registry_state))
-    dim_operator = step("dim_operator", lambda: wl.extend_operator_dim(previous["dim_operator"], cleaned))
-    dim_status = step("dim_well_status", lambda: wl.extend_status_dim(previous["dim_well_status"], cleaned))
-    dim_county = step("dim_county", lambda: wl.extend_county_dim(previous["dim_county"], cleaned, state_id))
-    resolved = wl.resolve_foreign_keys(cleaned, dim_operator, dim_status, dim_county, state_id)
+    cleaned = wl.clean_registry(inputs.well_registry, registry_state)
+    if states_of_lines is None:
+        state: int | DataFrame = wl.require_state(dim_state, registry_state)
+    else:
+        cleaned, state = cleaned.withColumn("state_code", states_of_lines), dim_state
+    # Cleaned lines feed three dimensions, the wells and the snapshot: write them once.
+    cleaned = sinks.written(cleaned, "cleaned-registry")
+    if states_of_lines is not None:
+        wl.require_states(dim_state, cleaned)
+    dim_operator = step("dim_operator", lambda: wl.extend_operator_dim(previous["dim_operator"], cleaned, only_new=True), grows=True)
+    dim_status = step("dim_well_status", lambda: wl.extend_status_dim(previous["dim_well_status"], cleaned, only_new=True), grows=True)
+    dim_county = step("dim_county", lambda: wl.extend_county_dim(previous["dim_county"], cleaned, state, only_new=True), grows=True)
+    resolved = wl.resolve_foreign_keys(cleaned, dim_operator, dim_status, dim_county, state)
     step("rejected_wells", lambda: wl.check_constraints(wl.filter_natural_key(cleaned))[1])
-    step("dim_well", lambda: wl.insert_wells_first_wins(previous["dim_well"], resolved))
+    step("dim_well", lambda: wl.insert_wells_first_wins(previous["dim_well"], resolved, only_new=True), grows=True)
     snapshot = step("wells_snapshot", lambda: wl.wells_snapshot(resolved))
     step("wells_by_county", lambda: wells_county_counts(snapshot), fmt="csv", writer=county_csv_writer)
 
-    seq = store.commit(run_key, written)
+    seq = store.commit(run_key, {**kept, **written}, current["seq"] if current else 0)
     counts = {name: count_rows(store.read_path(*written[name])) for name in OUTPUT_ORDER}
     return LoadResult(seq=seq, run_key=run_key, tables=written, counts=counts, unmapped_labels=labels)
 
 
+def require_inputs(inputs: LandedInputs) -> None:
+    """Fail before anything is loaded, naming every required column that any input lacks."""
+    missing = {}
+    for product, spec in PRODUCTS.items():
+        if sheet_layout(inputs.rate_sheet_headers, product).month_column is None:
+            missing[spec["table"]] = ["Month"]
+    absent = [c for c in REGISTRY_FIELDS if c not in inputs.well_registry.columns]
+    if absent:
+        missing["well_registry"] = absent
+    if missing:
+        raise MissingColumnsError(", ".join(missing), [f"{table}.{c}" for table, columns in missing.items() for c in columns])
+
+
+def version_changes(store: TableStore, before: dict | None, after: dict) -> DataFrame:
+    """What a load changed between two committed versions, one row per warehouse table.
+
+    Columns: table_name, rows_before, inserted, updated, rows_after. Rows of
+    all tables but the fact never change, so the rows of their added folders
+    are counted; the fact is compared by key, and counts as updated where a
+    volume differs (NULL differs from any number).
+    """
+    spark, rows = store.spark, []
+    for name in WAREHOUSE_TABLES:
+        old = before["tables"].get(name) if before else None
+        new = after["tables"][name]
+        n_before = count_rows(store.read_path(*old)) if old else 0
+        if name != "fact_state_production_monthly":
+            added = [part for part in parts_of(new) if not old or part not in parts_of(old)]
+            inserted, updated = (count_rows(store.read_path(added, new[1])) if added else 0), 0
+        else:
+            changed = changed_fact_rows(store.read_path(*old) if old else empty_table(spark, name), store.read_path(*new))
+            inserted, updated = changed.agg(F.count_if("added"), F.count_if(~F.col("added"))).first()
+        rows.append((name, n_before, inserted, updated, n_before + inserted))
+    return spark.createDataFrame(rows, "table_name string, rows_before long, inserted long, updated long, rows_after long")
+
+
+def changed_fact_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Fact rows that are new (``added``) or whose volumes differ from ``before``."""
+    keys, values = ["state_id", "period_month"], F.struct("oil_bbl", "gas_mcf")
+    old = before.select(*keys, values.alias("old"))
+    joined = after.select(*keys, "oil_bbl", "gas_mcf").join(old, keys, "left")
+    return joined.where(~values.eqNullSafe(F.col("old"))).select(*keys, F.col("old").isNull().alias("added"))
+
+
 def current_tables(store: TableStore) -> dict[str, DataFrame]:
     """The committed warehouse tables and snapshots of a store, by name."""
     version = store.current()

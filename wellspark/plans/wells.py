@@ -125,37 +125,56 @@ def require_state(dim_state: DataFrame, state_code: str) -> int:
     return int(rows[0].state_id)
 
 
-def extend_operator_dim(existing: DataFrame, cleaned: DataFrame) -> DataFrame:
+def require_states(dim_state: DataFrame, cleaned: DataFrame) -> None:
+    """Fail naming every state of the cleaned lines that is not seeded."""
+    absent = cleaned.select("state_code").distinct().join(F.broadcast(dim_state), "state_code", "left_anti").collect()
+    if absent:
+        raise StateNotSeededError(f"states not in the state dimension: {sorted(str(r.state_code) for r in absent)}")
+
+
+def extend_operator_dim(existing: DataFrame, cleaned: DataFrame, only_new: bool = False) -> DataFrame:
     """Add operators not yet present (exact text), in order of first appearance."""
     members = distinct_members(cleaned, "operator_name", "line_order")
-    return extend_dimension(existing, members, ["operator_name"], "operator_id")
+    return extend_dimension(existing, members, ["operator_name"], "operator_id", only_new=only_new)
 
 
-def extend_status_dim(existing: DataFrame, cleaned: DataFrame) -> DataFrame:
+def extend_status_dim(existing: DataFrame, cleaned: DataFrame, only_new: bool = False) -> DataFrame:
     """Add well statuses not yet present; the description is the natural key."""
     members = distinct_members(cleaned, "status_desc", "line_order")
-    return extend_dimension(existing, members, ["status_desc"], "status_id")
+    return extend_dimension(existing, members, ["status_desc"], "status_id", only_new=only_new)
 
 
-def extend_county_dim(existing: DataFrame, cleaned: DataFrame, state_id: int) -> DataFrame:
-    """Add counties not yet present, within the registry's state: key (state_id, county_name)."""
+def extend_county_dim(existing: DataFrame, cleaned: DataFrame, state_id: int | DataFrame, only_new: bool = False) -> DataFrame:
+    """Add counties not yet present, within the registry's state: key (state_id, county_name).
+
+    For lines of several registries, ``state_id`` is a table that gives the
+    state_id of each state_code.
+    """
+    if isinstance(state_id, DataFrame):
+        named = cleaned.join(F.broadcast(state_id.select("state_code", "state_id")), "state_code")  # at most one row per state
+        first = named.where(nonblank("county_name")).groupBy("state_id", "county_name").agg(F.min("line_order").alias("first_seen"))
+        return extend_dimension(existing, first, ["state_id", "county_name"], "county_id", only_new=only_new)
     members = distinct_members(cleaned, "county_name", "line_order").withColumn("state_id", F.lit(state_id).cast("long"))
-    return extend_dimension(existing, members, ["state_id", "county_name"], "county_id")
+    return extend_dimension(existing, members, ["state_id", "county_name"], "county_id", only_new=only_new)
 
 
-def resolve_foreign_keys(cleaned: DataFrame, dim_operator: DataFrame, dim_status: DataFrame, dim_county: DataFrame, state_id: int) -> DataFrame:
-    """Add operator_id, status_id and county_id by exact cleaned name; misses give NULL.
+def resolve_foreign_keys(
+    cleaned: DataFrame, dim_operator: DataFrame, dim_status: DataFrame, dim_county: DataFrame, state_id: int | DataFrame
+) -> DataFrame:
+    """Add operator_id, status_id, state_id and county_id by exact cleaned name; misses give NULL.
 
-    The county is looked up within the registry's state. The join strategy is
+    A county is looked up within its line's state. The join strategy is
     left to adaptive execution, which broadcasts a dimension once its actual
     size is known to be small.
     """
-    counties = dim_county.where(F.col("state_id") == F.lit(state_id)).select("county_name", "county_id")
+    if isinstance(state_id, DataFrame):
+        placed = cleaned.join(F.broadcast(state_id.select("state_code", "state_id")), "state_code")
+    else:
+        placed = cleaned.withColumn("state_id", F.lit(state_id).cast("long"))
     return (
-        cleaned.join(dim_operator.select("operator_name", "operator_id"), "operator_name", "left")
+        placed.join(dim_operator.select("operator_name", "operator_id"), "operator_name", "left")
         .join(dim_status.select("status_desc", "status_id"), "status_desc", "left")
-        .join(counties, "county_name", "left")
-        .withColumn("state_id", F.lit(state_id).cast("long"))
+        .join(dim_county.select("state_id", "county_name", "county_id"), ["state_id", "county_name"], "left")
     )
 
 
@@ -178,14 +197,14 @@ _DIM_WELL_VALUES = [
 ]
 
 
-def insert_wells_first_wins(existing: DataFrame, resolved: DataFrame) -> DataFrame:
+def insert_wells_first_wins(existing: DataFrame, resolved: DataFrame, only_new: bool = False) -> DataFrame:
     """Add wells not yet present: per well number, the first line passing the checks.
 
     Lines are ordered by (extracted_at, extract_file, line_no). Lines failing
     the coordinate checks are skipped before the first line is chosen.
     """
     accepted, _ = check_constraints(filter_natural_key(resolved))
-    return insert_first_wins(existing, accepted, "source_well_id", "line_order", "well_id", _DIM_WELL_VALUES)
+    return insert_first_wins(existing, accepted, "source_well_id", "line_order", "well_id", _DIM_WELL_VALUES, only_new)
 
 
 def line_outcomes(cleaned: DataFrame) -> DataFrame:
