@@ -13,7 +13,7 @@ from wellspark.schemas import REGISTRY_FIELDS
 from wellspark.plans import production as prod
 from wellspark.plans import wells as wl
 from wellspark.sources.rate_sheets import read_rate_csv
-from wellspark.sources.registry import read_registry_csv
+from wellspark.sources.registry import read_registry_csv, read_registry_files, split_plain_lines
 
 
 def test_rate_csv_round_trip(spark):
@@ -64,3 +64,22 @@ def test_registry_columns_follow_each_header(spark, tmp_path):
     assert sorted(r.extract_file for r in rows) == ["a.csv", "b.csv"]
     for r in rows:
         assert r.line_no == 2 and all(r[f] == f"{f}\nof {r.extract_file[0]}" for f in REGISTRY_FIELDS)
+
+
+def test_malformed_records_are_listed_not_shifted(spark, tmp_path):
+    # Made-up extract: an unquoted comma in a name, and a line that ends early.
+    good = "001,Well,ERIE,Acme,Active,42.5,-78.5,3/4/2020,2020-01-01"
+    lines = [",".join(REGISTRY_FIELDS), good, good.replace("Well", "Smith, Jr. 1"), "003,Well,ERIE", good.replace("001", "004")]
+    (tmp_path / "x.csv").write_text("\n".join(lines) + "\n")
+    for multi_line in (False, True):
+        files = read_registry_files(spark, str(tmp_path), multi_line)
+        assert sorted((r.line_no, r.API_WellNo, r.County) for r in files.lines.collect()) == [(2, "001", "ERIE"), (5, "004", "ERIE")]
+        assert sorted((r.extract_file, r.line_no, r.line) for r in files.malformed.collect()) == [("x.csv", 3, lines[2]), ("x.csv", 4, lines[3])]
+
+
+def test_plain_lines_keep_their_columns(spark):
+    lines = spark.createDataFrame([(1, 'a,"b,c'), (2, "a,b,c,d"), (3, "a,"), (4, "")], "line_no long, line string")
+    got = [tuple(r)[2:] for r in split_plain_lines(lines, ["x", "y", "z"]).orderBy("line_no").collect()]
+    assert got == [
+        (3, None, "a", '"b', "c"), (4, "too_many_fields", None, None, None), (2, "too_few_fields", "a", "", None), (1, "too_few_fields", "", None, None),
+    ]

@@ -10,7 +10,7 @@ from xml.sax.saxutils import escape
 import pytest
 
 from wellspark.plans import deliveries
-from wellspark.sources.workbooks import scan_csv_documents, scan_workbooks, unreadable_workbooks
+from wellspark.sources.workbooks import read_rate_folder, scan_csv_documents, scan_rate_files, scan_workbooks, unreadable_workbooks
 
 SCHEMA = "file_name string, product string, published_at timestamp, content binary"
 T0 = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
@@ -109,3 +109,34 @@ def test_differences_between_deliveries(compared):
         ("other", "workbook_only", 3, 93000.0, None), ("twice", "csv_failed", None, None, None), ("alone", "csv_failed", None, None, None),
         ("both", "csv_failed", None, None, None), ("both", "workbook_failed", None, None, None),
     }
+
+
+def test_every_valid_workbook_is_read(spark):
+    # Rows and cells without a position, and a date cell, as some programs write them.
+    text = lambda t: f'<c t="inlineStr"><is><t>{t}</t></is></c>'
+    rows = [text("Month") + text(OIL[1]), '<c t="d"><v>2025-05-01T00:00:00</v></c><c><v>41</v></c>', text("Apr 2025") + "<c/>"]
+    rows += [text("Mar 2025") + f"<c><v>{i}</v></c>" for i in range(6000)]  # more lines than are decoded at once
+    sheet = "".join(f"<row>{row}</row>" for row in rows)
+    source, out = zipfile.ZipFile(io.BytesIO(workbook([]))), io.BytesIO()
+    with zipfile.ZipFile(out, "w") as z:
+        for name in source.namelist():
+            z.writestr(name, f'<worksheet xmlns="{MAIN}"><sheetData>{sheet}</sheetData></worksheet>' if name.endswith("s.xml") else source.read(name))
+    got = volumes(deliveries.load_volumes(scan_workbooks(files(spark, {"a.xlsx": out.getvalue()}))))
+    assert len(got) == 6002 and got["a", 2, dt.date(2025, 5, 1), "Texas"] == 41 * 31000.0 and got["a", 3, dt.date(2025, 4, 1), "Texas"] is None
+
+
+def test_folder_of_both_kinds_of_file(spark, tmp_path):
+    made = {
+        "a.xlsx": workbook([OIL, ["May 2025", 1, None], ["Apr 2025", 2, None]]),
+        "b.CSV": b'Month,Texas Crude Oil,Lake Shelf Tract Crude Oil\nMay 2025,,3\n',
+        "c.csv": b"Month,Texas Crude Oil\nMay 2025,7\nMay 2025,7\n", "d.csv": b"Month,Texas Crude Oil\nMay 2025,W\n",
+        "gas.xlsx": workbook([["Month", "Texas Natural Gas"], ["Jun 2025", 1]]),
+    }
+    for name, content in made.items():
+        (tmp_path / name).write_bytes(content)
+    releases = files(spark, made).drop("content")
+    states = spark.createDataFrame([(44, "TX", "Texas")], "state_id long, state_code string, state_name string")
+    fact, refused = deliveries.merge_files(deliveries.load_volumes(scan_rate_files(read_rate_folder(spark, str(tmp_path), releases))), releases, states)
+    day = lambda m: dt.date(2025, m, 1)
+    assert {tuple(r) for r in fact.collect()} == {(44, day(4), 60000.0, None), (44, day(5), None, None), (44, day(6), None, 30000.0)}
+    assert {r.file_name for r in refused.collect()} == {"c.csv", "d.csv"}

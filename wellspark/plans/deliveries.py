@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellspark.functions.dates import month_start
-from wellspark.plans.production import load_cells
+from wellspark.plans.production import load_cells, lookup_state
 from wellspark.schemas import PRODUCTS
 from wellspark.sources.rate_sheets import is_aggregate_label, state_label
+from wellspark.sources.sinks import written
 from wellspark.sources.workbooks import DeliveredFiles
 
 
@@ -26,7 +27,7 @@ def load_volumes(files: DeliveredFiles) -> DeliveredVolumes:
 
     A number cell is read as its decimal text, which gives the same number.
     """
-    sheets = files.decoded.where(F.col("header").isNotNull() & F.col("error").isNull()).select(
+    sheets = files.readable.where(F.col("header").isNotNull() & F.col("error").isNull()).select(
         F.lit(None).cast("long").alias("row_id"),
         F.lit(None).cast("long").alias("release_id"),
         F.col("file_name").alias("source_file"),
@@ -49,6 +50,30 @@ def load_volumes(files: DeliveredFiles) -> DeliveredVolumes:
     return DeliveredVolumes(reduce(DataFrame.unionByName, rows), reduce(DataFrame.unionByName, failed))
 
 
+def merge_files(load: DeliveredVolumes, releases: DataFrame, dim_state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The monthly fact of all loaded files, and the refused files with their reason.
+
+    Per state and month each volume comes from the file of its product that
+    was published last among those holding the pair, even if it is NULL there;
+    of files published together the greatest name counts. A file that holds a
+    month and area twice is refused like one that failed.
+    """
+    counted = load.rows.groupBy("file_name", "product", "period_month", "state_name").agg(
+        F.count(F.lit(1)).alias("times"), F.first("volume").alias("volume")
+    )
+    counted = written(counted, "file-volumes")
+    repeated = counted.where("times > 1").groupBy("file_name", "product").agg(
+        F.concat(F.lit("repeats a month and area: "), F.min(F.concat_ws(" ", "period_month", "state_name"))).alias("reason")
+    )
+    refused = load.failed_files.select("file_name", "product", "reason").unionByName(repeated)
+    good = counted.join(repeated.select("file_name"), "file_name", "left_anti").join(releases.select("file_name", "published_at"), "file_name")
+    last = lambda product: F.max(F.when(F.col("product") == product, F.struct("published_at", "file_name", "volume")))["volume"]
+    fact = lookup_state(good, dim_state).groupBy("state_id", "period_month").agg(
+        *[last(product).alias(spec["measure"]) for product, spec in PRODUCTS.items()]
+    )
+    return fact, refused
+
+
 def _release() -> Column:
     """A file's name without its extension."""
     return F.regexp_replace("file_name", r"\.[^.]*$", "").alias("release_name")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import csv
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wellspark.operators.keys import assign_surrogate_keys
 from wellspark.schemas import REGISTRY_FIELDS
@@ -65,43 +68,88 @@ def _headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
     return files
 
 
-def read_registry_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+@dataclass
+class RegistryFiles:
+    """Lines read from registry CSV files; malformed ones are kept apart, with their text."""
+
+    lines: DataFrame  # the landed layout: extract_file, extracted_at, line_no and the files' columns
+    malformed: DataFrame  # extract_file, line_no, line
+
+
+_BAD = "_ws_malformed"
+
+
+def read_registry_files(spark: SparkSession, path: str, multi_line: bool = False) -> RegistryFiles:
     """Read delivered registry CSV extracts into the landed layout, every field as text.
 
     Columns are matched by name, so files may order them differently. Padding
-    is kept (the cleaner strips it), doubled quotes are read as one quote, and
-    each file's records are numbered from 2 (the header is line 1). With
-    ``multi_line`` quoted fields may hold line breaks; such files cannot be
-    split among tasks. The extract time is the file's modification time.
+    is kept (the cleaner strips it), doubled quotes are read as one quote. A
+    record with more or fewer fields than its file's header is never shifted
+    into other columns: it is listed as malformed. With ``multi_line`` quoted
+    fields may hold line breaks; such files cannot be split among tasks.
+
+    Files may carry extract_file, extracted_at and line_no as columns. Without
+    them, the file's name and modification time are used and its records are
+    numbered from 2 (the header is line 1).
     """
-    reader = (
-        spark.read.option("header", "true")
-        .option("escape", '"')
-        .option("multiLine", str(multi_line).lower())
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("inferSchema", "false")
-    )
     parts = []
-    for files in _headers(spark, path).values():
-        part = reader.csv(files)
+    for header, files in _headers(spark, path).items():
+        names = next(csv.reader([header.lstrip("\ufeff")]))
+        schema = T.StructType([T.StructField(n, T.StringType()) for n in [*names, _BAD]])
+        part = (
+            spark.read.schema(schema)
+            .option("header", "true")
+            .option("columnNameOfCorruptRecord", _BAD)
+            .option("escape", '"')
+            .option("multiLine", str(multi_line).lower())
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+            .csv(files)
+        )
         require_registry_fields(part, path)
         parts.append(part.select("*", "_metadata"))
     if not parts:
         raise MissingColumnsError(path, list(REGISTRY_FIELDS))
     raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    names = [c for c in raw.columns if c != "_metadata"]
-    tagged = raw.select(
-        *names,
-        F.col("_metadata.file_name").alias("extract_file"),
-        F.col("_metadata.file_modification_time").alias("extracted_at"),
-        F.monotonically_increasing_id().alias("_ws_order"),
+    names = [c for c in raw.columns if c not in ("_metadata", _BAD, "extracted_at", *LINE_KEY)]
+    if set(LINE_KEY) <= set(raw.columns):
+        extracted = F.col("extracted_at").cast("timestamp") if "extracted_at" in raw.columns else F.col("_metadata.file_modification_time")
+        numbered = raw.select("extract_file", extracted.alias("extracted_at"), F.col("line_no").cast("long").alias("line_no"), *names, _BAD)
+    else:
+        tagged = raw.select(
+            *names, _BAD,
+            F.col("_metadata.file_name").alias("extract_file"),
+            F.col("_metadata.file_modification_time").alias("extracted_at"),
+            F.monotonically_increasing_id().alias("_ws_order"),
+        )
+        numbered = assign_surrogate_keys(tagged, ["extract_file", "_ws_order"], "_ws_seq")
+        first = numbered.groupBy("extract_file").agg(F.min("_ws_seq").alias("_ws_first"))
+        numbered = numbered.join(first, "extract_file").select(
+            "extract_file", "extracted_at", (F.col("_ws_seq") - F.col("_ws_first") + 2).alias("line_no"), *names, _BAD
+        )
+    return RegistryFiles(
+        numbered.where(F.col(_BAD).isNull()).drop(_BAD),
+        numbered.where(F.col(_BAD).isNotNull()).select(*LINE_KEY, F.col(_BAD).alias("line")),
     )
-    numbered = assign_surrogate_keys(tagged, ["extract_file", "_ws_order"], "_ws_seq")
-    first = numbered.groupBy("extract_file").agg(F.min("_ws_seq").alias("_ws_first"))
-    return numbered.join(first, "extract_file").select(
-        "extract_file",
-        "extracted_at",
-        (F.col("_ws_seq") - F.col("_ws_first") + 2).alias("line_no"),
-        *names,
+
+
+def read_registry_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """The well-formed lines of delivered registry CSV extracts (see ``read_registry_files``)."""
+    return read_registry_files(spark, path, multi_line).lines
+
+
+def split_plain_lines(lines: DataFrame, fields: list[str], line: str = "line") -> DataFrame:
+    """Registry lines without quoting, cut at every comma into the named ``fields``.
+
+    Adds ``field_count`` and ``problem``: ``too_few_fields``, where the absent
+    fields are NULL, or ``too_many_fields``, where a value holds a comma and
+    no field can be trusted, so all are NULL.
+    """
+    cut = lines.withColumn("_ws_fields", F.split(line, ",", -1))
+    count = F.size("_ws_fields")
+    problem = F.when(count > len(fields), "too_many_fields").when(count < len(fields), "too_few_fields")
+    whole = count <= len(fields)
+    return cut.select(
+        *lines.columns, count.alias("field_count"), problem.alias("problem"),
+        *[F.when(whole, F.get("_ws_fields", F.lit(i))).alias(name) for i, name in enumerate(fields)],
     )

@@ -2,9 +2,10 @@
 
 Spark has no spreadsheet source, so decoding is the one step that runs Python
 on the executors: ``mapInPandas`` opens each file once and emits one finished
-row per line and headed column. The rows are written before anything reads
-them, so no file is decoded again. Files are the unit of parallelism, and one
-that cannot be opened is reported, not fatal.
+row per line and headed column. Sheets are parsed as a stream, so memory does
+not grow with their length. The rows are written before anything reads them,
+so no file is decoded again. Files are the unit of parallelism, and one that
+cannot be read to its end is reported, not fatal.
 """
 
 from __future__ import annotations
@@ -18,10 +19,12 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import groupby, islice
+from operator import itemgetter
 from xml.etree import ElementTree
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspark.functions.dates import month_start
@@ -41,6 +44,7 @@ CELL_SCHEMA = (
     "opened boolean, error string"
 )
 NO_MONTH = "no Month column"
+_ROWS = 5000
 
 Cell = tuple[int, int, float | None, str | None]
 
@@ -68,32 +72,57 @@ def _first_sheet_path(z: zipfile.ZipFile) -> str:
     raise ValueError("first sheet not found")
 
 
-def workbook_cells(content: bytes):
-    """Yield (row, column, number, text) for every non-empty cell of the first sheet."""
+def _shared_texts(z: zipfile.ZipFile) -> list[str]:
+    if "xl/sharedStrings.xml" not in z.namelist():
+        return []
+    texts, item = [], f"{{{_NS['m']}}}si"
+    with z.open("xl/sharedStrings.xml") as source:
+        for _, node in ElementTree.iterparse(source):
+            if node.tag == item:
+                texts.append(_text_of(node))
+                node.clear()
+    return texts
+
+
+def _cell_value(cell, shared: list[str]) -> tuple[float | None, str | None]:
+    """(number, text) of a cell; both None if it is empty."""
+    kind, value = cell.get("t", "n"), cell.find("m:v", _NS)
+    if kind == "inlineStr":
+        inline = cell.find("m:is", _NS)
+        return None, _text_of(inline) if inline is not None else None
+    if value is None or value.text is None:
+        return None, None
+    if kind == "s":
+        return None, shared[int(value.text)]
+    if kind in ("str", "e", "d"):  # formula texts, errors and ISO dates
+        return None, value.text
+    return float(value.text), None
+
+
+def workbook_cells(content: bytes) -> Iterator[Cell]:
+    """Yield (row, column, number, text) for every non-empty cell of the first sheet, row by row.
+
+    A row or cell that does not state its position follows the one before it.
+    """
     z = zipfile.ZipFile(io.BytesIO(content))
-    shared = []
-    if "xl/sharedStrings.xml" in z.namelist():
-        sst = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
-        shared = [_text_of(si) for si in sst.findall("m:si", _NS)]
-    sheet = ElementTree.fromstring(z.read(_first_sheet_path(z)))
-    for cell in sheet.iter(f"{{{_NS['m']}}}c"):
-        match = _CELL_REF.match(cell.get("r", ""))
-        if not match:
-            continue
-        row, col = int(match.group(2)), _column_number(match.group(1))
-        kind = cell.get("t", "n")
-        value = cell.find("m:v", _NS)
-        if kind == "inlineStr":
-            inline = cell.find("m:is", _NS)
-            yield row, col, None, _text_of(inline) if inline is not None else None
-        elif kind == "s" and value is not None:
-            yield row, col, None, shared[int(value.text)]
-        elif kind in ("str", "e") and value is not None:
-            yield row, col, None, value.text
-        elif kind == "b" and value is not None:
-            yield row, col, float(value.text), None
-        elif value is not None and value.text is not None:
-            yield row, col, float(value.text), None
+    shared = _shared_texts(z)
+    tag = {name: f"{{{_NS['m']}}}{name}" for name in ("sheetData", "row", "c")}
+    rows, row, col = None, 0, 0
+    with z.open(_first_sheet_path(z)) as source:
+        for event, node in ElementTree.iterparse(source, events=("start", "end")):
+            if event == "start":
+                if node.tag == tag["sheetData"]:
+                    rows = node
+                elif node.tag == tag["row"]:
+                    row, col = int(node.get("r", row + 1)), 0
+            elif node.tag == tag["c"]:
+                place = _CELL_REF.match(node.get("r", ""))
+                col = _column_number(place.group(1)) if place else col + 1
+                number, text = _cell_value(node, shared)
+                if (number, text) != (None, None):
+                    yield row, col, number, text
+            elif node.tag == tag["row"]:
+                rows.clear()
 
 
 def csv_cells(content: bytes) -> Iterator[Cell]:
@@ -113,36 +142,40 @@ def _month_text(number: float | None, text: str | None) -> str | None:
         return str(number)
 
 
-def _lines(cells: Iterable[Cell]) -> tuple[list[tuple], bool]:
-    """One (row, month text, header, number, text) per line and headed column, and whether there is a Month column."""
-    rows: dict[int, dict[int, tuple]] = {}
+def _lines(cells: Iterable[Cell]) -> Iterator[tuple]:
+    """(row, month text, header, number, text, True, error) per line and headed column.
+
+    Row 1 holds the headers. Without a Month header every row says so, and a
+    row of its own, without a header, does too.
+    """
     empty = (None, None)
-    for row, col, number, text in cells:
-        rows.setdefault(row, {})[col] = (number, text)
-    named = {col: str(number) if text is None else text for col, (number, text) in rows.pop(1, {}).items() if (number, text) != empty}
-    month = next((col for col, header in named.items() if header.strip() == "Month"), None)
-    areas = {col: header for col, header in named.items() if header and header.strip() != "Month"}
-    return [
-        (row, _month_text(*line.get(month, empty)), header, *line.get(col, empty))
-        for row, line in sorted(rows.items())
-        for col, header in areas.items()
-    ], month is not None
-
-
-def _decoder(read: Callable[[bytes], Iterable[Cell]]):
+    areas, month = {}, None
+    for row, group in groupby(cells, key=itemgetter(0)):
+        line = {col: (number, text) for _, col, number, text in group}
+        if row == 1:
+            named = {col: str(number) if text is None else text for col, (number, text) in line.items()}
+            month = next((col for col, header in named.items() if header.strip() == "Month"), None)
+            areas = {col: header for col, header in named.items() if header and header.strip() != "Month"}
+            continue
+        for col, header in areas.items():
+            yield (row, _month_text(*line.get(month, empty)), header, *line.get(col, empty), True, None if month else NO_MONTH)
+    if month is None:
+        yield (None, None, None, None, None, True, NO_MONTH)
+
+
+def _decoder(reader_of: Callable[[str], Callable[[bytes], Iterable[Cell]]]):
     names = [field.split()[0] for field in CELL_SCHEMA.split(", ")]
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for name, product, content in zip(batch["file_name"], batch["product"], batch["content"]):
                 try:
-                    lines, has_month = _lines(read(bytes(content)))
-                    out = [(name, product, *line, True, None if has_month else NO_MONTH) for line in lines]
-                    if not has_month:
-                        out.append((name, product, None, None, None, None, None, True, NO_MONTH))
+                    lines = _lines(reader_of(name)(bytes(content)))
+                    while part := list(islice(lines, _ROWS)):
+                        yield pd.DataFrame([(name, product, *line) for line in part], columns=names)
                 except Exception as exc:  # any unreadable upload is reported with its error
-                    out = [(name, product, None, None, None, None, None, False, f"{type(exc).__name__}: {exc}")]
-                yield pd.DataFrame(out, columns=names)
+                    failed = (name, product, None, None, None, None, None, False, f"{type(exc).__name__}: {exc}")
+                    yield pd.DataFrame([failed], columns=names)
 
     return decode
 
@@ -153,10 +186,15 @@ class DeliveredFiles:
 
     decoded: DataFrame
 
+    @property
+    def readable(self) -> DataFrame:
+        """Rows of the files that could be read to their end."""
+        return self.decoded.join(self.unreadable.select("file_name"), "file_name", "left_anti").select(*self.decoded.columns)
+
     @property
     def cells(self) -> DataFrame:
         """file_name, product, sheet_row, month, header, value, text: one row per line and headed column."""
-        return self.decoded.where(F.col("header").isNotNull()).select(
+        return self.readable.where(F.col("header").isNotNull()).select(
             "file_name", "product", "sheet_row", month_start("month_text").alias("month"), "header",
             F.col("number").alias("value"), F.when(F.length("text") > 0, F.col("text")).alias("text"),
         )
@@ -172,19 +210,34 @@ class DeliveredFiles:
         return self.decoded.where(F.col("header").isNull()).select("file_name", "product", "error")
 
 
-def _scan(files: DataFrame, read: Callable[[bytes], Iterable[Cell]], name: str) -> DeliveredFiles:
+def _scan(files: DataFrame, reader_of: Callable[[str], Callable[[bytes], Iterable[Cell]]], name: str) -> DeliveredFiles:
     content = files.select("file_name", "product", "content").repartition("file_name")
-    return DeliveredFiles(written(content.mapInPandas(_decoder(read), CELL_SCHEMA), name))
+    return DeliveredFiles(written(content.mapInPandas(_decoder(reader_of), CELL_SCHEMA), name))
 
 
 def scan_workbooks(workbooks: DataFrame) -> DeliveredFiles:
     """The first sheet of each workbook: row 1 holds the headers, later rows its lines."""
-    return _scan(workbooks, workbook_cells, "workbook-cells")
+    return _scan(workbooks, lambda _: workbook_cells, "workbook-cells")
 
 
 def scan_csv_documents(documents: DataFrame) -> DeliveredFiles:
     """CSV documents held in a ``content`` column, by the same layout rules as workbooks."""
-    return _scan(documents, csv_cells, "csv-cells")
+    return _scan(documents, lambda _: csv_cells, "csv-cells")
+
+
+def scan_rate_files(files: DataFrame) -> DeliveredFiles:
+    """Files of both kinds: names ending in ``.csv``, in any case, are CSV documents, all others workbooks."""
+    return _scan(files, lambda name: csv_cells if name.lower().endswith(".csv") else workbook_cells, "rate-file-cells")
+
+
+def read_rate_folder(spark: SparkSession, folder: str, releases: DataFrame) -> DataFrame:
+    """The files of a folder as file_name, product, published_at and content.
+
+    ``releases`` gives each file_name its product and published_at; files it
+    does not name are not read.
+    """
+    files = spark.read.format("binaryFile").load(folder).select(F.col("_metadata.file_name").alias("file_name"), "content")
+    return releases.select("file_name", "product", "published_at").join(files, "file_name")
 
 
 def unreadable_workbooks(workbooks: DataFrame) -> DataFrame:
