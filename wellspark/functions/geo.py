@@ -36,3 +36,19 @@ def feature(properties: list[str], longitude: str = "longitude", latitude: str =
 def feature_json(properties: list[str], longitude: str = "longitude", latitude: str = "latitude") -> Column:
     """The feature as JSON text, NULL properties written as null rather than dropped."""
     return F.to_json(feature(properties, longitude, latitude), {"ignoreNullFields": "false"})
+
+
+def map_tile(zoom: int, longitude: str = "longitude", latitude: str = "latitude") -> tuple[Column, Column]:
+    """(x, y) of the Web Mercator tile that holds a point; tile 0/0 is in the north-west.
+
+    Points beyond the edge of the map, the poles among them, belong to the
+    first or last row, longitude 180 to the last column.
+    """
+    n = 1 << zoom
+    angle = F.radians(_col(latitude))
+    stretch = F.tan(angle) + 1 / F.cos(angle)
+    x = F.floor(n * (_col(longitude) + 180) / 360)
+    # At the south pole the stretch is zero or less and has no logarithm.
+    y = F.when(stretch <= 0, F.lit(n - 1)).otherwise(F.floor(n * (1 - F.ln(stretch) / F.pi()) / 2))
+    inside = lambda v: F.least(F.greatest(v, F.lit(0)), F.lit(n - 1)).cast("int")
+    return inside(x), inside(y)

@@ -66,3 +66,28 @@ def well_history(cleaned: DataFrame) -> DataFrame:
     return versions(daily, ["source_well_id"], ["effective"], list(WELL_DETAILS), "effective").select(
         "source_well_id", "valid_from", "valid_to", *WELL_DETAILS
     )
+
+
+def monthly_status(history: DataFrame, last_day: DataFrame) -> DataFrame:
+    """Wells per county and status at the end of every month, from ``well_history``.
+
+    Months run up to that of the one date in ``last_day``. A version counts
+    from the month in which it starts up to the one before it is replaced.
+    Only those two months of each version are counted; a running sum per
+    county and status gives the months between.
+    """
+    group = ["county_name", "status_desc"]
+    month = lambda day: F.trunc(day, "month")
+    changes = history.select(*group, F.explode(F.array(
+        F.struct(month("valid_from").alias("period_month"), F.lit(1).alias("wells")),
+        F.struct(month("valid_to").alias("period_month"), F.lit(-1).alias("wells")),
+    )).alias("c")).select(*group, "c.*").where(F.col("period_month").isNotNull())
+    changes = changes.groupBy(*group, "period_month").agg(F.sum("wells").alias("wells")).where("wells <> 0")
+    by = Window.partitionBy(*group).orderBy("period_month")  # at most one row per month
+    running = changes.select(
+        *group, "period_month", F.sum("wells").over(by).alias("well_count"), F.add_months(F.lead("period_month").over(by), -1).alias("until")
+    ).where("well_count > 0")
+    end = month(F.col("_ws_last"))
+    bounded = running.crossJoin(F.broadcast(last_day.toDF("_ws_last"))).withColumn("until", F.least("until", end)).where("period_month <= until")
+    months = F.explode(F.sequence("period_month", "until", F.expr("INTERVAL 1 MONTH")))
+    return bounded.select(months.alias("period_month"), *group, "well_count")

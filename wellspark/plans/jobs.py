@@ -373,6 +373,11 @@ def filter_valid_coordinates_job(spark: SparkSession, root: str) -> DataFrame:
     return _keyed(spark, root).where("coord_valid").select("source_well_id", "latitude", "longitude")
 
 
+def well_map_tiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Wells per web map tile at zoom levels 0 to 14, repeated well numbers included."""
+    return rep.map_tiles(_keyed(spark, root).where("coord_valid"))
+
+
 def point_features_job(spark: SparkSession, root: str) -> DataFrame:
     """WGS84 point geometries, longitude first, for snapshot rows with valid coordinates."""
     return _keyed(spark, root).where("coord_valid").select("source_well_id", point().alias("geometry"))
@@ -387,14 +392,19 @@ def check_constraints_job(spark: SparkSession, root: str) -> DataFrame:
 # -- production ----------------------------------------------------------------------
 
 
+def _reported(load: prod.SeriesLoad) -> DataFrame:
+    sinks.written(load.failed_files, "failed-rate-files")
+    return load.output_rows()
+
+
 def load_crude_oil_job(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly oil volumes per area from every crude oil file that can be read."""
-    return _series(spark, root, "crude_oil").output_rows()
+    """Monthly oil volumes per area from every crude oil file that can be read; failed files are written as a table."""
+    return _reported(_series(spark, root, "crude_oil"))
 
 
 def load_natural_gas_job(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly gas volumes per area from every natural gas file that can be read."""
-    return _series(spark, root, "natural_gas").output_rows()
+    """Monthly gas volumes per area from every natural gas file that can be read; failed files are written as a table."""
+    return _reported(_series(spark, root, "natural_gas"))
 
 
 def filter_include_states_job(spark: SparkSession, root: str) -> DataFrame:
@@ -403,8 +413,10 @@ def filter_include_states_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_production_job(spark: SparkSession, root: str) -> DataFrame:
-    """Each accepted release's oil and gas volumes merged per month and area."""
-    return _production(spark, root).output_rows()
+    """Each accepted release's oil and gas volumes merged per month and area; rejected releases are written as a table."""
+    load = _production(spark, root)
+    sinks.written(load.rejected_releases, "rejected-releases")
+    return load.output_rows()
 
 
 def join_outer_series_job(spark: SparkSession, root: str) -> DataFrame:
@@ -468,6 +480,12 @@ def well_history_job(spark: SparkSession, root: str) -> DataFrame:
     return history.well_history(_cleaned(spark, root))
 
 
+def monthly_well_status_job(spark: SparkSession, root: str) -> DataFrame:
+    """How many wells each county had in each status at the end of every month."""
+    last = read_table(spark, root, "well_registry").agg(F.date_from_unix_date(F.floor(F.max(F.unix_seconds("extracted_at")) / 86400).cast("int")))
+    return history.monthly_status(history.well_history(_cleaned(spark, root)), last)
+
+
 def registry_load_report_job(spark: SparkSession, root: str) -> DataFrame:
     """What became of every delivered registry line, per extract file; refused lines are written as a table."""
     outcomes = sinks.written(wl.line_outcomes(_cleaned(spark, root)), "registry-lines")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellspark.functions.dates import shift_months
+from wellspark.functions.geo import map_tile
 from wellspark.functions.numbers import change, percent_change, safe_ratio
 from wellspark.operators.keys import assign_surrogate_keys, rank_first
 
@@ -216,3 +217,17 @@ def row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
 def positions(df: DataFrame, order_by, position: str = "position") -> DataFrame:
     """Number rows 1, 2, ... in the order of ``order_by`` without a single-task sort."""
     return assign_surrogate_keys(df, order_by, position).withColumn(position, F.col(position).cast("int"))
+
+
+def map_tiles(points: DataFrame, deepest: int = 14) -> DataFrame:
+    """Number of points per web map tile at every zoom level from 0 to ``deepest``.
+
+    Points are counted once, in the tiles of the deepest level; every coarser
+    tile holds the sum of its four parts.
+    """
+    x, y = map_tile(deepest)
+    finest = points.groupBy(x.alias("x"), y.alias("y")).agg(F.count(F.lit(1)).alias("n"))
+    levels = finest.select("x", "y", "n", F.explode(F.sequence(F.lit(0), F.lit(deepest))).alias("zoom"))
+    up = F.lit(deepest) - F.col("zoom")
+    at = lambda c: F.call_function("shiftright", F.col(c), up).alias(c)
+    return levels.select("zoom", at("x"), at("y"), "n").groupBy("zoom", "x", "y").agg(F.sum("n").alias("well_count"))
