@@ -83,8 +83,8 @@ def _cleaned(spark: SparkSession, root: str, registry_state: str = DEFAULT_REGIS
 
 
 def _cleaned_once(spark: SparkSession, root: str, registry_state: str = DEFAULT_REGISTRY_STATE) -> DataFrame:
-    """Cleaned registry lines, materialised once because several dimensions read them."""
-    return reliable_checkpoint(_cleaned(spark, root, registry_state))
+    """Cleaned registry lines, written once because several dimensions read them."""
+    return sinks.written(_cleaned(spark, root, registry_state), "cleaned-registry")
 
 
 def _registry_state_id(spark: SparkSession, root: str, registry_state: str = DEFAULT_REGISTRY_STATE) -> int:
@@ -103,9 +103,10 @@ def _dimensions(
     cleaned = _cleaned_once(spark, root, registry_state)
     state_id = _registry_state_id(spark, root, registry_state)
     tables = create_star_schema(spark)
-    dim_operator = wl.extend_operator_dim(tables["dim_operator"], cleaned)
-    dim_status = wl.extend_status_dim(tables["dim_well_status"], cleaned)
-    dim_county = wl.extend_county_dim(tables["dim_county"], cleaned, state_id)
+    # Written dimensions have a known size: Spark broadcasts the small ones, and the registry stays where it is.
+    dim_operator = sinks.written(wl.extend_operator_dim(tables["dim_operator"], cleaned), "dim-operator")
+    dim_status = sinks.written(wl.extend_status_dim(tables["dim_well_status"], cleaned), "dim-well-status")
+    dim_county = sinks.written(wl.extend_county_dim(tables["dim_county"], cleaned, state_id), "dim-county")
     resolved = wl.resolve_foreign_keys(cleaned, dim_operator, dim_status, dim_county, state_id)
     dim_well = wl.insert_wells_first_wins(tables["dim_well"], resolved) if wells else None
     return {

@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -133,42 +134,47 @@ def load_warehouse(
             raise LoadInterrupted(f"stopped after {name}")
         return store.read_path(*written[name])
 
+    def load_production(dim_state: DataFrame) -> list[str]:
+        production = prod.load_production(inputs.oil_rate_sheets, inputs.gas_rate_sheets, inputs.rate_sheet_headers)
+        step("failed_rate_files", lambda: production.oil.failed_files.unionByName(production.gas.failed_files))
+        step("rejected_releases", lambda: production.rejected_releases)
+        # The merged production feeds the fact, the snapshot and the label warning: write it once.
+        rows = sinks.written(production.rows, "merged-production")
+        labels = prod.warn_unmapped(prod.unmapped_labels(rows, dim_state))
+        applied = store.read_path(*kept["applied_releases"]) if "applied_releases" in kept else None
+        name = "fact_state_production_monthly"
+        fact = step(name, lambda: prod.upsert_fact(previous[name], rows, dim_state, load_ts, applied))
+        step("applied_releases", lambda: prod.applied_releases(applied, rows, dim_state))
+        step("production_snapshot", lambda: prod.production_snapshot(fact, rows, dim_state))
+        return labels
+
+    def load_registry(dim_state: DataFrame) -> None:
+        cleaned = wl.clean_registry(inputs.well_registry, registry_state)
+        if states_of_lines is None:
+            state: int | DataFrame = wl.require_state(dim_state, registry_state)
+        else:
+            cleaned, state = cleaned.withColumn("state_code", states_of_lines), dim_state
+        # Cleaned lines feed three dimensions, the wells and the snapshot: write them once.
+        cleaned = sinks.written(cleaned, "cleaned-registry")
+        if states_of_lines is not None:
+            wl.require_states(dim_state, cleaned)
+        dim_operator = step("dim_operator", lambda: wl.extend_operator_dim(previous["dim_operator"], cleaned, only_new=True), grows=True)
+        dim_status = step("dim_well_status", lambda: wl.extend_status_dim(previous["dim_well_status"], cleaned, only_new=True), grows=True)
+        dim_county = step("dim_county", lambda: wl.extend_county_dim(previous["dim_county"], cleaned, state, only_new=True), grows=True)
+        resolved = wl.resolve_foreign_keys(cleaned, dim_operator, dim_status, dim_county, state)
+        step("rejected_wells", lambda: wl.check_constraints(wl.filter_natural_key(cleaned))[1])
+        step("dim_well", lambda: wl.insert_wells_first_wins(previous["dim_well"], resolved, only_new=True), grows=True)
+        snapshot = step("wells_snapshot", lambda: wl.wells_snapshot(resolved))
+        step("wells_by_county", lambda: wells_county_counts(snapshot), fmt="csv", writer=county_csv_writer)
+
     require_inputs(inputs)
     dim_state = step("dim_state", lambda: seed_states(previous["dim_state"], inputs.state_seed, only_new=True), grows=True)
-    production = prod.load_production(inputs.oil_rate_sheets, inputs.gas_rate_sheets, inputs.rate_sheet_headers)
-    step("failed_rate_files", lambda: production.oil.failed_files.unionByName(production.gas.failed_files))
-    step("rejected_releases", lambda: production.rejected_releases)
-    # The merged production feeds the fact, the snapshot and the label warning: write it once.
-    production.rows = sinks.written(production.rows, "merged-production")
-    labels = prod.warn_unmapped(prod.unmapped_labels(production.rows, dim_state))
-    applied = store.read_path(*kept["applied_releases"]) if "applied_releases" in kept else None
-    fact = step(
-        "fact_state_production_monthly",
-        lambda: prod.upsert_fact(previous["fact_state_production_monthly"], production.rows, dim_state, load_ts, applied),
-    )
-    step("applied_releases", lambda: prod.applied_releases(applied, production.rows, dim_state))
-    step("production_snapshot", lambda: prod.production_snapshot(fact, production.rows, dim_state))
-
-    cleaned = wl.clean_registry(inputs.well_registry, registry_state)
-    if states_of_lines is None:
-        state: int | DataFrame = wl.require_state(dim_state, registry_state)
-    else:
-        cleaned, state = cleaned.withColumn("state_code", states_of_lines), dim_state
-    # Cleaned lines feed three dimensions, the wells and the snapshot: write them once.
-    cleaned = sinks.written(cleaned, "cleaned-registry")
-    if states_of_lines is not None:
-        wl.require_states(dim_state, cleaned)
-    dim_operator = step("dim_operator", lambda: wl.extend_operator_dim(previous["dim_operator"], cleaned, only_new=True), grows=True)
-    dim_status = step("dim_well_status", lambda: wl.extend_status_dim(previous["dim_well_status"], cleaned, only_new=True), grows=True)
-    dim_county = step("dim_county", lambda: wl.extend_county_dim(previous["dim_county"], cleaned, state, only_new=True), grows=True)
-    resolved = wl.resolve_foreign_keys(cleaned, dim_operator, dim_status, dim_county, state)
-    step("rejected_wells", lambda: wl.check_constraints(wl.filter_natural_key(cleaned))[1])
-    step("dim_well", lambda: wl.insert_wells_first_wins(previous["dim_well"], resolved, only_new=True), grows=True)
-    snapshot = step("wells_snapshot", lambda: wl.wells_snapshot(resolved))
-    step("wells_by_county", lambda: wells_county_counts(snapshot), fmt="csv", writer=county_csv_writer)
-
-    seq = store.commit(run_key, {**kept, **written}, current["seq"] if current else 0)
-    counts = {name: count_rows(store.read_path(*written[name])) for name in OUTPUT_ORDER}
+    with ThreadPoolExecutor(4) as pool:  # production and registry do not depend on each other
+        wells, production = pool.submit(load_registry, dim_state), pool.submit(load_production, dim_state)
+        wells.result()
+        labels = production.result()
+        seq = store.commit(run_key, {**kept, **written}, current["seq"] if current else 0)
+        counts = dict(zip(OUTPUT_ORDER, pool.map(lambda name: count_rows(store.read_path(*written[name])), OUTPUT_ORDER)))
     return LoadResult(seq=seq, run_key=run_key, tables=written, counts=counts, unmapped_labels=labels)
 
 

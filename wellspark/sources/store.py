@@ -113,7 +113,7 @@ class TableStore:
     def finished(self, run_key: str) -> dict[str, tuple[str, str]]:
         """Tables a run with this key has already written completely."""
         done = {}
-        for r in self._records("_done/*", _DONE_SCHEMA):
+        for r in self._records("_done/*.json", _DONE_SCHEMA):
             if r.run_key == run_key:
                 done[r.table_name] = (r.path, r.fmt)
         return done
@@ -131,8 +131,8 @@ class TableStore:
             df.write.mode("errorifexists").parquet(path)
         else:
             raise ValueError(f"no default writer for {fmt}")
-        done = self.spark.createDataFrame([(run_key, name, path, fmt)], _DONE_SCHEMA)
-        done.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_done/{uuid.uuid4().hex}")
+        done = json.dumps({"run_key": run_key, "table_name": name, "path": path, "fmt": fmt})
+        create_once(self.spark, f"{self.root}/_done/{uuid.uuid4().hex}.json", done)
         return path
 
     def commit(self, run_key: str, tables: dict[str, Place], after: int = 0) -> int:
