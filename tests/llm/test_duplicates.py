@@ -22,6 +22,20 @@ def test_exact_groups(spark):
     assert exact_dedup.resolve(empty, exact_dedup.build_index(empty)).count() == 0
 
 
+def test_exact_groups_match_brute_force(spark):
+    rng = np.random.default_rng(5)
+    pool = ["", "a", "A", "b c", "B C", "é", "É", "long " * 3000]
+    rows = [(i, pool[k] if k < len(pool) else None) for i, k in enumerate(rng.integers(0, len(pool) + 1, 300))] + [(7, "a"), (7, "a")]
+    groups: dict[str, list[int]] = {}
+    lower = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
+    for i, t in rows:
+        groups.setdefault((t or "").translate(lower), []).append(i)
+    expected = sorted((i, max(g), len(g), i == max(g)) for g in groups.values() for i in g)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = exact_dedup.resolve(docs, exact_dedup.build_index(docs, capacity=3)).drop("text_sha256")
+    assert sorted(tuple(r) for r in got.collect()) == expected
+
+
 def test_search_keys_meet_for_every_small_difference():
     rng = np.random.default_rng(0)
     first = rng.integers(-(2**63), 2**63, 3000)

@@ -82,18 +82,26 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text", capaci
     return written(ordered.repartitionByRange("slot", "id").sortWithinPartitions("slot", "id"), "hash-index")
 
 
+_SHARES = 16  # tasks among which the copies of one text are dealt before they are combined
+
+
 def resolve(docs: DataFrame, index: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: the id that stays for its text, the group's size, and whether it stays itself.
 
-    The largest id of equal texts stays. Rows that repeat a document's id with
-    the same text all count in the size and share its verdict.
+    The index tells which slots hold a chain of several documents, and in
+    which bucket. Only their texts are compared: each task first combines its
+    copies, then the owner of the bucket's range compares what is left, byte
+    by byte. The largest id of equal texts stays. Rows that repeat a
+    document's id with the same text all count in the size and share its
+    verdict.
     """
-    chained = index.groupBy("slot").agg(F.count(F.lit(1)).alias("links")).where("links > 1").select("slot")
+    chained = index.groupBy("bucket", "slot").agg(F.count(F.lit(1)).alias("links")).where("links > 1")
+    chained = chained.select("bucket", "slot", F.explode(F.sequence(F.lit(0), F.lit(_SHARES - 1))).alias("share"))
     texts = docs.select(docs[key].alias("id"), normal_text(docs[text]).alias("body"))
     chains = (
-        texts.withColumn("slot", F.xxhash64("body"))
-        .join(chained, "slot")
-        .groupBy("slot", "body")  # equal hash and equal bytes; copies are combined before the shuffle
+        texts.select("id", "body", F.xxhash64("body").alias("slot"), F.pmod(F.xxhash64("id"), F.lit(_SHARES)).cast("int").alias("share"))
+        .join(chained, ["slot", "share"])
+        .groupBy("bucket", "slot", "body")
         .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
         .select("slot", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size")
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspark.llm.common import map_text, read_table, written
+from wellspark.llm.common import free_name, map_text, read_table, written
 from wellspark.llm.html_text import page_text
 
 RATIO = 0.1
@@ -54,10 +54,11 @@ def drop_boilerplate(
     lines removed from a page.
     """
     frequent = written(site_boilerplate(pages, site, text, ratio, least_pages), "boilerplate")
-    frequent = frequent.select(F.col("site").alias("_site"), F.col("boilerplate").alias("_lines"))
-    joined = pages.join(frequent, F.coalesce(pages[site].cast("string"), F.lit("")) == F.col("_site"), "left")
-    kept = F.filter(_lines(F.col(text)), lambda x: ~F.array_contains("_lines", _slot(x)) | (F.trim(x) == ""))
-    touched = F.col("_lines").isNotNull() & F.col(text).isNotNull()
+    of, gone = free_name(pages, "_site"), free_name(pages, "_lines")
+    frequent = frequent.select(F.col("site").alias(of), F.col("boilerplate").alias(gone))
+    joined = pages.join(frequent, F.coalesce(pages[site].cast("string"), F.lit("")) == F.col(of), "left")
+    kept = F.filter(_lines(F.col(text)), lambda x: ~F.array_contains(gone, _slot(x)) | (F.trim(x) == ""))
+    touched = F.col(gone).isNotNull() & F.col(text).isNotNull()
     columns = [F.when(touched, F.array_join(kept, "\n")).otherwise(F.col(text)).alias(c) if c == text else pages[c] for c in pages.columns]
     if dropped:
         columns.append(F.when(touched, F.size(_lines(F.col(text))) - F.size(kept)).otherwise(0).cast("long").alias(dropped))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspark.llm.common import map_text, read_table
+from wellspark.llm.common import free_name, map_text, read_table
 
 CHUNK = 512
 STEP = CHUNK - 32
@@ -156,7 +156,8 @@ def fit(
         .orderBy(F.xxhash64("_key"), "_key")
         .limit(max_rows)
     )
-    rows = docs.join(F.broadcast(chosen), docs[key] == F.col("_key")).select("_key", "_label", docs[text].alias("_text"))
+    texts = docs.select(docs[key].alias("_doc"), docs[text].alias("_text"))
+    rows = texts.join(F.broadcast(chosen), F.col("_doc") == F.col("_key")).select("_key", "_label", "_text")
 
     def sample():
         def run(texts: pa.Array) -> list:
@@ -189,7 +190,7 @@ def _held_out(key: str = "doc_id"):
 def keep_good(docs: DataFrame, labels: DataFrame, text: str = "text") -> DataFrame:
     """The documents that the classifier, trained on the labels, does not reject."""
     net = fit(docs, labels, "quality", ~_held_out(), text=text)
-    column = "_quality_score"
+    column = free_name(docs, "_quality_score")
     return score(docs, net, docs.columns, text, column).where(F.col(column) >= GOOD).drop(column)
 
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspark.llm.common import map_text, read_table
+from wellspark.llm.common import free_name, map_text, read_table
 
 _SPACES = b" \t\n\x0b\x0c\r"
 _NOT_CHARACTER_STARTS = bytes(range(0x80, 0xC0))
@@ -131,9 +131,12 @@ def order_by_yield(seconds: np.ndarray, rejected: np.ndarray) -> list[int]:
 
 
 def plan_cascade(
-    docs: DataFrame, rules: tuple[Rule, ...], text: str = "text", sample_rows: int = 1000, sample_share: float = 0.1
+    docs: DataFrame, rules: tuple[Rule, ...], text: str = "text", sample_rows: int = 1000
 ) -> list[Rule]:
-    """Order ``rules`` by their yield on at most ``sample_rows`` documents, measured inside a task."""
+    """Order ``rules`` by their yield on at most ``sample_rows`` documents, measured inside a task.
+
+    About twice as many are drawn from the whole table, so few texts move.
+    """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,7 +151,8 @@ def plan_cascade(
                     names=["spent", "failed"],
                 )
 
-    sample = docs.select(F.col(text).cast("string")).sample(sample_share, seed=7).limit(sample_rows)
+    share = min(1.0, 2 * sample_rows / max(1, docs.count()))
+    sample = docs.select(F.col(text).cast("string")).sample(share, seed=7).limit(sample_rows)
     rows = sample.mapInArrow(measure, "spent array<double>, failed array<boolean>").collect()
     if not rows:
         return list(rules)
@@ -163,7 +167,7 @@ def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + FURTHER_RU
     def judge():
         return lambda texts: [[not any(rule(s) for rule in cascade) for s in map(TextStats, texts.to_pylist())]]
 
-    passes = "_passes_rules"
+    passes = free_name(docs, "_passes_rules")
     return map_text(docs, text, docs.columns, f"{passes} boolean", judge).where(passes).drop(passes)
 
 
