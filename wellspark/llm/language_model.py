@@ -1,10 +1,11 @@
 """Scores of whole texts under an n-gram language model trained on the corpus.
 
-Spark counts the words, then level by level the n-grams of which both shorter
-parts were kept in the level before, so no pass gathers n-grams that cannot be
-frequent enough. Each level is written as shards of a compact trie (``ngram_trie``) to
-the shared folder; Spark hands the files to the executors, whose workers map
-them into memory. A text is scored in one pass without a shuffle.
+The model is divided into buckets by the word before the one to predict, so
+that a bucket answers every order of n-grams by itself. Spark counts the words,
+then deals the n-grams of all texts to their buckets, where each becomes a
+compact trie (``ngram_trie``). To score texts, their n-grams travel to the
+tries, and what comes back is one sum per text and bucket: no machine needs
+more of the model than the bucket it works on.
 
 Words are lower-cased (A-Z only) runs of anything but ASCII white space; every
 text ends with an end token (a space, which no word holds) that also stands before its first word. The
@@ -14,12 +15,11 @@ frequencies, which leave room for one unknown word.
 
 from __future__ import annotations
 
-import os
-import uuid
+import tempfile
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, groupby
 
 import numpy as np
 import pandas as pd
@@ -31,14 +31,15 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspark.llm.common import map_text, read_table
-from wellspark.llm.ngram_trie import ARRAYS, EliasFano, Level, Shard, build_shard, count_of, share_of
+from wellspark.llm.common import free_name, map_text, read_table, written
+from wellspark.llm.ngram_trie import ARRAYS, EliasFano, Level, Shard, build_shard, share_of
 from wellspark.session import scratch_path
 
 ORDER = 3
 LEAST_COUNT = 1
 DISCOUNT = 0.75
-_SLICE_BYTES = 2_000_000
+BUCKET_TOKENS = 4_000_000
+_SLICE_BYTES = 8_000_000
 
 
 # -- tokens ---------------------------------------------------------------------------------------
@@ -62,77 +63,47 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return distinct, places, sizes
 
 
-# -- files ----------------------------------------------------------------------------------------
+# -- words ----------------------------------------------------------------------------------------
 
-Files = tuple[str, ...]
+@lru_cache(maxsize=1)
+def _vocabulary(files: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted word hashes and their counts; the files are in the order of their words."""
+    table = pa.concat_tables([pq.read_table(SparkFiles.get(file)) for file in files])
+    return table["word"].to_numpy().view(np.uint64), table["n"].to_numpy()
 
 
 @dataclass(frozen=True)
-class Model:
-    """Names of the model's files on the executors, and the corpus totals."""
+class Words:
+    """The words of the training texts: names of their files on the executors, and totals."""
 
-    vocabulary: Files
-    levels: tuple[Files, ...]
+    files: tuple[str, ...]
     n_words: int
     n_tokens: int
-    least: int
-    discount: float
 
+    @property
+    def buckets(self) -> int:
+        return -(-self.n_tokens // BUCKET_TOKENS) or 1
 
-def _share(df: DataFrame, name: str) -> tuple[DataFrame, Files]:
-    """Write ``df`` to the shared folder and have Spark hand its files to every executor."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.option("compression", "none").parquet(path)
-    shared = df.sparkSession.read.schema(df.schema).parquet(path)
-    files = sorted(shared.inputFiles())
-    for file in files:
-        df.sparkSession.sparkContext.addFile(file)
-    return shared, tuple(file.rsplit("/", 1)[1] for file in files)
+    def encode(self, part: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(word ids or -1, tokens per text) of some texts."""
+        known, _ = _vocabulary(self.files)
+        hashes, stream, sizes = tokens(part)
+        at = np.minimum(np.searchsorted(known, hashes), max(0, len(known) - 1))
+        hit = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
+        return np.where(hit, at, -1)[stream], sizes
 
+    def counts(self, ids: np.ndarray) -> np.ndarray:
+        return np.append(_vocabulary(self.files)[1], 0)[ids]  # -1 is the zero at the end
 
-def _mapped(files: Files, array: str, dtype) -> tuple[np.ndarray, np.ndarray]:
-    """One column's arrays end to end, in file order, and where each but the first starts.
+    def base(self, ids: np.ndarray) -> np.ndarray:
+        """Add-one frequencies."""
+        return (self.counts(ids) + 1) / (self.n_tokens + self.n_words + 1)
 
-    They are a read-only map of a file that an executor's first worker writes.
-    """
-    path = f"{SparkFiles.get(files[0])}-{array}"
-    own = None if os.path.exists(path) else f"{path}-{uuid.uuid4().hex}"
-    sizes: list[int] = []
-    with open(own or os.devnull, "wb") as out:
-        for file in files:  # one at a time, which bounds the memory
-            column = pq.read_table(SparkFiles.get(file), columns=[array])[array]
-            sizes += pc.binary_length(column).to_pylist()
-            if own:
-                out.writelines(value.as_buffer() for value in column)
-    if own:
-        os.replace(own, path)
-    whole = np.memmap(path, dtype, "r") if sum(sizes) else np.zeros(0, dtype)
-    return whole, np.cumsum(sizes, dtype=np.int64)[:-1] // np.dtype(dtype).itemsize
-
-
-@lru_cache(maxsize=1)
-def _vocabulary(files: Files) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted word hashes and their counts; the files are in the order of their words."""
-    table = pa.concat_tables([pq.read_table(SparkFiles.get(file)) for file in files])
-    return table["word"].to_numpy().view(np.uint64), table["n"].to_numpy()
+    def spread(self, ids: np.ndarray) -> np.ndarray:
+        """Over how many buckets the n-grams after each word are dealt: several for a very frequent one."""
+        return np.clip(-(-self.counts(ids) // BUCKET_TOKENS), 1, self.buckets)
 
 
-@lru_cache(maxsize=ORDER)
-def _level(files: Files, n_words: int) -> Level:
-    numbers = ["first", "contexts", "entries", "pointer_bits", "word_bits"]
-    rows = [r for file in files for r in pq.read_table(SparkFiles.get(file), columns=numbers).to_pylist()]
-    data = {a: np.split(*_mapped(files, a, kind)) for a, kind in ARRAYS.items()}
-    shards, base = [], 0
-    for i, r in enumerate(rows):
-        pointers = EliasFano(r["contexts"] + 1, r["pointer_bits"], data["pointer_high"][i], data["pointer_low"][i])
-        words = EliasFano(r["entries"], r["word_bits"], data["word_high"][i], data["word_low"][i])
-        shards.append(Shard(r["first"], r["contexts"], base, pointers, words, data["shares"][i], data["rest"][i]))
-        base += r["entries"]
-    return Level(shards, n_words)
-
-
-# -- training -------------------------------------------------------------------------------------
-
 def _count_words(docs: DataFrame, text: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,75 +117,150 @@ def _count_words(docs: DataFrame, text: str) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _encoded(model: Model, part: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(word ids or -1, their counts, tokens per text) of some texts."""
-    known, counts = _vocabulary(model.vocabulary)
-    hashes, stream, sizes = tokens(part)
-    at = np.minimum(np.searchsorted(known, hashes), max(0, len(known) - 1))
-    hit = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
-    ids = np.where(hit, at, -1)
-    seen = np.where(hit, counts[at] if len(known) else 0, 0)
-    return ids[stream], seen[stream], sizes
+def _share_words(docs: DataFrame, text: str) -> Words:
+    """Count the words, write them to the shared folder and have Spark hand the files to every executor."""
+    spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "lm-words")
+    order_by = F.shiftrightunsigned("word", 1), F.col("word")  # hashes are unsigned
+    _count_words(docs, text).repartitionByRange(*order_by).sortWithinPartitions(*order_by).write.parquet(path)
+    words = spark.read.schema("word long, n long").parquet(path)
+    files = sorted(words.inputFiles())
+    for file in files:
+        spark.sparkContext.addFile(file)
+    return Words(tuple(f.rsplit("/", 1)[1] for f in files), *words.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first())
+
+
+# -- parcels: n-grams on their way to a bucket ----------------------------------------------------
+
+_PARCEL = "bucket int, part int, size int, grams binary, docs binary"
+_MODEL, _ASKED = 0, 1  # parts of a bucket when texts are scored; in training, the part is the order
+
+
+def _pack(columns: np.ndarray) -> bytes:
+    """Whole numbers by their bytes' places: those of small numbers and of runs take next to nothing."""
+    octets = np.ascontiguousarray(columns, "<i8").view(np.uint8).reshape(*columns.shape, 8)
+    return pa.compress(np.ascontiguousarray(octets.transpose(0, 2, 1)), codec="zstd", asbytes=True)
+
 
+def _unpack(data: bytes, width: int, size: int) -> np.ndarray:
+    octets = np.frombuffer(pa.decompress(data, width * size * 8, codec="zstd"), np.uint8).reshape(width, 8, size)
+    return np.ascontiguousarray(octets.transpose(0, 2, 1)).view("<i8").reshape(width, size)
 
-@dataclass
-class Step:
-    """One order of n-grams over a run of tokens."""
 
-    context: np.ndarray  #: entry of the n-gram before each token, or -1
-    total: np.ndarray  #: count of that n-gram
-    likely: np.ndarray  #: whether what the n-gram is made of was seen often enough
-    found: tuple[np.ndarray, np.ndarray, np.ndarray] | None  #: what the level says, once it exists
+def _parcels(bucket: np.ndarray, part: int, columns: np.ndarray, docs: np.ndarray | None = None) -> pa.RecordBatch:
+    """One row per bucket. With ``docs``, the keys of texts, the last column holds the number of each n-gram's text."""
+    order = np.argsort(bucket, kind="stable")
+    bucket, columns = bucket[order], columns[:, order]
+    edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
+    rows = []
+    for a, b in zip(edges, edges[1:]):
+        own, keys = columns[:, a:b], None
+        if docs is not None:
+            used, place = np.unique(own[-1], return_inverse=True)
+            own, keys = np.vstack([own[:-1], place]), docs[:, used].tobytes()
+        rows.append((int(bucket[a]), part, int(b - a), _pack(own), keys))
+    types = pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()
+    values = zip(*rows) if rows else [[]] * len(types)
+    return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, types)], names=["bucket", "part", "size", "grams", "docs"])
+
 
+def _grams(ids: np.ndarray, sizes: np.ndarray, order: int) -> np.ndarray:
+    """Per token: the words before it, nearest first and -1 beyond the text's start, then the token."""
+    place = np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    before = [np.where(place >= j - 1, np.roll(ids, j), -1) for j in range(1, order)]  # an end token is before each text
+    return np.vstack([*before, ids])
 
-def _walk(model: Model, ids: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> Iterator[Step]:
-    """The orders from two to one more than the model has; an n-gram never reaches over a text's end."""
-    ends = np.cumsum(sizes) - 1
-    context, before = np.roll(ids, 1), np.roll(counts, 1)  # the last token is an end token
-    likely = (counts >= model.least) & (before >= model.least)
-    for files in model.levels:
-        found = _level(files, model.n_words).find(context, ids)
-        yield Step(context, before, likely, found)
-        entry, total = found[0], count_of(found[1], before, model.discount)
-        context, before = np.roll(entry, 1), np.roll(total, 1)
-        context[np.append(0, ends[:-1] + 1)] = -1
-        likely = entry >= 0
-    yield Step(context, before, likely, None)
 
+def _bucket_of(words: Words, grams: np.ndarray) -> np.ndarray:
+    """By the nearest word; the n-grams of a very frequent one also by the word before it."""
+    last, earlier = grams[0], grams[1] if len(grams) > 2 else grams[-1]
+    return np.where(last < 0, np.arange(len(last)), last + earlier % words.spread(last)) % words.buckets
 
-def _count_successors(docs: DataFrame, text: str, model: Model) -> DataFrame:
-    """(context, word, n, total) of the next level, without n-grams of which a part was seen too rarely."""
+
+# -- training -------------------------------------------------------------------------------------
+
+def _count_grams(docs: DataFrame, text: str, words: Words, order: int) -> DataFrame:
+    """Parcels of n-grams with their counts in a few megabytes of text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(0).cast(pa.binary())):
-                ids, counts, sizes = _encoded(model, part)
-                *_, step = _walk(model, ids, counts, sizes)
-                ok = (step.context >= 0) & step.likely
-                grams, first, n = np.unique(step.context[ok] * model.n_words + ids[ok], return_index=True, return_counts=True)
-                total = step.total[ok][first].astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n), pa.array(total)], names=["gram", "n", "total"])
+                all_grams = _grams(*words.encode(part), order)
+                for k in range(2, order + 1):
+                    grams = all_grams[[*range(k - 1), -1]]
+                    grams = grams[:, grams[k - 2] >= 0]
+                    key = grams[0]
+                    for column in grams[1:]:
+                        key = np.unique(key, return_inverse=True)[1] * words.n_words + column
+                    _, first, n = np.unique(key, return_index=True, return_counts=True)
+                    grams = np.vstack([grams[:, first], n])
+                    if k > 2:
+                        yield _parcels(_bucket_of(words, grams[:-1]), k, grams)
+                        continue
+                    copies = words.spread(grams[0])  # pairs are needed wherever longer n-grams go
+                    grams = np.repeat(grams, copies, axis=1)
+                    copy = np.arange(grams.shape[1]) - np.repeat(np.cumsum(copies) - copies, copies)
+                    yield _parcels((grams[0] + copy) % words.buckets, k, grams)
+
+    return docs.select(docs[text].cast("string")).mapInArrow(run, _PARCEL)
+
+
+def _build(parcels: list[dict], words: Words, least: int, discount: float) -> bytes:
+    """The trie of one bucket.
+
+    Levels come in pairs: one leads from a context to the contexts that are a
+    word longer, the other from those to the words that follow them.
+    """
+    levels, paths = [], []
+    for k, rows in groupby(parcels, lambda r: r["part"]):
+        *context, word, n = np.hstack([_unpack(r["grams"], k + 1, r["size"]) for r in rows])
+        node = np.zeros(len(word), np.int64)
+        for path, column in zip(paths, context):
+            node = np.searchsorted(path, node * words.n_words + column)
+        path, node = np.unique(node * words.n_words + context[-1], return_inverse=True)
+        paths.append(path)
+        grams, which = np.unique(node * words.n_words + word, return_inverse=True)
+        n = np.bincount(which, n).astype(np.int64)
+        node, word = np.divmod(grams, words.n_words)
+        total = np.bincount(node, n).astype(np.int64)[node]
+        often = n >= least
+        ones = np.ones(len(path), np.int64)
+        levels.append(build_shard(*np.divmod(path, words.n_words), ones, ones, words.n_words, discount))
+        if often.any():
+            levels.append(build_shard(node[often], word[often], n[often], total[often], words.n_words, discount))
+        else:
+            break
+    table = pa.Table.from_pylist(levels)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as out:
+        out.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _by_bucket(parcels: DataFrame, words: Words) -> DataFrame:
+    return parcels.repartition(words.buckets, "bucket").sortWithinPartitions("bucket", "part")
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(len(batch)):  # one at a time, which bounds the memory
+            yield batch.slice(i, 1).to_pylist()[0]
 
-    counted = docs.select(docs[text].cast("string")).mapInArrow(run, "gram long, n long, total long")
-    merged = counted.groupBy("gram").agg(F.sum("n").alias("n"), F.max("total").alias("total"))
-    words = max(1, model.n_words)
-    return merged.select(F.expr(f"gram div {words}").alias("context"), F.expr(f"gram % {words}").alias("word"), "n", "total")
 
+@dataclass(frozen=True)
+class Model:
+    """The words, and one trie per bucket in a table on the shared folder."""
 
-def _pack_level(counts: DataFrame, model: Model) -> DataFrame:
-    """Trie shards by ranges of contexts; a context is never divided."""
+    words: Words
+    tries: DataFrame
+    order: int
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [b for b in batches if len(b)]  # one range of contexts
-        if rows:
-            columns = [c.to_numpy() for c in pa.Table.from_batches(rows).select(["context", "word", "n", "total"]).columns]
-            yield pa.RecordBatch.from_pylist([build_shard(*columns, model.n_words, model.discount)], schema)
+    @property
+    def n_words(self) -> int:
+        return self.words.n_words
 
-    schema = pa.schema(
-        [(c, pa.int64()) for c in ("first", "contexts", "entries", "pointer_bits", "word_bits")] + [(a, pa.binary()) for a in ARRAYS]
-    )
-    ddl = ", ".join(f"{f.name} {'binary' if f.name in ARRAYS else 'long'}" for f in schema)
-    return counts.repartitionByRange("context").sortWithinPartitions("context", "word").mapInArrow(run, ddl)
+    @property
+    def n_tokens(self) -> int:
+        return self.words.n_tokens
 
 
 def train(
@@ -226,45 +272,110 @@ def train(
     raised: then those seen less often are left out, and their share goes to
     the shorter context.
     """
-    order_by = F.shiftrightunsigned("word", 1), F.col("word")  # hashes are unsigned
-    counts = _count_words(docs, text).repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    words, vocabulary = _share(counts, "lm-words")
-    n_words, n_tokens = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    model = Model(vocabulary, (), n_words, n_tokens, least, discount)
-    for k in range(2, order + 1):
-        counts = _count_successors(docs, text, model).where(F.col("n") >= least)
-        _, files = _share(_pack_level(counts, model), f"lm-level-{k}")
-        model = replace(model, levels=(*model.levels, files))
-    return model
+    words = _share_words(docs, text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, parcels in groupby(_rows(batches), lambda r: r["bucket"]):
+            trie = _build(list(parcels), words, least, discount)
+            columns = [[bucket], [_MODEL], [0], [trie], [None]]
+            types = pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["bucket", "part", "size", "grams", "docs"])
+
+    tries = _by_bucket(_count_grams(docs, text, words, order), words).mapInArrow(run, _PARCEL)
+    return Model(words, written(tries, "lm-tries"), order)
 
 
 # -- scoring --------------------------------------------------------------------------------------
 
+def _open(trie: bytes, n_words: int) -> list[Level]:
+    """The levels of a trie, mapped from a file without a name, which ends with its last reader."""
+    with tempfile.TemporaryFile() as file:
+        file.write(trie)
+        file.flush()
+        mapped = np.memmap(file, np.uint8, "r")
+    levels = []
+    for batch in pa.ipc.open_stream(pa.py_buffer(mapped)):
+        for i in range(len(batch)):
+            r = {c: batch[c][i] for c in batch.schema.names}
+            data = {a: np.frombuffer(r[a].as_buffer(), kind) for a, kind in ARRAYS.items()}
+            contexts, entries = r["contexts"].as_py(), r["entries"].as_py()
+            pointers = EliasFano(contexts + 1, r["pointer_bits"].as_py(), data["pointer_high"], data["pointer_low"])
+            followers = EliasFano(entries, r["word_bits"].as_py(), data["word_high"], data["word_low"])
+            levels.append(Level([Shard(r["first"].as_py(), contexts, 0, pointers, followers, data["shares"], data["rest"])], n_words))
+    return levels
+
+
+def _ask(docs: DataFrame, text: str, keys: list[str], model: Model) -> DataFrame:
+    """Parcels of all n-grams of all texts, each with its text's keys."""
+    words, order = model.words, model.order
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, at = np.vstack([batch.column(i).to_numpy() for i in (0, 1)]), 0
+            for part in slices(batch.column(2).cast(pa.binary())):
+                ids, sizes = words.encode(part)
+                grams = _grams(ids, sizes, order)
+                owner = np.repeat(np.arange(len(sizes)), sizes)
+                yield _parcels(_bucket_of(words, grams), _ASKED, np.vstack([grams, owner]), keys[:, at : at + len(part)])
+                at += len(part)
+
+    return docs.select(*keys, docs[text].cast("string")).mapInArrow(run, _PARCEL)
+
+
+def _answer(asked: DataFrame, model: Model) -> DataFrame:
+    """(a, b, n, total): per text and parcel, the n-grams and the sum of their log10 probabilities."""
+    words, order = model.words, model.order
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, levels = None, []
+        for row in _rows(batches):
+            if row["part"] == _MODEL:
+                at, levels = row["bucket"], _open(row["grams"], words.n_words)
+                continue
+            *context, word, doc = _unpack(row["grams"], order + 1, row["size"])
+            chance, node = words.base(word), np.zeros(len(word), np.int64)
+            own = levels if row["bucket"] == at else []  # a bucket without training texts has no trie
+            for column, longer, followers in zip(context, own[::2], own[1::2]):
+                node = longer.find(node, column)[0]
+                entry, code, rest = followers.find(node, word)
+                chance = np.where(entry >= 0, share_of(code), 0) + rest * chance
+            keys = np.frombuffer(row["docs"], np.int64).reshape(2, -1)
+            sums = np.bincount(doc), np.bincount(doc, np.log10(chance))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*keys, *sums)], names=["a", "b", "n", "total"])
+
+    return _by_bucket(model.tries.unionByName(asked), words).mapInArrow(run, "a long, b long, n long, total double")
+
+
 def score(docs: DataFrame, model: Model, keep: list[str], text: str = "text") -> DataFrame:
     """Columns ``keep`` and, per whole text, n_tokens, n_known, base_score and score.
 
     ``base_score`` is the log10 probability under add-one word frequencies,
     ``score`` the one under the whole model. A NULL text is an empty one: its
-    end token is all it has.
+    end token is all it has. Columns to keep may have any type but maps.
     """
+    words = model.words
+    a, b = free_name(docs, "text_key_a"), free_name(docs, "text_key_b")
+    # Rows are told apart by what they hold, so a task that runs again sends the same keys.
+    kept = [docs[c] for c in keep]
+    keyed = docs.withColumns({a: F.xxhash64(*kept, docs[text]), b: F.xxhash64(docs[text], *kept)})
 
     def compute(texts: pa.Array) -> list:
         parts = []
         for part in slices(texts):
-            ids, counts, sizes = _encoded(model, part)
-            base = (counts + 1) / (model.n_tokens + model.n_words + 1)
-            chance = base
-            for step in _walk(model, ids, counts, sizes):
-                if step.found is not None:
-                    entry, code, rest = step.found
-                    chance = np.where(entry >= 0, share_of(code), 0) + rest * chance
+            ids, sizes = words.encode(part)
             owner = np.repeat(np.arange(len(sizes)), sizes)
-            total = lambda values: np.bincount(owner, values, len(sizes))
-            parts.append((sizes, total(counts > 0).astype(np.int64), total(np.log10(base)), total(np.log10(chance))))
-        return [pa.array(np.concatenate(c)) for c in zip(*parts)] or [[]] * 4
-
-    added = "n_tokens long, n_known long, base_score double, score double"
-    return map_text(docs, text, keep, added, lambda: compute)
+            known = np.bincount(owner, ids >= 0, len(sizes)).astype(np.int64)
+            parts.append((sizes, known, np.bincount(owner, np.log10(words.base(ids)), len(sizes))))
+        return [pa.array(np.concatenate(c)) for c in zip(*parts)] or [[]] * 3
+
+    added = "n_tokens long, n_known long, base_score double"
+    rows = map_text(keyed, text, [*keep, a, b], added, lambda: compute)
+    sums = _answer(_ask(keyed, text, [a, b], model), model).groupBy("a", "b").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    sums = sums.select(F.col("a").alias(a), F.col("b").alias(b), F.struct("n", "total").alias("score"))
+    same = [c for c in rows.columns if c not in (a, b, "score")]
+    # Equal rows share their keys: the mean per token, times the tokens of one.
+    total = sums["score"]["total"] / sums["score"]["n"] * rows["n_tokens"]
+    return rows.join(sums, [a, b]).select(*[rows[c] for c in same], total.alias("score"))
 
 
 def language_model_job(spark: SparkSession, folder: str) -> DataFrame:
