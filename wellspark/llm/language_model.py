@@ -31,15 +31,15 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspark.llm.common import free_name, map_text, read_table, written
+from wellspark.llm.common import free_name, read_table, written
 from wellspark.llm.ngram_trie import ARRAYS, EliasFano, Level, Shard, build_shard, share_of
 from wellspark.session import scratch_path
 
 ORDER = 3
 LEAST_COUNT = 1
 DISCOUNT = 0.75
-BUCKET_TOKENS = 4_000_000
-_SLICE_BYTES = 8_000_000
+BUCKET_TOKENS = 2_000_000
+_SLICE_BYTES = 4_000_000
 
 
 # -- tokens ---------------------------------------------------------------------------------------
@@ -132,18 +132,22 @@ def _share_words(docs: DataFrame, text: str) -> Words:
 # -- parcels: n-grams on their way to a bucket ----------------------------------------------------
 
 _PARCEL = "bucket int, part int, size int, grams binary, docs binary"
+_OCTETS = 5  # of a word's id or a count
 _MODEL, _ASKED = 0, 1  # parts of a bucket when texts are scored; in training, the part is the order
 
 
 def _pack(columns: np.ndarray) -> bytes:
     """Whole numbers by their bytes' places: those of small numbers and of runs take next to nothing."""
-    octets = np.ascontiguousarray(columns, "<i8").view(np.uint8).reshape(*columns.shape, 8)
-    return pa.compress(np.ascontiguousarray(octets.transpose(0, 2, 1)), codec="zstd", asbytes=True)
+    octets = [(columns >> 8 * i).astype(np.uint8) for i in range(_OCTETS)]
+    return pa.compress(np.ascontiguousarray(np.stack(octets)), codec="zstd", asbytes=True)
 
 
 def _unpack(data: bytes, width: int, size: int) -> np.ndarray:
-    octets = np.frombuffer(pa.decompress(data, width * size * 8, codec="zstd"), np.uint8).reshape(width, 8, size)
-    return np.ascontiguousarray(octets.transpose(0, 2, 1)).view("<i8").reshape(width, size)
+    octets = np.frombuffer(pa.decompress(data, _OCTETS * width * size, codec="zstd"), np.uint8).reshape(_OCTETS, width, size)
+    columns = octets[-1].view(np.int8).astype(np.int64)  # the highest octet has the sign
+    for lower in octets[-2::-1]:
+        columns = columns << 8 | lower
+    return columns
 
 
 def _parcels(bucket: np.ndarray, part: int, columns: np.ndarray, docs: np.ndarray | None = None) -> pa.RecordBatch:
@@ -184,15 +188,15 @@ def _count_grams(docs: DataFrame, text: str, words: Words, order: int) -> DataFr
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(0).cast(pa.binary())):
-                all_grams = _grams(*words.encode(part), order)
+                ids, sizes = words.encode(part)
+                all_grams, code = _grams(ids, sizes, order), ids
                 for k in range(2, order + 1):
-                    grams = all_grams[[*range(k - 1), -1]]
+                    # a gram is the one before it, a word shorter, and its last word
+                    code, distinct = pd.factorize(np.roll(code, 1) * words.n_words + ids)
+                    first = np.empty(len(distinct), np.int64)
+                    first[code[::-1]] = np.arange(len(code))[::-1]
+                    grams = np.vstack([all_grams[[*range(k - 1), -1]][:, first], np.bincount(code)])
                     grams = grams[:, grams[k - 2] >= 0]
-                    key = grams[0]
-                    for column in grams[1:]:
-                        key = np.unique(key, return_inverse=True)[1] * words.n_words + column
-                    _, first, n = np.unique(key, return_index=True, return_counts=True)
-                    grams = np.vstack([grams[:, first], n])
                     if k > 2:
                         yield _parcels(_bucket_of(words, grams[:-1]), k, grams)
                         continue
@@ -287,6 +291,9 @@ def train(
 
 # -- scoring --------------------------------------------------------------------------------------
 
+_SUMS = ["texts", "n", "known", "base", "total"]
+
+
 def _open(trie: bytes, n_words: int) -> list[Level]:
     """The levels of a trie, mapped from a file without a name, which ends with its last reader."""
     with tempfile.TemporaryFile() as file:
@@ -315,15 +322,17 @@ def _ask(docs: DataFrame, text: str, keys: list[str], model: Model) -> DataFrame
             for part in slices(batch.column(2).cast(pa.binary())):
                 ids, sizes = words.encode(part)
                 grams = _grams(ids, sizes, order)
-                owner = np.repeat(np.arange(len(sizes)), sizes)
-                yield _parcels(_bucket_of(words, grams), _ASKED, np.vstack([grams, owner]), keys[:, at : at + len(part)])
+                owner = 2 * np.repeat(np.arange(len(sizes)), sizes)
+                owner[np.cumsum(sizes) - 1] += 1  # end tokens have a key of their own, which counts the texts
+                own = np.vstack([np.repeat(keys[:, at : at + len(part)], 2, axis=1), np.tile([0, 1], len(part))])
+                yield _parcels(_bucket_of(words, grams), _ASKED, np.vstack([grams, owner]), own)
                 at += len(part)
 
     return docs.select(*keys, docs[text].cast("string")).mapInArrow(run, _PARCEL)
 
 
 def _answer(asked: DataFrame, model: Model) -> DataFrame:
-    """(a, b, n, total): per text and parcel, the n-grams and the sum of their log10 probabilities."""
+    """Per text and parcel: how many texts end there, n-grams, known words, and sums of log10 probabilities."""
     words, order = model.words, model.order
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -339,11 +348,13 @@ def _answer(asked: DataFrame, model: Model) -> DataFrame:
                 node = longer.find(node, column)[0]
                 entry, code, rest = followers.find(node, word)
                 chance = np.where(entry >= 0, share_of(code), 0) + rest * chance
-            keys = np.frombuffer(row["docs"], np.int64).reshape(2, -1)
-            sums = np.bincount(doc), np.bincount(doc, np.log10(chance))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*keys, *sums)], names=["a", "b", "n", "total"])
+            keys = np.frombuffer(row["docs"], np.int64).reshape(3, -1)
+            sums = np.bincount(doc), np.bincount(doc[word >= 0], minlength=keys.shape[1])
+            logs = np.bincount(doc, np.log10(words.base(word))), np.bincount(doc, np.log10(chance))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*keys, *sums, *logs)], names=["a", "b", *_SUMS])
 
-    return _by_bucket(model.tries.unionByName(asked), words).mapInArrow(run, "a long, b long, n long, total double")
+    ddl = "a long, b long, texts long, n long, known long, base double, total double"
+    return _by_bucket(model.tries.unionByName(asked), words).mapInArrow(run, ddl)
 
 
 def score(docs: DataFrame, model: Model, keep: list[str], text: str = "text") -> DataFrame:
@@ -353,29 +364,16 @@ def score(docs: DataFrame, model: Model, keep: list[str], text: str = "text") ->
     ``score`` the one under the whole model. A NULL text is an empty one: its
     end token is all it has. Columns to keep may have any type but maps.
     """
-    words = model.words
     a, b = free_name(docs, "text_key_a"), free_name(docs, "text_key_b")
     # Rows are told apart by what they hold, so a task that runs again sends the same keys.
     kept = [docs[c] for c in keep]
     keyed = docs.withColumns({a: F.xxhash64(*kept, docs[text]), b: F.xxhash64(docs[text], *kept)})
-
-    def compute(texts: pa.Array) -> list:
-        parts = []
-        for part in slices(texts):
-            ids, sizes = words.encode(part)
-            owner = np.repeat(np.arange(len(sizes)), sizes)
-            known = np.bincount(owner, ids >= 0, len(sizes)).astype(np.int64)
-            parts.append((sizes, known, np.bincount(owner, np.log10(words.base(ids)), len(sizes))))
-        return [pa.array(np.concatenate(c)) for c in zip(*parts)] or [[]] * 3
-
-    added = "n_tokens long, n_known long, base_score double"
-    rows = map_text(keyed, text, [*keep, a, b], added, lambda: compute)
-    sums = _answer(_ask(keyed, text, [a, b], model), model).groupBy("a", "b").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    sums = sums.select(F.col("a").alias(a), F.col("b").alias(b), F.struct("n", "total").alias("score"))
-    same = [c for c in rows.columns if c not in (a, b, "score")]
-    # Equal rows share their keys: the mean per token, times the tokens of one.
-    total = sums["score"]["total"] / sums["score"]["n"] * rows["n_tokens"]
-    return rows.join(sums, [a, b]).select(*[rows[c] for c in same], total.alias("score"))
+    answers = _answer(_ask(keyed, text, [a, b], model), model).groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in _SUMS])
+    # Equal rows share their keys: each has its part of the sums.
+    each = {"n_tokens": F.expr("n div texts"), "n_known": F.expr("known div texts"), "base_score": F.expr("base / texts"), "score": F.expr("total / texts")}
+    sums = answers.select(F.col("a").alias(a), F.col("b").alias(b), F.struct(*[v.alias(k) for k, v in each.items()]).alias("found"))
+    rows = keyed.select(*[c for c in keep if c not in each], a, b)
+    return rows.join(sums, [a, b]).select(*[rows[c] for c in rows.columns[:-2]], *[sums["found"][c].alias(c) for c in each])
 
 
 def language_model_job(spark: SparkSession, folder: str) -> DataFrame:
