@@ -52,3 +52,23 @@ def map_tile(zoom: int, longitude: str = "longitude", latitude: str = "latitude"
     y = F.when(stretch <= 0, F.lit(n - 1)).otherwise(F.floor(n * (1 - F.ln(stretch) / F.pi()) / 2))
     inside = lambda v: F.least(F.greatest(v, F.lit(0)), F.lit(n - 1)).cast("int")
     return inside(x), inside(y)
+
+
+EARTH_RADIUS = 6_371_008.8  # metres, mean radius
+
+
+def great_circle(latitude: Column, longitude: Column, other_latitude: Column, other_longitude: Column) -> Column:
+    """Metres between two points along the surface of a sphere."""
+    half = lambda a, b: F.pow(F.sin(F.radians(a - b) / 2), 2)
+    squared = half(latitude, other_latitude) + F.cos(F.radians(latitude)) * F.cos(F.radians(other_latitude)) * half(longitude, other_longitude)
+    return 2 * EARTH_RADIUS * F.asin(F.sqrt(F.least(squared, F.lit(1.0))))
+
+
+def cube(side: float, latitude: str = "latitude", longitude: str = "longitude") -> list[Column]:
+    """Numbers along three axes of the cube of ``side`` metres that holds a point of the globe.
+
+    Unlike cells of degrees, cubes are equally large everywhere and have no edge at longitude 180.
+    """
+    lat, lon = F.radians(_col(latitude)), F.radians(_col(longitude))
+    axes = F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)
+    return [F.floor(EARTH_RADIUS * a / side) for a in axes]

@@ -20,7 +20,7 @@ from wellspark.functions.numbers import lenient_double
 from wellspark.functions.text import clean_county, clean_text, null_if_missing
 from wellspark.operators import integrity
 from wellspark.operators.keys import number_within_groups
-from wellspark.plans import deliveries, history
+from wellspark.plans import deliveries, history, pads
 from wellspark.plans import production as prod
 from wellspark.plans import reports as rep
 from wellspark.plans import warehouse as wh
@@ -695,6 +695,11 @@ def insert_wells_first_wins_job(spark: SparkSession, root: str) -> DataFrame:
     return _dimensions(spark, root)["dim_well"]
 
 
+def well_pads_job(spark: SparkSession, root: str) -> DataFrame:
+    """Wells grouped into pads: chains of wells at most 100 metres apart."""
+    return pads.well_pads(insert_wells_first_wins_job(spark, root))
+
+
 def require_state_job(spark: SparkSession, root: str, state_code: str = DEFAULT_REGISTRY_STATE) -> DataFrame:
     """The registry state's id; fails when the state is not seeded."""
     state_id = _registry_state_id(spark, root, state_code)
