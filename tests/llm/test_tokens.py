@@ -132,3 +132,36 @@ def test_pairs_seen_once_count(spark):
             base = (count[b] + 1) / (sum(count.values()) + len(count) + 1)
             expected += math.log10((pairs[a, b] - language_model.DISCOUNT) / count[a] + left * base)
         assert abs(got[i] - expected) < 0.01
+
+
+@pytest.mark.parametrize("bucket_tokens", [9, 10**6])
+def test_trigrams_equal_a_direct_count(spark, bucket_tokens):
+    """Made-up texts over few words, so that one word has over a third of the tokens and is divided over buckets."""
+    rng = random.Random(3)
+    bodies = [" ".join(rng.choices("aaaabcdE", k=rng.randint(0, 12))) for _ in range(60)]
+    asked = [*bodies, None, "", bodies[0], "x a a", "a x a b", "x y", "a b " * 3000]
+    frame = lambda rows: spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").repartition(3)
+    model = language_model.train(frame(bodies), bucket_tokens=bucket_tokens)
+    got = {r.doc_id: r for r in language_model.score(frame(asked), model, ["doc_id"]).collect()}
+    same = language_model.score(frame(asked).selectExpr("text"), model, ["text"]).collect()  # equal rows, without a key
+    assert len(got) == len(same) == len(asked)
+    split = lambda t: ["", *(t or "").lower().split(), ""]
+    after = {}
+    for t in map(split, bodies):
+        for i in range(1, len(t)):
+            for k in range(min(3, i + 1)):
+                after.setdefault(tuple(t[i - k : i]), Counter())[t[i]] += 1
+    total, distinct = sum(after[()].values()), len(after[()])
+    for i, t in enumerate(map(split, asked)):
+        expected = 0.0
+        for j in range(1, len(t)):
+            chance = (after[()][t[j]] + 1) / (total + distinct + 1)
+            for k in range(1, min(3, j + 1)):
+                if seen := after.get(tuple(t[j - k : j])):
+                    left = language_model.DISCOUNT * len(seen) / seen.total()
+                    chance = max(0, seen[t[j]] - language_model.DISCOUNT) / seen.total() + left * chance
+            expected += math.log10(chance)
+        assert (got[i].n_tokens, got[i].n_known) == (len(t) - 1, sum(after[()][w] > 0 for w in t[1:]))
+        assert abs(got[i].score - expected) < 0.001 * len(t)
+    by_text = {r.text: r.score for r in same}
+    assert all(abs(by_text[t] - got[i].score) < 1e-6 * max(1, len(t or "")) for i, t in enumerate(asked))

@@ -79,10 +79,11 @@ class Words:
     files: tuple[str, ...]
     n_words: int
     n_tokens: int
+    bucket_tokens: int
 
     @property
     def buckets(self) -> int:
-        return -(-self.n_tokens // BUCKET_TOKENS) or 1
+        return -(-self.n_tokens // self.bucket_tokens) or 1
 
     def encode(self, part: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(word ids or -1, tokens per text) of some texts."""
@@ -101,7 +102,7 @@ class Words:
 
     def spread(self, ids: np.ndarray) -> np.ndarray:
         """Over how many buckets the n-grams after each word are dealt: several for a very frequent one."""
-        return np.clip(-(-self.counts(ids) // BUCKET_TOKENS), 1, self.buckets)
+        return np.clip(-(-self.counts(ids) // self.bucket_tokens), 1, self.buckets)
 
 
 def _count_words(docs: DataFrame, text: str) -> DataFrame:
@@ -117,7 +118,7 @@ def _count_words(docs: DataFrame, text: str) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _share_words(docs: DataFrame, text: str) -> Words:
+def _share_words(docs: DataFrame, text: str, bucket_tokens: int) -> Words:
     """Count the words, write them to the shared folder and have Spark hand the files to every executor."""
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "lm-words")
     order_by = F.shiftrightunsigned("word", 1), F.col("word")  # hashes are unsigned
@@ -126,7 +127,8 @@ def _share_words(docs: DataFrame, text: str) -> Words:
     files = sorted(words.inputFiles())
     for file in files:
         spark.sparkContext.addFile(file)
-    return Words(tuple(f.rsplit("/", 1)[1] for f in files), *words.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first())
+    totals = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    return Words(tuple(f.rsplit("/", 1)[1] for f in files), *totals, bucket_tokens)
 
 
 # -- parcels: n-grams on their way to a bucket ----------------------------------------------------
@@ -268,15 +270,17 @@ class Model:
 
 
 def train(
-    docs: DataFrame, text: str = "text", order: int = ORDER, least: int = LEAST_COUNT, discount: float = DISCOUNT
+    docs: DataFrame, text: str = "text", order: int = ORDER, least: int = LEAST_COUNT, discount: float = DISCOUNT,
+    bucket_tokens: int = BUCKET_TOKENS,
 ) -> Model:
     """Count all texts and build the model.
 
     Words are all kept, and so are all longer n-grams unless ``least`` is
     raised: then those seen less often are left out, and their share goes to
-    the shorter context.
+    the shorter context. ``bucket_tokens``, about as many as a task can hold,
+    sets the number of buckets and does not change a score.
     """
-    words = _share_words(docs, text)
+    words = _share_words(docs, text, bucket_tokens)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, parcels in groupby(_rows(batches), lambda r: r["bucket"]):
