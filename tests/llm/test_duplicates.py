@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from wellspark.llm import exact_dedup, simhash_dedup
+from wellspark.llm.common import written
 from wellspark.llm.components import components
 
 
@@ -78,6 +79,13 @@ def test_near_groups_equal_brute_force(spark):
     assert simhash_dedup.near_groups(docs.limit(0)).count() == 0
 
 
+def test_search_keys_are_never_broadcast(spark):
+    prints = spark.createDataFrame([(1, 0), (2, 7), (3, 255)], "id long, simhash long")
+    plan = simhash_dedup.near_links(written(prints, "few-prints"))
+    assert "Broadcast" not in plan._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in plan.collect()} == {(1, 2)}
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101), (101, 100), (5, 5)], "a long, b long")
     got = {r.id: r.component for r in components(links).collect()}

@@ -145,13 +145,16 @@ def near_links(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
 
     ``prints`` has one row (id, simhash) per distinct fingerprint, so copies
     never multiply. A pair can come once per key on which it meets.
+
+    Spark judges the keys by the far smaller table they are made from and
+    would broadcast millions of them, so a merge join is asked for.
     """
     if not 0 <= distance <= 3:
         raise ValueError("the search keys cover distances of zero to three bits")
     own = _keyed(prints, False).alias("x")
     around = _keyed(prints, True).alias("y")
     close = F.expr(f"x.key = y.key AND x.simhash < y.simhash AND bit_count(x.simhash ^ y.simhash) <= {distance}")
-    return own.join(around, close).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    return own.join(around.hint("merge"), close).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
 
 
 def near_groups(
