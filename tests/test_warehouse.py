@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import tempfile
 from dataclasses import replace
 
@@ -106,6 +107,8 @@ def test_geojson_and_county_csv_round_trip(spark, loaded):
     back = sinks.read_geojson_features(spark, out)
     assert back.count() == snapshot.where("coord_valid").count()
     assert {r.property_count for r in back.collect()} == {15}
+    files = [name for name in os.listdir(out) if name.startswith("part-")]
+    assert files and all(name.endswith(".txt.gz") for name in files)
     first = json.loads(spark.read.text(out).first().value)
     assert first["type"] == "Feature" and first["geometry"]["type"] == "Point"
     lines = [r.line for r in sinks.read_lines(spark, store.current()["tables"]["wells_by_county"][0]).orderBy("line_no").collect()]
