@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from wellspark.plans import jobs
 from wellspark.plans import history
 from wellspark.plans import wells as wl
 from wellspark.session import scratch_path
@@ -72,3 +73,9 @@ def test_publishing_replaces_one_table_and_keeps_the_others(spark):
     store.publish("b", spark.range(5))
     store.publish("a", spark.range(1))
     assert (store.read("a").count(), store.read("b").count()) == (1, 5)
+
+
+def test_well_history_cleans_lines_once(spark, tiny):
+    """The filters on cleaned columns read written values instead of parsing the delivered text again."""
+    plan = jobs.well_history_job(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp" not in plan.lower() and "try_to_date" not in plan.lower()
