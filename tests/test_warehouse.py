@@ -75,6 +75,16 @@ def test_restart_after_a_stop_gives_the_same_warehouse(spark, tiny, loaded):
         assert sorted_rows(expected[name]) == sorted_rows(got[name]), name
 
 
+def test_restart_finds_cleaned_lines_and_merged_production(spark, tiny):
+    store, inputs = fresh_store(spark), LandedInputs.from_folder(spark, tiny)
+    with pytest.raises(wh.LoadInterrupted):
+        wh.load_warehouse(spark, inputs, store, LOAD_TS, tiny, stop_after="dim_operator")
+    result = wh.load_warehouse(spark, inputs, store, LOAD_TS, tiny)
+    written = [r.table_name for r in spark.read.json(f"{store.root}/_done/*.json").collect()]
+    assert written.count("cleaned_registry") == written.count("merged_production") == 1
+    assert not {"cleaned_registry", "merged_production"} & set(result.tables)
+
+
 def test_planted_violations_are_found(spark):
     dim_state = spark.createDataFrame([(1, "AA", "A"), (2, "AA", "B")], "state_id long, state_code string, state_name string")
     dim_county = spark.createDataFrame([(1, 1, "X"), (2, 9, "Y")], "county_id long, state_id long, county_name string")
