@@ -22,6 +22,12 @@ def test_positions_within_groups(spark):
     assert all(r.position == r.i + 1 for r in out)
 
 
+def test_first_per_key_returns_the_order_too(spark):
+    df = spark.createDataFrame([("a", 2, "x"), ("a", 1, "y")], "k string, o int, v string")
+    first = first_per_key(df, "k", ["o"], ["v", "o"])
+    assert first.columns == ["k", "v", "o"] and first.collect() == [("a", "y", 1)]
+
+
 def test_first_per_key_picks_smallest_order(spark):
     df = spark.createDataFrame([("a", 3, "late"), ("a", 1, "early"), ("b", 2, "only")], "k string, o int, v string")
     got = {r.k: r.v for r in first_per_key(df, "k", ["o"], ["v"]).collect()}

@@ -120,3 +120,9 @@ def test_hot_county_does_not_change_counts(spark):
     counts = {r.county_name: r.well_count for r in wl.wells_by_county(wl.filter_natural_key(wl.clean_registry(df))).collect()}
     assert counts["Hot"] == sum(1 for i in range(2, 600) if i % 3)
     assert sum(counts.values()) == 598
+
+
+def test_repeats_are_removed_after_cleaning(spark, registry):
+    plan = wl.clean_registry(registry)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan and "Surface_latitude" not in plan.split("Project")[0]
+    assert wl.clean_registry(registry.unionByName(registry)).count() == wl.clean_registry(registry).count()
