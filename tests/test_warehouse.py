@@ -173,3 +173,15 @@ def test_every_refused_key_is_named(spark):
     with pytest.raises(integrity.ReferencedRowError) as refused:
         integrity.delete_restrict_or_raise(keys, keys, [(keys, "state_id")], "state_id", "dim_state")
     assert len(refused.value.keys) == 1500
+
+
+def test_all_tasks_write_the_geojson_document(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(sinks, "_write_document_in_one_task")  # a shared folder does without
+    made_up = '{"type":"Feature","properties":{"n":%d,"name":"Østmark"},"geometry":null}'
+    features = spark.range(0, 60_000, 1, 6).select(F.format_string(made_up, "id").alias("feature"))
+    for name, rows in (("all", features), ("none", features.where("feature IS NULL"))):
+        sinks.write_geojson_document(rows, str(tmp_path / name))
+        (file,) = [f for f in (tmp_path / name).iterdir() if f.name[0] not in "._"]
+        document = json.loads(file.read_text(encoding="utf-8"))
+        assert document["type"] == "FeatureCollection"
+        assert sorted(f["properties"]["n"] for f in document["features"]) == (list(range(60_000)) if name == "all" else [])
