@@ -9,7 +9,7 @@ import pytest
 from wellspark.plans import wells as wl
 from wellspark.schemas import REGISTRY_FIELDS, empty_table
 from wellspark.sources.rate_sheets import MissingColumnsError
-from wellspark.sources.registry import scan_registry
+from wellspark.sources.registry import distinct_lines, scan_registry, separate_repeats
 
 SCHEMA = "extract_file string, extracted_at timestamp, line_no long, " + ", ".join(f"{c} string" for c in REGISTRY_FIELDS)
 T0 = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
@@ -124,3 +124,17 @@ def test_hot_county_does_not_change_counts(spark):
 
 def test_lines_delivered_twice_count_once(spark, registry):
     assert wl.clean_registry(registry.unionByName(registry)).count() == wl.clean_registry(registry).count()
+
+
+def test_only_repeated_lines_are_moved(spark, registry):
+    # Made-up lines without a file name or number, some of them repeated.
+    nameless = [(None, T0, None, *LINES[0][3:])] * 3 + [(None, T0, 4, *LINES[1][3:]), ("y.csv", T0, None, *LINES[2][3:])]
+    lines = registry.unionByName(spark.createDataFrame(nameless, SCHEMA))
+    expected = sorted(map(str, distinct_lines(lines).collect()))
+    once = separate_repeats(lines)
+    assert once.columns == lines.columns
+    assert sorted(map(str, once.collect())) == expected and len(expected) == 11
+    assert sorted(map(str, separate_repeats(lines, shared_repeats=0).collect())) == expected
+    plan = once._jdf.queryExecution().optimizedPlan().toString()
+    moved = plan[plan.index("Aggregate") :]
+    assert "LeftSemi" in moved and "LeftAnti" not in moved  # lines of their own are not part of the aggregate
