@@ -138,3 +138,10 @@ def test_only_repeated_lines_are_moved(spark, registry):
     plan = once._jdf.queryExecution().optimizedPlan().toString()
     moved = plan[plan.index("Aggregate") :]
     assert "LeftSemi" in moved and "LeftAnti" not in moved  # lines of their own are not part of the aggregate
+
+
+def test_known_wells_stay_and_new_ones_are_added(spark, registry):
+    *_, resolved, _ = build(spark, registry)
+    first = wl.insert_wells_first_wins(empty_table(spark, "dim_well"), resolved.where("source_well_id = '002'")).localCheckpoint()
+    both = {r.source_well_id: (r.well_id, r.well_name) for r in wl.insert_wells_first_wins(first, resolved).collect()}
+    assert both == {"002": (1, "Well D"), "001": (2, "Well A"), "003": (3, "Well E"), "004": (4, "Well F")}
