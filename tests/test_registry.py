@@ -145,3 +145,9 @@ def test_known_wells_stay_and_new_ones_are_added(spark, registry):
     first = wl.insert_wells_first_wins(empty_table(spark, "dim_well"), resolved.where("source_well_id = '002'")).localCheckpoint()
     both = {r.source_well_id: (r.well_id, r.well_name) for r in wl.insert_wells_first_wins(first, resolved).collect()}
     assert both == {"002": (1, "Well D"), "001": (2, "Well A"), "003": (3, "Well E"), "004": (4, "Well F")}
+
+
+def test_nothing_is_looked_up_in_an_empty_table(spark, registry):
+    known = empty_table(spark, "dim_well").selectExpr("source_well_id AS API_WellNo")
+    plan = registry.join(known, "API_WellNo", "left_anti")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
