@@ -181,3 +181,14 @@ def test_a_bucket_is_built_in_bounded_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 220 * 50_000  # bytes per n-gram of the longest order
+
+
+def test_a_sequence_is_encoded_in_little_more_than_its_own_room():
+    values = np.arange(1_000_000) * 5000 + 7
+    tracemalloc.start()
+    parts = ngram_trie.EliasFano.encode(values)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * values.nbytes
+    sequence = ngram_trie.EliasFano(len(values), *parts)
+    assert np.array_equal(sequence[np.arange(0, len(values), 997)], values[::997])

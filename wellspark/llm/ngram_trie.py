@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _ONE = np.uint64(1)
+_BLOCK = 1 << 16
 #: Position of the n-th one in each byte, from a rule over all 256 bytes.
 _BIT = np.argsort(~np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little") & 1, axis=1, kind="stable")
 
@@ -52,18 +53,19 @@ class EliasFano:
     @staticmethod
     def encode(values: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
         """(low bits per value, words of the high part, words of the low part)."""
-        values = values.astype(np.uint64)
         top = int(values[-1]) if len(values) else 0
         low_bits = max(0, (top // max(1, len(values))).bit_length() - 1)
-        index = np.arange(len(values), dtype=np.uint64)
         bits = np.zeros(-(-((top >> low_bits) + len(values) + 2) // 64) * 64, bool)
-        bits[((values >> np.uint64(low_bits)) + index).astype(np.int64)] = True
-        high = np.packbits(bits, bitorder="little").view(np.uint64)
         low = np.zeros(len(values) * low_bits // 64 + 2, np.uint64)
-        part, at = values & ((_ONE << np.uint64(low_bits)) - _ONE), index * np.uint64(low_bits)
-        word, shift = (at >> np.uint64(6)).astype(np.int64), at & np.uint64(63)
-        np.bitwise_or.at(low, word, part << shift)
-        np.bitwise_or.at(low, word + 1, (part >> _ONE) >> (np.uint64(63) - shift))
+        for start in range(0, len(values), _BLOCK):  # few at a time: the steps between take several times their room
+            block = values[start : start + _BLOCK].astype(np.uint64)
+            index = np.arange(start, start + len(block), dtype=np.uint64)
+            bits[((block >> np.uint64(low_bits)) + index).astype(np.int64)] = True
+            part, at = block & ((_ONE << np.uint64(low_bits)) - _ONE), index * np.uint64(low_bits)
+            word, shift = (at >> np.uint64(6)).astype(np.int64), at & np.uint64(63)
+            np.bitwise_or.at(low, word, part << shift)
+            np.bitwise_or.at(low, word + 1, (part >> _ONE) >> (np.uint64(63) - shift))
+        high = np.packbits(bits, bitorder="little").view(np.uint64)
         return low_bits, high, low
 
     def low_part(self, index: np.ndarray) -> np.ndarray:
