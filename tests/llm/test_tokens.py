@@ -183,6 +183,21 @@ def test_a_bucket_is_built_in_bounded_memory():
     assert peak < 220 * 50_000  # bytes per n-gram of the longest order
 
 
+@pytest.mark.parametrize("bucket_tokens", [50, 10**6])
+def test_texts_are_learnt_from_and_scored_in_one_pass(spark, bucket_tokens):
+    """Made-up texts; every third one is not learnt from, and one has no mark."""
+    rng = random.Random(5)
+    rows = [(i % 40, i % 3 > 0 if i else None, " ".join(rng.choices("aaabcdefgh" if i % 3 else "aabxyz", k=rng.randint(0, 9)))) for i in range(90)]
+    docs = spark.createDataFrame([*rows, rows[4], (7, True, None)], "score long, learn boolean, text string").repartition(3)
+    model = language_model.train(docs.where("learn"), bucket_tokens=bucket_tokens)
+    expected = language_model.score(docs, model, ["text", "learn"])
+    words, got = language_model.train_and_score(docs, docs["learn"], ["text", "learn"], bucket_tokens=bucket_tokens)
+    assert (words.n_tokens, words.n_words) == (model.n_tokens, model.n_words)
+    in_order = lambda df: sorted(df.collect(), key=lambda r: (r.text or "", r.text is None, str(r.learn)))
+    for a, b in zip(in_order(got), in_order(expected), strict=True):
+        assert a[:4] == b[:4] and abs(a.base_score - b.base_score) + abs(a.score - b.score) < 1e-9
+
+
 def test_a_sequence_is_encoded_in_little_more_than_its_own_room():
     values = np.arange(1_000_000) * 5000 + 7
     tracemalloc.start()

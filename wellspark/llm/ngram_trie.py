@@ -139,11 +139,16 @@ def build_shard(
     first = int(context[0])
     owner, contexts = context - first, int(context[-1]) - first + 1
     pointers = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=contexts))]).astype(np.int64)
-    codes = quantise_share((n - discount) / total)
+    codes, places = np.empty(len(word), np.uint16), np.empty(len(word), np.int64)
+    for start in range(0, len(word), _BLOCK):  # few at a time, as in encoding
+        block = slice(start, start + _BLOCK)
+        codes[block] = quantise_share((n[block] - discount) / total[block])
+        begin, end = pointers[owner[block]], pointers[owner[block] + 1]
+        places[block] = begin * n_words + word[block] * (end - begin)
     rest = 1 - np.bincount(owner, share_of(codes), contexts)
-    span = pointers[owner + 1] - pointers[owner]
+    del owner
     pointer_bits, pointer_high, pointer_low = EliasFano.encode(pointers)
-    word_bits, word_high, word_low = EliasFano.encode(pointers[owner] * n_words + word * span)
+    word_bits, word_high, word_low = EliasFano.encode(places)
     arrays = {
         "pointer_high": pointer_high, "pointer_low": pointer_low, "word_high": word_high, "word_low": word_low,
         "shares": codes, "rest": quantise_share(np.maximum(rest, 1e-16)),
