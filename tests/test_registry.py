@@ -151,3 +151,10 @@ def test_nothing_is_looked_up_in_an_empty_table(spark, registry):
     known = empty_table(spark, "dim_well").selectExpr("source_well_id AS API_WellNo")
     plan = registry.join(known, "API_WellNo", "left_anti")._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan
+
+
+def test_cleaned_lines_keep_further_columns(spark):
+    marked = spark.createDataFrame(LINES, SCHEMA).selectExpr("*", "line_no * 2 AS twice", "'a ' AS note")
+    got = wl.clean_lines(marked, keep=("twice", "note"))
+    assert got.columns[-3:] == ["twice", "note", "coord_valid"]
+    assert all((r.twice, r.note) == (2 * r.line_no, "a ") for r in got.collect())
